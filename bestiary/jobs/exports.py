@@ -1,14 +1,20 @@
 """Publishing the current state for users outside the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.plans.marts import widen
 from bestiary.sources.json_lines import read_json_lines, write_json_lines
+from bestiary.sources.warehouse import Warehouse
 
 
-def export_creatures(species: DataFrame, types: DataFrame, stats: DataFrame, path: str) -> None:
-    """Replace the folder `path` by one JSON line per species, with its current types and stats nested.
+def export_path(warehouse: Warehouse) -> str:
+    """The folder of the export. It lies in the warehouse, so replacing it can't hit anyone else's files."""
+    return f"{warehouse.location}/exports/creatures"
+
+
+def export_creatures(warehouse: Warehouse, species: DataFrame, types: DataFrame, stats: DataFrame) -> None:
+    """Replace the export by one JSON line per species, with its current types and stats nested.
 
     Items are sorted by name and nulls are written out, so equal data always gives equal text.
     """
@@ -19,13 +25,14 @@ def export_creatures(species: DataFrame, types: DataFrame, stats: DataFrame, pat
         " coalesce(types, array()) AS types, coalesce(stats, array()) AS stats)"
     )
     text = F.to_json(document, {"ignoreNullFields": "false"})
-    write_json_lines(widen(species, type_items, stat_items).select(text.alias("text")), "text", path, "overwrite")
+    lines = widen(species, type_items, stat_items).select(text.alias("text"))
+    write_json_lines(lines, "text", export_path(warehouse), "overwrite")
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """(creature_id, document, type_count, stat_count) for each document of an export."""
-    lines = read_json_lines(spark, path, "id bigint, types array<struct<name string>>, stats array<struct<name string>>")
-    return lines.selectExpr(
+def read_export(warehouse: Warehouse) -> DataFrame:
+    """(creature_id, document, type_count, stat_count) for each document of the export."""
+    fields = "id bigint, types array<struct<name string>>, stats array<struct<name string>>"
+    return read_json_lines(warehouse.spark, export_path(warehouse), fields).selectExpr(
         "doc.id AS creature_id",
         "body AS document",
         "bigint(array_size(doc.types)) AS type_count",

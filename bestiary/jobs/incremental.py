@@ -1,17 +1,40 @@
-"""Keeping stored silver and gold tables current without rebuilding them."""
+"""Keeping stored silver and gold tables current without rebuilding them. Every update can be repeated."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from bestiary.jobs.layers import MARTS
+from bestiary.jobs.layers import MARTS, rebuild_gold
 from bestiary.operators.joins import matching, union_all
 from bestiary.plans.silver import current_rows, mart_input
 from bestiary.sources.scratch import materialize, staged
 from bestiary.sources.upserts import merge, replace_keys
 from bestiary.sources.warehouse import Warehouse
-from bestiary.tables import COMPLETE, DETAILS, SPECIES, STATS, TYPES, Table
+from bestiary.tables import (
+    CHAINS,
+    COMPLETE,
+    DETAILS,
+    EVOLUTION,
+    RELATIONS,
+    SPECIES,
+    STATS,
+    STATS_PIVOT,
+    TYPES,
+    VERSIONED_TABLES,
+    WEAKNESS_MATRIX,
+    Table,
+)
+
+# The inputs in which a new row changes only its own creature's rows of a mart.
+PER_CREATURE_INPUTS = {
+    WEAKNESS_MATRIX: (TYPES,),
+    COMPLETE: (SPECIES, DETAILS, STATS, TYPES),
+    STATS_PIVOT: (STATS, SPECIES),
+}
+# The inputs in which a new row calls for a rebuild of the mart.
+GLOBAL_INPUTS = {WEAKNESS_MATRIX: (RELATIONS,), EVOLUTION: (CHAINS, SPECIES)}
 
 
 def merge_into_silver(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
@@ -27,10 +50,38 @@ def merge_into_silver(warehouse: Warehouse, table: Table, batch: DataFrame) -> N
 def update_complete(warehouse: Warehouse, since: datetime) -> DataFrame:
     """Upsert into the wide mart the creatures that have bronze rows from `since` on; returns their ids.
 
-    Their rows are rebuilt from their whole history, so the outcome equals a full rebuild.
+    Their rows are built from their whole history, so no silver table is needed.
     """
-    recent = (warehouse.read_since(table, since).select("creature_id") for table in (SPECIES, DETAILS, STATS, TYPES))
-    touched = materialize(union_all(recent).where("creature_id IS NOT NULL").distinct())
+    touched = materialize(_touched(warehouse, PER_CREATURE_INPUTS[COMPLETE], since))
     rows = MARTS[COMPLETE](lambda table: mart_input(matching(warehouse.read(table), touched), table))
     replace_keys(warehouse, COMPLETE, touched, rows)
     return touched
+
+
+def update_layers(warehouse: Warehouse, since: datetime) -> None:
+    """Bring silver and gold to the state of a full rebuild, given that they cover all rows before `since`."""
+    batches = {table: warehouse.read_since(table, since) for table in VERSIONED_TABLES}
+    changed = {table for table, batch in batches.items() if not batch.isEmpty()}
+    warehouse.run_together(partial(merge_into_silver, warehouse, table, batches[table]) for table in changed)
+
+    def update(mart: Table) -> None:
+        if changed.intersection(GLOBAL_INPUTS.get(mart, ())):
+            rebuild_gold(warehouse, [mart])
+        elif changed.intersection(PER_CREATURE_INPUTS.get(mart, ())):
+            _upsert_from_silver(warehouse, mart, since)
+
+    warehouse.run_together(partial(update, mart) for mart in MARTS)
+
+
+def _upsert_from_silver(warehouse: Warehouse, mart: Table, since: datetime) -> None:
+    with staged(_touched(warehouse, PER_CREATURE_INPUTS[mart], since)) as touched:
+
+        def silver(table: Table) -> DataFrame:
+            rows = warehouse.read(table.silver)
+            return matching(rows, touched) if table in PER_CREATURE_INPUTS[mart] else rows
+
+        replace_keys(warehouse, mart, touched, MARTS[mart](silver))
+
+
+def _touched(warehouse: Warehouse, tables: Iterable[Table], since: datetime) -> DataFrame:
+    return union_all(warehouse.read_since(table, since).select("creature_id") for table in tables).distinct()

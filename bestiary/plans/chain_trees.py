@@ -23,9 +23,13 @@ def chain_nodes(documents: DataFrame) -> DataFrame:
     `child_count`, and the `min_level` and `trigger_name` of the first of its ways to evolve.
     """
     carried = [name for name in documents.columns if name != "body"]
-    headed = documents.withColumn("head", F.from_json("body", "id bigint, chain string", STRICT))
-    nodes = headed.select(*carried, F.expr("head.id AS document_id"), F.inline(_nodes()))
-    return nodes.selectExpr(
+    opened = documents.withColumns(
+        {
+            "document_id": F.from_json("body", "id bigint", STRICT)["id"],
+            "root_text": F.from_json("body", "chain string", STRICT)["chain"],
+        }
+    )
+    return opened.select(*carried, "document_id", F.inline(_nodes())).selectExpr(
         *carried,
         "document_id",
         "node.species.name AS species_name",
@@ -50,7 +54,7 @@ def chain_edges(nodes: DataFrame, species_history: DataFrame) -> DataFrame:
 
 
 def _nodes() -> Column:
-    """The nodes of the document in `body`, whose top level was parsed into `head`.
+    """The nodes of the document in `body`, whose root was cut out as `root_text`.
 
     Subtrees are passed down as JSON text. Spark won't write text that is nested more than about
     500 levels deep, so such a tree is passed down as variant values instead.
@@ -64,7 +68,7 @@ def _nodes() -> Column:
     def open_variant(node: Column) -> Column:
         return _or_empty(F.try_variant_get(node, "$", NODE_SCHEMA.format(encoding="variant")), "variant")
 
-    as_text = F.col("head.chain")
+    as_text = F.col("root_text")
     as_variant = F.from_json("body", "chain variant", STRICT)["chain"]
     return F.when(as_text.isNotNull(), tree_nodes(as_text, open_text, "evolves_to", max_levels)).when(
         as_variant.isNotNull() & ~F.is_variant_null(as_variant),

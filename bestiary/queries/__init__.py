@@ -7,3 +7,25 @@ safe way to try a job on real data.
 Beside most queries stands a `..._SQL` constant: the same result stated independently in plain DuckDB
 SQL, over views named after the tables. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and _is_query(inspect.signature(function))
+    }
+
+
+def _is_query(signature: inspect.Signature) -> bool:
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

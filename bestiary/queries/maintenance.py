@@ -16,7 +16,7 @@ from bestiary.queries.loads import INGEST_SPECIES_SQL
 from bestiary.queries.sandbox import RUN_TIME, loader_over, warehouse_over
 from bestiary.queries.sql_views import after_appending, statement, tree_edges
 from bestiary.sources.folder import TableFolder
-from bestiary.sources.scratch import materialize, scratch_folder
+from bestiary.sources.scratch import materialize
 from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import CHAINS, COMPLETE, MOVES, SPECIES, STATS, TYPES
 
@@ -152,9 +152,9 @@ REPAIR_CHAIN_ENDS_SQL = after_appending(
 
 def export_creature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one nested JSON document per species; returns what the exported files hold."""
-    folder, path = TableFolder(spark, data_dir), f"{scratch_folder(spark, 'export')}/creatures"
-    exports.export_creatures(current(folder, SPECIES), current(folder, TYPES), current(folder, STATS), path)
-    return exports.read_export(spark, path)
+    folder, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
+    exports.export_creatures(warehouse, current(folder, SPECIES), current(folder, TYPES), current(folder, STATS))
+    return exports.read_export(warehouse)
 
 
 EXPORT_CREATURE_DOCUMENTS_SQL = statement("""

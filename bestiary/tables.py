@@ -247,3 +247,19 @@ LOAD_LAG = Table(
     ("creature_id",),
     Partitioning.CREATURE,
 )
+
+ALL_TABLES = (
+    ANSWERS,
+    *BRONZE_TABLES,
+    *SILVER_TABLES,
+    MOVE_SIGHTINGS,
+    *GOLD_TABLES,
+    QUADRUPLE_WEAKNESSES,
+    MOVE_SKETCHES,
+    REJECTS,
+    QUARANTINE,
+    VIOLATIONS,
+    RESPONSE_LOG,
+    FETCH_HEALTH,
+    LOAD_LAG,
+)
