@@ -12,6 +12,11 @@ def id_from_url(url: Column | str) -> Column:
     return F.when(segment.rlike(r"\A[0-9]+\z"), segment.try_cast("bigint"))
 
 
+def id_from_species_url(url: Column | str) -> Column:
+    """The id that ends a species URL."""
+    return id_from_url(F.concat(url, F.lit("/")))
+
+
 def species_url(creature_id: str, api_root: str = API_ROOT) -> Column:
     """Where the species of the creature in column `creature_id` is served; no final slash."""
     return F.concat(F.lit(f"{api_root}/species/"), F.col(creature_id).cast("string"))

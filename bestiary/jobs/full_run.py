@@ -1,18 +1,14 @@
 """Everything from the API to the marts, in dependency order."""
 
-import logging
 from datetime import datetime
 from functools import partial
 
-from bestiary.functions.times import as_utc
 from bestiary.jobs.ingest import Loader
 from bestiary.jobs.layers import create_layers, rebuild_gold, rebuild_silver
+from bestiary.jobs.run_log import RunLog
 from bestiary.sources.api import Api
-from bestiary.sources.files import SharedPath
 from bestiary.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def run_warehouse(warehouse: Warehouse, api: Api, run_time: datetime, strict: bool = False) -> list[str]:
     """Run the five loads and both rebuilds, stopping at the first that fails; returns the jobs that ran.
@@ -31,14 +27,5 @@ def run_warehouse(warehouse: Warehouse, api: Api, run_time: datetime, strict: bo
         "gold": partial(rebuild_gold, warehouse),
     }
     create_layers(warehouse)
-    ran = []
-    for name, job in jobs.items():
-        done = SharedPath(warehouse.spark, f"{warehouse.location}/_runs/{as_utc(run_time):%Y%m%dT%H%M%S.%f}/{name}")
-        if done.exists():
-            logger.info("Skipping %s, which this run has finished before.", name)
-            continue
-        logger.info("Running %s.", name)
-        job()
-        done.write_text("")
-        ran.append(name)
-    return ran
+    log = RunLog(warehouse, run_time)
+    return [name for name, job in jobs.items() if log.run_once(name, job)]

@@ -42,9 +42,7 @@ def merge_into_silver(warehouse: Warehouse, table: Table, batch: DataFrame) -> N
 
     A stored row gives way only to one that beats it, so batches may come late, twice or in any order.
     """
-    newest = partial(current_rows, table=table)
-    with staged(newest(batch)) as candidates:
-        merge(warehouse, table.silver, candidates, newest)
+    merge(warehouse, table.silver, batch, partial(current_rows, table=table))
 
 
 def update_complete(warehouse: Warehouse, since: datetime) -> DataFrame:

@@ -40,7 +40,7 @@ class Loader:
     def load_index(self) -> DataFrame:
         """Append the whole creature listing to the index, and return the appended rows."""
         pages = self._listing("index", "creature-list")
-        return self._append(INDEX, documents.index_rows(pages))
+        return self._append(INDEX, self._stamp(documents.index_rows(pages)))
 
     def pending_details(self) -> DataFrame:
         """The indexed creatures that any of the five detail tables lacks, with their newest URL."""
@@ -115,7 +115,7 @@ class Loader:
 
     def _listing(self, job: str, kind: str) -> DataFrame:
         pages = responses.documents(self._land(job, self.api.listing(kind)))
-        return self._stamp(documents.parsed(pages, documents.LISTING_FIELDS))
+        return documents.parsed(pages, documents.LISTING_FIELDS)
 
     def _documents(self, job: str, kind: str, requests: DataFrame) -> DataFrame:
         # The work list is derived from the tables that are about to grow, so it is fixed first.

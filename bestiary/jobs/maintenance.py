@@ -30,9 +30,10 @@ def replay_raw_documents(warehouse: Warehouse) -> DataFrame:
     # The gaps are found on keys alone, so that only their own documents are compared and parsed.
     with staged(missing_from_any(details.select(*FETCH).distinct(), children, FETCH)) as gaps:
         chosen = latest_per_key(join_on_values(details, gaps, FETCH), gaps.columns, ["raw_json"])
-        doc = parse_object("raw_json", documents.creature_fields(*CHILD_TABLES)).withField("id", F.col("creature_id"))
-        creatures = materialize(chosen.select(doc.alias("doc"), "fetched_at", *children))
+        doc = parse_object("raw_json", documents.creature_fields(*CHILD_TABLES))
+        parsed = materialize(chosen.select(doc.alias("doc"), *gaps.columns))
 
+    creatures = parsed.withColumn("doc", F.col("doc").withField("id", F.col("creature_id"))).drop("creature_id")
     restored = {table: documents.shred(creatures.where(MISSING_FLAGS[table]), table) for table in CHILD_TABLES}
     warehouse.append_all(restored)
     return fetch_volumes(restored).withColumnRenamed("row_count", "restored_rows")

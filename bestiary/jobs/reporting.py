@@ -52,9 +52,11 @@ REPORTS: dict[str, Callable[[Reader], DataFrame]] = {
     "top_moves_by_type": lambda read: reports.top_moves_by_type(read(TYPES.silver), read(MOVES.silver)),
     "ability_usage": lambda read: reports.ability_usage(read(ABILITIES.silver), read(STATS.silver)),
     "quadruple_weakness": lambda read: reports.quadruple_weakness(read(WEAKNESS_MATRIX), read(COMPLETE)),
+    "damage_factors": lambda read: matchups.damage_factors(read(TYPES.silver), read(RELATIONS.silver)),
     "defensive_profiles": lambda read: matchups.defensive_profiles(read(TYPES.silver), _chart(read)),
     "attacker_pair_coverage": lambda read: matchups.attacker_pair_coverage(read(TYPES.silver), _chart(read)),
     "best_counters": lambda read: matchups.best_counters(read(TYPES.silver), read(COMPLETE), _chart(read)),
+    "hierarchy_roots": lambda read: evolution.base_forms(read(CHAINS.silver), read(SPECIES.silver)),
     "chain_strings": lambda read: evolution.chain_strings(read(EVOLUTION)),
     "chain_summaries": lambda read: evolution.chain_summaries(read(EVOLUTION), read(COMPLETE)),
     "evolution_stat_gains": lambda read: evolution.stat_gains(read(CHAINS.silver), read(STATS.silver)),

@@ -6,6 +6,7 @@ A pass covers several hops, since planning and writing cost more than a hop over
 `links` is read in every pass, so materialize it if it is more than a table scan.
 """
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -32,18 +33,16 @@ def count_walks(starts: DataFrame, links: DataFrame) -> DataFrame:
     1, 2, 4, ... passes, and one that comes back to that node has closed a cycle. Where walks
     meet, the lowest remembered node wins, and that one is sure to travel around its cycle.
     """
-    frontier = materialize(starts.selectExpr("node", "0L AS depth", "walks", "node AS passed"))
+    frontier = starts.selectExpr("node", "0L AS depth", "walks", "node AS passed")
     visits = [frontier]
     for pass_no in count(1):
         if pass_no.bit_count() == 1:
             frontier = frontier.withColumn("passed", F.col("node"))
         levels = []
         for _ in range(HOPS_PER_PASS):
-            frontier = (
-                _follow(frontier, links)
-                .groupBy(F.expr("dst AS node"), F.expr("depth + 1 AS depth"))
-                .agg(F.expr("if(count(walks) = count(*), try_sum(walks), NULL) AS walks"), F.expr("min(passed) AS passed"))
-            )
+            arrivals = _follow(frontier, links).groupBy(F.expr("dst AS node"), F.expr("depth + 1 AS depth"))
+            total = F.expr("if(count(walks) = count(*), try_sum(walks), NULL) AS walks")
+            frontier = arrivals.agg(total, F.expr("min(passed) AS passed"))
             levels.append(frontier)
         visits.append(materialize(union_all(levels)))
         frontier = visits[-1].where(f"depth = {pass_no * HOPS_PER_PASS}")
@@ -55,18 +54,19 @@ def count_walks(starts: DataFrame, links: DataFrame) -> DataFrame:
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     """(node): the starting nodes and all that links lead to from them, each once."""
-    frontier = materialize(starts.select("node").distinct())
-    found = [frontier]
-    while not frontier.isEmpty():
-        levels = []
+    frontier = starts.select("node").distinct()
+    found = frontier.where("false")
+    while True:
+        levels = [frontier.selectExpr("node", "0 AS hop")]
         for hop in range(1, HOPS_PER_PASS + 1):
             frontier = _follow(frontier, links).selectExpr("dst AS node").distinct()
             levels.append(frontier.selectExpr("node", f"{hop} AS hop"))
         nearest = union_all(levels).groupBy("node").agg(F.expr("min(hop) AS hop"))
-        new = materialize(nearest.join(union_all(found), "node", "left_anti"))
-        found.append(new.select("node"))
+        new = materialize(nearest.join(found, "node", "left_anti"))
+        found = found.unionByName(new.select("node"))
         frontier = new.where(f"hop = {HOPS_PER_PASS}").select("node")
-    return union_all(found)
+        if frontier.isEmpty():
+            return found
 
 
 def root_to_leaf_paths(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -130,7 +130,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while not merges or not links.isEmpty():
         neighbours = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
-        merged = materialize(_spread(None, neighbours, f"min_by(label, xxhash64(label, {len(merges)}))"))
+        lowest_hash = f"min_by(label, xxhash64(label, {len(merges)})) AS label"
+        merged = materialize(_spread(neighbours.selectExpr("dst", "src AS label"), neighbours, [lowest_hash]))
         merges.append(merged)
         between = _label_ends(links, merged).where("src_label <> dst_label")
         links = materialize(between.selectExpr("src_label AS src", "dst_label AS dst").distinct())
@@ -149,35 +150,39 @@ def cycle_nodes(links: DataFrame) -> DataFrame:
     nodes of a cycle agree on both, so links whose ends disagree are dropped. Where the two labels
     are the same node, the link lies on a cycle through it; the few other links are examined again.
     """
-    on_cycles = [links.where("false")]
+    on_cycles = links.where("false")
     while not links.isEmpty():
-        above = _lowest_upstream(links).withColumnRenamed("label", "above")
-        below = _lowest_upstream(links.selectExpr("dst AS src", "src AS dst")).withColumnRenamed("label", "below")
-        labels = above.join(below, "node").selectExpr("node", "struct(above, below) AS label")
-        agreeing = _label_ends(links, labels).where("src_label = dst_label")
-        examined = materialize(agreeing.selectExpr("src", "dst", "src_label.above = src_label.below AS on_cycle"))
-        on_cycles.append(examined.where("on_cycle").drop("on_cycle"))
-        links = examined.where("NOT on_cycle").drop("on_cycle")
-    return union_all(on_cycles).selectExpr("src AS node").distinct()
-
-
-def _lowest_upstream(links: DataFrame) -> DataFrame:
-    """(node, label): the lowest of the nodes that reach each node, itself included."""
-    looped = links.selectExpr("stack(3, src, dst, src, src, dst, dst) AS (src, dst)")
-    labels = None
-    while labels is None or not _label_ends(links, labels).where("src_label < dst_label").isEmpty():
-        labels = materialize(_spread(labels, looped, "min(label)"))
-    return labels
+        agreeing = _with_lowest_relatives(links).where("src_label = dst_label")
+        on_cycles = on_cycles.unionByName(agreeing.where("src_label.above = src_label.below").select("src", "dst"))
+        links = agreeing.where("src_label.above <> src_label.below").select("src", "dst")
+    return on_cycles.selectExpr("src AS node").distinct()
+
+
+def _with_lowest_relatives(links: DataFrame) -> DataFrame:
+    """`links` with a label for each end: the lowest node `above` and `below` it, itself included."""
+    passes_on = links.selectExpr(
+        "stack(4, src, dst, true, false, dst, src, false, true, src, src, true, true, dst, dst, true, true)"
+        " AS (src, dst, downwards, upwards)"
+    )
+    lowest = ["min(if(downwards, above, NULL)) AS above", "min(if(upwards, below, NULL)) AS below"]
+    offers = passes_on.selectExpr("*", "src AS above", "src AS below")
+    while True:
+        labels = _spread(offers, passes_on, lowest)
+        labelled = materialize(_label_ends(links, labels.selectExpr("node", "struct(above, below) AS label")))
+        if labelled.where("src_label.above < dst_label.above OR dst_label.below < src_label.below").isEmpty():
+            return labelled
+        ends = labelled.selectExpr("stack(2, src, src_label, dst, dst_label) AS (node, label)")
+        offers = _follow(ends.selectExpr("node", "label.*").distinct(), passes_on)
 
 
-def _spread(labels: DataFrame | None, links: DataFrame, best: str) -> DataFrame:
-    """(node, label) after one pass in which each node keeps the `best` label that links bring to it.
+def _spread(offers: DataFrame, links: DataFrame, best: Sequence[str]) -> DataFrame:
+    """One row per node after a pass of hops, in each of which it keeps the `best` of what it is offered.
 
-    Without `labels` every node starts with its own id. `links` must link each node to itself.
+    `offers` are the links with the labels of their sources. `links` must link each node to itself.
     """
     for _ in range(HOPS_PER_PASS):
-        offers = links.selectExpr("dst", "src AS label") if labels is None else _follow(labels, links)
-        labels = offers.groupBy(F.expr("dst AS node")).agg(F.expr(f"{best} AS label"))
+        labels = offers.groupBy(F.expr("dst AS node")).agg(*map(F.expr, best))
+        offers = _follow(labels, links)
     return labels
 
 

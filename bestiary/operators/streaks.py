@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.times import utc_hour
 from bestiary.operators.joins import join_on_values
+from bestiary.sources.scratch import materialize
 
 
 def streaks(observations: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
@@ -18,7 +19,7 @@ def streaks(observations: DataFrame, keys: Sequence[str], time: str, values: Seq
     No task sees a key's whole history. Streaks are first found within each clock hour; then only
     the first and last piece of every hour are brought together, to be joined up and numbered.
     """
-    pieces = _hourly_pieces(observations, keys, time, values)
+    pieces = materialize(_hourly_pieces(observations, keys, time, values))
     on_border = "_piece = 1 OR next_at IS NULL"
 
     by_time = Window.partitionBy(*keys).orderBy("first_at")

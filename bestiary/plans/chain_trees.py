@@ -53,6 +53,21 @@ def chain_edges(nodes: DataFrame, species_history: DataFrame) -> DataFrame:
     return look_up(look_up(nodes.where("depth > 0"), parents, "parent_name"), children, "species_name")
 
 
+def unresolved_names(nodes: DataFrame, species_history: DataFrame) -> DataFrame:
+    """The names that give edges a null end because no species has them, and how many ends each costs.
+
+    `likely_creature_id` is the species that has the name apart from case and outer blanks, if any.
+    """
+    ends = nodes.where("species_name IS NOT NULL").groupBy("species_name")
+    counted = ends.agg(F.expr("sum(child_count + if(depth > 0, 1, 0)) AS null_ends")).where("null_ends > 0")
+    unknown = counted.join(species_history.select("species_name").distinct(), "species_name", "left_anti")
+    folded = F.expr("lower(trim(species_name))")
+    lookalikes = latest_per_key(species_history.withColumn("folded", folded), ["folded"], ["fetched_at", "creature_id"])
+    return look_up(unknown.withColumn("folded", folded), lookalikes, "folded").selectExpr(
+        "species_name", "null_ends", "creature_id AS likely_creature_id"
+    )
+
+
 def _nodes() -> Column:
     """The nodes of the document in `body`, whose root was cut out as `root_text`.
 

@@ -1,14 +1,15 @@
 """The API's documents, and how each becomes bronze rows.
 
-The row functions take a DataFrame with the parsed document in `doc` and the load time in
-`fetched_at`. An absent field gives null and keeps its row; an absent or empty array gives no rows.
+The row functions take a DataFrame with the parsed document in `doc` and, except for listings, the load
+time in `fetched_at`. An absent field gives null and keeps its row; an absent or empty array gives
+no rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.json_text import STRICT
-from bestiary.functions.urls import id_from_url
+from bestiary.functions.urls import id_from_species_url, id_from_url
 from bestiary.plans.responses import parse_usable
 from bestiary.tables import ABILITIES, DETAILS, MOVES, STATS, TYPES, Table
 
@@ -51,14 +52,14 @@ def parsed(documents: DataFrame, fields: str) -> DataFrame:
 
 
 def listed_items(pages: DataFrame) -> DataFrame:
-    """(name, url, fetched_at): one row per item of each listing page."""
-    return pages.selectExpr("inline(doc.results)", "fetched_at")
+    """(name, url): one row per item of each listing page."""
+    return pages.selectExpr("inline(doc.results)")
 
 
 def index_rows(pages: DataFrame) -> DataFrame:
-    """Index rows of creature listing pages; the id is taken from each item's URL."""
+    """(creature_id, creature_name, url) of creature listing pages; the id is taken from each item's URL."""
     items = listed_items(pages).withColumn("creature_id", id_from_url("url"))
-    return items.selectExpr("creature_id", "name AS creature_name", "url", "fetched_at")
+    return items.selectExpr("creature_id", "name AS creature_name", "url")
 
 
 def detail_rows(creatures: DataFrame) -> DataFrame:
@@ -109,6 +110,13 @@ def backfill(responses: DataFrame, table: Table) -> DataFrame:
     return shred(creatures.selectExpr(*needed).distinct(), table)
 
 
+def backfill_species(responses: DataFrame) -> DataFrame:
+    """The species history that all usable species responses give, under the id in each one's URL."""
+    species = parse_usable(responses, "species", SPECIES_FIELDS).withColumn("creature_id", id_from_species_url("url"))
+    once = species.selectExpr("response_id", "creature_id", "received_at AS fetched_at", "doc").distinct()
+    return species_rows(once.where("creature_id IS NOT NULL"))
+
+
 def child_row_counts() -> list[Column]:
     """How many rows the creature document in `doc` gives to each child table."""
     editions = "aggregate(doc.moves, 0L, (total, move) -> total + coalesce(array_size(move.version_group_details), 0))"

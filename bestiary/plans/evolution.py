@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators import graphs
-from bestiary.operators.joins import join_on_values, look_up, matching, not_matching
+from bestiary.operators.joins import join_on_values, look_up
 from bestiary.plans.marts import stat_totals
 from bestiary.plans.reports import known_moves
 from bestiary.sources.scratch import materialize
@@ -32,13 +32,10 @@ def stages(chains: DataFrame) -> DataFrame:
     walks. Each walk follows every edge that leaves its creature, in any chain, and puts the edge's
     end at the next stage of the edge's chain. Raises `graphs.CycleError` if a root reaches a cycle.
     """
-    edges = materialize(chains.selectExpr("chain_id", "from_creature AS src", "to_creature AS dst").distinct())
+    edges = _placed_edges(chains)
     root_edges = _root_edges(edges)
-
-    # Most creatures are final forms. They lead nowhere, so the loop needn't carry them.
-    inner_links = matching(edges.where("src IS NOT NULL AND dst IS NOT NULL"), edges.selectExpr("src AS dst"))
     starts = root_edges.where("src IS NOT NULL").groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS walks"))
-    visits = graphs.count_walks(starts, materialize(inner_links.select("src", "dst")))
+    visits = graphs.count_walks(starts, _inner_links(edges))
 
     onward = join_on_values(edges, visits.withColumnRenamed("node", "src"), ["src"])
     roots = root_edges.groupBy("chain_id", "src").count()
@@ -47,6 +44,13 @@ def stages(chains: DataFrame) -> DataFrame:
     )
 
 
+def base_forms(chains: DataFrame, species: DataFrame) -> DataFrame:
+    """The creatures that nothing evolves into, per chain that they start, with their number of `branches`."""
+    roots = _root_edges(_placed_edges(chains)).groupBy("chain_id", F.expr("src AS creature_id"))
+    named = look_up(roots.agg(F.expr("count(*) AS branches")), species, "creature_id")
+    return named.select("chain_id", "creature_id", "species_name", "branches")
+
+
 def named_stages(chains: DataFrame, species: DataFrame) -> DataFrame:
     """`stages` with each creature's current `species_name`."""
     return look_up(stages(chains), species.select("creature_id", "species_name"), "creature_id")
@@ -164,7 +168,7 @@ def closure(chains: DataFrame) -> DataFrame:
 
 def families(chains: DataFrame, species: DataFrame) -> DataFrame:
     """Every creature with its family: all those that links connect it to, in either direction."""
-    ends = _known_ends(chains).select("creature_id", "chain_id")
+    ends = chains.selectExpr("explode(array_compact(array(from_creature, to_creature))) AS creature_id", "chain_id")
     mentions = ends.unionByName(species.select("creature_id"), allowMissingColumns=True).distinct()
     components = graphs.connected_components(materialize(links(chains))).toDF("creature_id", "component")
     mentions = look_up(mentions, components, "creature_id")
@@ -182,15 +186,14 @@ def unreachable(chains: DataFrame) -> DataFrame:
 
     It is 'on_cycle', 'below_cycle', or 'null_parent' for those that descend from an unknown species.
     """
-    all_links = materialize(links(chains))
-    creatures = _known_ends(chains).groupBy(F.expr("creature_id AS node")).agg(F.expr("bool_or(is_child) AS is_child"))
-    reached = graphs.reachable(creatures.where("NOT is_child"), all_links)
-    stranded = materialize(creatures.join(reached, "node", "left_anti").select("node"))
-
-    # A link into a stranded creature comes from a stranded one, so these hold all their cycles.
-    stranded_links = materialize(matching(all_links, stranded.toDF("dst")))
-    on_cycle = graphs.cycle_nodes(stranded_links)
-    from_cycle = graphs.reachable(on_cycle, stranded_links)
+    edges = _placed_edges(chains).where("dst IS NOT NULL")
+    reached = graphs.reachable(edges.where("from_root").selectExpr("src AS node"), _inner_links(edges))
+    edges = materialize(look_up(edges, reached.selectExpr("node AS src", "true AS reached"), "src"))
+    stranded = edges.groupBy(F.expr("dst AS node")).agg(F.expr("count(reached) AS ways_in")).where("ways_in = 0")
+
+    lost_edges = edges.where("reached IS NULL AND src IS NOT NULL")
+    on_cycle = graphs.cycle_nodes(_inner_links(lost_edges))
+    from_cycle = graphs.reachable(on_cycle, lost_edges.select("src", "dst"))
     return (
         stranded.join(on_cycle.selectExpr("node", "'on_cycle' AS on_cycle"), "node", "left")
         .join(from_cycle.selectExpr("node", "'below_cycle' AS below_cycle"), "node", "left")
@@ -198,15 +201,21 @@ def unreachable(chains: DataFrame) -> DataFrame:
     )
 
 
-def _root_edges(edges: DataFrame) -> DataFrame:
-    """The edges that leave a creature which is nobody's child.
+def _placed_edges(chains: DataFrame) -> DataFrame:
+    """The distinct edges (chain_id, src, dst), with `from_root` and `leads_on` to a creature with edges."""
+    edges = chains.selectExpr("chain_id", "from_creature AS src", "to_creature AS dst").distinct()
+    children = chains.selectExpr("to_creature AS src", "true AS is_child").distinct()
+    parents = chains.selectExpr("from_creature AS dst", "true AS is_parent").distinct()
+    placed = look_up(look_up(edges, children, "src"), parents, "dst")
+    from_root, leads_on = "src IS NOT NULL AND is_child IS NULL AS from_root", "is_parent IS NOT NULL AS leads_on"
+    return materialize(placed.selectExpr("chain_id", "src", "dst", from_root, leads_on))
 
-    An unknown parent might be any of the children, so it is a root only if no child is known.
-    """
-    children = edges.where("dst IS NOT NULL").selectExpr("dst AS src")
-    return edges if children.isEmpty() else not_matching(edges.where("src IS NOT NULL"), children)
+
+def _root_edges(edges: DataFrame) -> DataFrame:
+    """An unknown parent might be any of the children, so it is a root only if no child is known."""
+    return edges if edges.where("dst IS NOT NULL").isEmpty() else edges.where("from_root")
 
 
-def _known_ends(chains: DataFrame) -> DataFrame:
-    ends = chains.selectExpr("chain_id", "stack(2, from_creature, false, to_creature, true) AS (creature_id, is_child)")
-    return ends.where("creature_id IS NOT NULL")
+def _inner_links(edges: DataFrame) -> DataFrame:
+    """Most edges end in a final form. They lead nowhere, so loops needn't carry them."""
+    return edges.where("leads_on AND src IS NOT NULL").select("src", "dst")

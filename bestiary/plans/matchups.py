@@ -12,6 +12,17 @@ from bestiary.operators.ranking import top_n_per_group
 from bestiary.plans.type_chart import TypeChart
 
 
+def damage_factors(types: DataFrame, relations: DataFrame) -> DataFrame:
+    """(creature_id, attacker, type_name, factor): the factors other than 1 behind each weakness.
+
+    Both inputs are current rows.
+    """
+    cells = relations.where("damage_multiplier <> 1").selectExpr(
+        "source_type AS attacker", "target_type AS type_name", "damage_multiplier AS factor"
+    )
+    return join_on_values(types, cells, ["type_name"]).select("creature_id", "attacker", "type_name", "factor")
+
+
 def defensive_profiles(types: DataFrame, chart: TypeChart) -> DataFrame:
     """Per creature: how many attackers it is weak, neutral, resistant and immune to, and the worst one."""
     creatures = chart.typings(types)

@@ -3,12 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.plans import documents, responses
-from bestiary.plans.chain_trees import chain_nodes
-from bestiary.queries.sql_views import shredded, statement, tree_nodes
+from bestiary.plans.chain_trees import chain_edges, chain_nodes, unresolved_names
+from bestiary.queries.loads import INGEST_INDEX_SQL
+from bestiary.queries.sql_views import SPECIES_COLUMNS, shredded, statement, tree_edges, tree_nodes
 from bestiary.sources.folder import TableFolder
-from bestiary.tables import ABILITIES, DOCUMENT_RESPONSES, MOVES, STATS, TYPES
+from bestiary.tables import (
+    ABILITIES,
+    CHAINS,
+    DETAILS,
+    DOCUMENT_RESPONSES,
+    INDEX_RESPONSES,
+    MOVES,
+    SPECIES,
+    STATS,
+    TYPES,
+)
 
 _RECEIVED_ROWS = shredded("received_creatures")
+_LANDED_TREES = "(SELECT (doc ->> 'id')::BIGINT AS chain_id, doc FROM chain_documents)"
+
+
+def index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the API lists now: the rows that an index load would append, without writing anything."""
+    pages = responses.documents(responses.with_reason(TableFolder(spark, data_dir).read(INDEX_RESPONSES)))
+    return documents.index_rows(documents.parsed(pages, documents.LISTING_FIELDS))
+
+
+INDEX_SCAN_SQL = f"SELECT creature_id, creature_name, url FROM ({INGEST_INDEX_SQL})"
+
+
+def extract_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The details row of every usable creature response, with the whole document."""
+    return documents.backfill(_landed(spark, data_dir), DETAILS)
+
+
+EXTRACT_DETAILS_SQL = statement(_RECEIVED_ROWS["creature_details"])
 
 
 def shred_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +72,18 @@ def shred_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 SHRED_MOVES_SQL = statement(_RECEIVED_ROWS["creature_moves"])
 
 
+def flatten_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The species row of every usable species response, under the id that was requested."""
+    return documents.backfill_species(_landed(spark, data_dir))
+
+
+FLATTEN_SPECIES_SQL = statement(f"""
+    SELECT try_cast(regexp_extract(url, '(^|/)([0-9]+)$', 2) AS BIGINT) AS creature_id, {SPECIES_COLUMNS},
+           received_at AS fetched_at
+    FROM usable_document_responses WHERE resource_kind = 'species' AND creature_id IS NOT NULL
+""")
+
+
 def flatten_chain_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of the newest landed tree of each chain, with its parent and depth."""
     trees = _landed(spark, data_dir).where("resource_kind = 'evolution-chain'")
@@ -50,7 +91,36 @@ def flatten_chain_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_nodes(newest.select("body")).withColumnRenamed("document_id", "chain_id")
 
 
-FLATTEN_CHAIN_TREES_SQL = statement(tree_nodes("(SELECT (doc ->> 'id')::BIGINT AS chain_id, doc FROM chain_documents)"))
+FLATTEN_CHAIN_TREES_SQL = statement(tree_nodes(_LANDED_TREES))
+
+
+def tree_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges between creature ids that all landed trees give today, loaded or not."""
+    edges = chain_edges(flatten_chain_trees(spark, data_dir), TableFolder(spark, data_dir).read(SPECIES))
+    return edges.select(*CHAINS.key, *CHAINS.values)
+
+
+TREE_TO_EDGES_SQL = statement(f"SELECT * EXCLUDE (fetched_at) FROM ({tree_edges(_LANDED_TREES)})")
+
+
+def unresolved_chain_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in landed trees that match no species and so break edges, each with its likely species."""
+    return unresolved_names(flatten_chain_trees(spark, data_dir), TableFolder(spark, data_dir).read(SPECIES))
+
+
+UNRESOLVED_CHAIN_NAMES_SQL = f"""
+    WITH edges AS (FROM ({FLATTEN_CHAIN_TREES_SQL}) WHERE depth > 0),
+    unknown AS (
+        SELECT species_name, count(*) AS null_ends
+        FROM (SELECT unnest([parent_name, species_name]) AS species_name FROM edges)
+        ANTI JOIN creature_species USING (species_name)
+        WHERE species_name IS NOT NULL GROUP BY ALL)
+    SELECT unknown.species_name, null_ends,
+           first(creature_id ORDER BY fetched_at DESC, creature_id DESC) AS likely_creature_id
+    FROM unknown
+    LEFT JOIN creature_species AS known ON lower(trim(known.species_name)) = lower(trim(unknown.species_name))
+    GROUP BY ALL
+"""
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,31 @@ from bestiary.sources.folder import TableFolder
 from bestiary.tables import CHAINS, MOVES, SPECIES, STATS
 
 
+def hierarchy_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base form of each chain and its number of branches, which is how often the mart repeats it."""
+    folder = TableFolder(spark, data_dir)
+    return evolution.base_forms(folder.read(CHAINS), current(folder, SPECIES, "species_name"))
+
+
+HIERARCHY_ROOTS_SQL = statement("""
+    SELECT chain_id, creature_id, species_name, count(*) AS branches
+    FROM walked_stages LEFT JOIN current_species USING (creature_id) WHERE stage = 0 GROUP BY ALL
+""")
+
+
+def hierarchy_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evolution mart for reading: without its repeats, sorted by chain, stage and creature."""
+    folder = TableFolder(spark, data_dir)
+    rows = evolution.evolution_mart(folder.read(CHAINS), current(folder, SPECIES, "species_name"), keep_repeats=False)
+    return rows.orderBy("chain_id", "stage", "creature_id")
+
+
+HIERARCHY_DEPTH_SQL = statement("""
+    SELECT DISTINCT chain_id, creature_id, species_name, stage
+    FROM walked_stages LEFT JOIN current_species USING (creature_id) ORDER BY chain_id, stage, creature_id NULLS FIRST
+""")
+
+
 def chain_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain as one arrow-separated string of names in stage order."""
     folder = TableFolder(spark, data_dir)

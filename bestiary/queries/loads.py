@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.queries.sandbox import RUN_TIME, loader_over
-from bestiary.queries.sql_views import after_appending, shredded, statement, tree_edges
+from bestiary.queries.sql_views import SPECIES_COLUMNS, after_appending, shredded, statement, tree_edges
 from bestiary.queries.worklists import PENDING_CHAINS_SQL, PENDING_DETAILS_SQL, PENDING_SPECIES_BATCHES_SQL
 
 
@@ -65,10 +65,7 @@ def ingest_species(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 
 
 INGEST_SPECIES_SQL = statement(f"""
-    SELECT creature_id, doc ->> 'name' AS species_name, doc ->> '$.evolution_chain.url' AS evolution_chain_url,
-           doc ->> '$.color.name' AS color, doc ->> '$.shape.name' AS shape,
-           coalesce(doc ->> '$.habitat.name', '') AS habitat, doc ->> '$.generation.name' AS generation,
-           (FROM load_run) AS fetched_at
+    SELECT creature_id, {SPECIES_COLUMNS}, (FROM load_run) AS fetched_at
     FROM ({PENDING_SPECIES_BATCHES_SQL}) JOIN url_documents USING (url)
 """)
 

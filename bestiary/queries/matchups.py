@@ -23,6 +23,15 @@ QUADRUPLE_WEAKNESS_SQL = statement("""
 """)
 
 
+def damage_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a creature's types raise or lower each attacker's damage: the weakness matrix, explained."""
+    folder = TableFolder(spark, data_dir)
+    return matchups.damage_factors(current(folder, TYPES), current(folder, RELATIONS))
+
+
+DAMAGE_FACTORS_SQL = statement("SELECT creature_id, attacker, type_name, factor FROM type_factors WHERE factor <> 1")
+
+
 def defensive_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creature's numbers of weaknesses, resistances and immunities, and its worst attacker."""
     folder = TableFolder(spark, data_dir)

@@ -1,7 +1,7 @@
 """Whole runs on a stored copy of the history: setting up, going end to end, and recovering."""
 
-import logging
 import uuid
+from contextlib import suppress
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from bestiary.functions.times import instant
 from bestiary.jobs.full_run import run_warehouse
 from bestiary.jobs.ingest import Loader
 from bestiary.jobs.layers import create_layers, import_history
+from bestiary.jobs.run_log import RunLog
 from bestiary.plans.marts import widen
 from bestiary.plans.quality import daily_volumes, fetch_volumes
 from bestiary.queries import gold, loads
@@ -31,8 +32,6 @@ from bestiary.tables import (
     Table,
 )
 
-logger = logging.getLogger(__name__)
-
 
 def bronze_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the layers and tables in the catalog and import the history; returns its volume per day."""
@@ -105,17 +104,16 @@ class _WarehouseWithOutage(Warehouse):
 def ingest_details_restart(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """A recovery drill: a details load fails after two of its five tables, and is run again an hour later.
 
-    The second run knows nothing but the stored tables. Returns the rows that both runs appended,
-    counted per table, creature and run.
+    The first run is logged as failed, and the second knows nothing but the stored tables. Returns the
+    rows that both appended, counted per table, creature and run.
     """
     folder, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
     import_history(warehouse, folder, [INDEX, *DETAIL_TABLES])
     api, second_time = RecordedApi(folder), run_time + timedelta(hours=1)
-    try:
-        Loader(_WarehouseWithOutage(spark, warehouse.location, parallel_writes=1), api, run_time).load_details()
-    except Outage as error:
-        logger.warning("The details load of %s failed: %s", run_time, error)
-    Loader(warehouse, api, second_time).load_details()
+    out_of_service = _WarehouseWithOutage(spark, warehouse.location, parallel_writes=1)
+    with suppress(Outage):
+        RunLog(warehouse, run_time).run_once("details", Loader(out_of_service, api, run_time).load_details)
+    RunLog(warehouse, second_time).run_once("details", Loader(warehouse, api, second_time).load_details)
 
     stamped = F.col("fetched_at").isin(instant(run_time), instant(second_time))
     return fetch_volumes({table: warehouse.read_since(table, run_time).where(stamped) for table in DETAIL_TABLES})

@@ -10,6 +10,10 @@ PIVOT_COLUMNS = """
     max(base_stat) FILTER (stat_name = 'special-defense') AS special_defense,
     max(base_stat) FILTER (stat_name = 'speed') AS speed,
     sum(base_stat)::BIGINT AS bst"""
+SPECIES_COLUMNS = """
+    doc ->> 'name' AS species_name, doc ->> '$.evolution_chain.url' AS evolution_chain_url,
+    doc ->> '$.color.name' AS color, doc ->> '$.shape.name' AS shape,
+    coalesce(doc ->> '$.habitat.name', '') AS habitat, doc ->> '$.generation.name' AS generation"""
 
 
 def _current(table: str, key: str, tie_breaks: str = "") -> str:

@@ -13,27 +13,24 @@ from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import Partitioning, Table
 
 
-def merge(warehouse: Warehouse, table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Fold `batch` into `table`.
+def merge(
+    warehouse: Warehouse, table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> Sequence[str] | None:
+    """Fold `batch` into `table`; returns the partitions that were written, or None for all.
 
     `combine` reduces rows to one per key of the table. It must ignore order and repeats, as a
     minimum or maximum does; then late and replayed batches are harmless.
     """
     warehouse.recover(table)
-    if not warehouse.exists(table):
-        warehouse.replace(table, combine(batch))
-        return
     touched = _touched_partitions(warehouse, table, batch.select(*table.key), batch)
     candidates = warehouse.read(table, touched).unionByName(batch, allowMissingColumns=True)
     warehouse.rewrite(table, combine(candidates), touched)
+    return touched
 
 
 def replace_keys(warehouse: Warehouse, table: Table, keys: DataFrame, rows: DataFrame) -> None:
     """Make `rows` the only rows of `table` under `keys`; a key without rows is deleted."""
     warehouse.recover(table)
-    if not warehouse.exists(table):
-        warehouse.replace(table, rows)
-        return
     touched = _touched_partitions(warehouse, table, keys, rows)
     kept = not_matching(warehouse.read(table, touched), keys)
     warehouse.rewrite(table, kept.unionByName(rows), touched)
@@ -41,7 +38,7 @@ def replace_keys(warehouse: Warehouse, table: Table, keys: DataFrame, rows: Data
 
 def _touched_partitions(warehouse: Warehouse, table: Table, keys: DataFrame, rows: DataFrame) -> Sequence[str] | None:
     """The partitions that hold one of `keys` or receive one of `rows`; None for the whole table."""
-    if table.partitioning is None:
+    if table.partitioning is None or not warehouse.exists(table):
         return None
     if table.partitioning is Partitioning.CREATURE:
         return warehouse.partitions_of(table, keys)

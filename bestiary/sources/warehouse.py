@@ -21,6 +21,10 @@ from bestiary.sources.folder import TableFolder
 from bestiary.sources.scratch import scratch_folder
 from bestiary.tables import Partitioning, Table
 
+# Loads work through ids in order, so runs of neighbouring ids share a bucket and a batch of new
+# creatures touches few. A warehouse with more buckets has larger batches, and gets longer runs.
+_ID_RUN_PER_BUCKET = 128
+
 
 class UnfinishedRewrite(RuntimeError):
     """A table is being rewritten, or the job that rewrote it stopped before the end."""
@@ -104,46 +108,39 @@ class Warehouse:
         self.recover(table)
         self._save(table, self._conform(table, rows).write.mode("append"))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Rebuild `table` from rows that don't depend on it, leaving nothing of an earlier build."""
+    def replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
+        """Make `rows` the whole content of `table`, or of the given partitions. They mustn't be read from it."""
         self._require_own(table)
         self.recover(table)
-        self._overwrite(table, self._cluster(table, rows), "static")
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Like `replace`, for only those partitions that `rows` fall into."""
-        self._require_own(table)
-        self.recover(table)
-        self._overwrite(table, self._cluster(table, rows), "dynamic")
+        self._overwrite(table, self._cluster(table, rows), partitions)
 
     def rewrite(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """Replace `table`, or exactly the given partitions, by rows that were read from it.
+        """`replace` for rows that were read from `table` itself.
 
         Such rows couldn't be computed again from a half-overwritten table. So they are first
         written aside and noted as pending, and `recover` can finish the work after any stop.
         """
+        if not self.exists(table):
+            self.replace(table, rows)
+            return
         self._require_own(table)
         staging = WorkFolder(self.spark, f"{self.location}/_rewrites", str(table))
-        self._cluster(table, rows).write.parquet(f"{staging}/rows")
+        try:
+            self._cluster(table, rows).write.parquet(f"{staging}/rows")
+        except Exception:
+            staging.remove()
+            raise
         self._pending(table).write_text(json.dumps({"rows": f"{staging}/rows", "partitions": partitions}))
         self.recover(table)
         staging.remove()
 
     def recover(self, table: Table) -> None:
         """Finish a pending rewrite of `table`, if there is one."""
-        note = self._pending(table).read_text()
-        if not note:
-            return
-        pending = json.loads(note)
-        rows = self.spark.read.schema(table.stored_schema).parquet(pending["rows"])
-        if pending["partitions"] is None:
-            self._overwrite(table, rows, "static")
-        else:
-            for emptied in set(pending["partitions"]) - set(self.partitions_of(table, rows)):
-                folder = f"{self.path(table)}/{table.partitioning.column}={emptied}"
-                self._empty(table).selectExpr(*table.columns).write.mode("overwrite").parquet(folder)
-            self._overwrite(table, rows, "dynamic")
-        self._pending(table).write_text("")
+        if note := self._pending(table).read_text():
+            pending = json.loads(note)
+            rows = self.spark.read.schema(table.stored_schema).parquet(pending["rows"])
+            self._overwrite(table, rows, pending["partitions"])
+            self._pending(table).write_text("")
 
     def append_all(self, batches: Mapping[Table, DataFrame]) -> None:
         """Append to several tables; raises if any write fails."""
@@ -167,17 +164,18 @@ class Warehouse:
     def _scan(self, table: Table) -> DataFrame:
         if self._pending(table).read_text():
             raise UnfinishedRewrite(f"{table} has a pending rewrite; run its job again or call recover().")
-        if self.exists(table):
-            rows = self.spark.read.schema(table.stored_schema).parquet(self.path(table))
-        else:
-            rows = self._empty(table)
         if self._adopts(table):
-            rows = self._conform(table, self.history.read(table)).unionByName(rows)
-        return rows
+            return self._conform(table, self.history.read(table)).unionByName(self._stored(table))
+        return self._stored(table)
+
+    def _stored(self, table: Table) -> DataFrame:
+        if not self.exists(table):
+            return self._conform(table, self._empty(table))
+        return self.spark.read.schema(table.stored_schema).parquet(self.path(table))
 
     def _empty(self, table: Table) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.types.items())
-        return self._conform(table, self.spark.sql(f"SELECT {nulls} WHERE false"))
+        return self.spark.sql(f"SELECT {nulls} WHERE false")
 
     def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
         """`rows` with the declared columns and types, plus the partition column."""
@@ -192,7 +190,8 @@ class Warehouse:
     def _partition(self, table: Table) -> Column:
         if table.partitioning is Partitioning.DAY:
             return utc_day(table.time_column)
-        return F.expr(f"int(pmod(xxhash64(bigint(creature_id)), {self._buckets()}))")
+        buckets = self._buckets()
+        return F.expr(f"int(pmod(xxhash64(creature_id div {buckets * _ID_RUN_PER_BUCKET}), {buckets}))")
 
     def _buckets(self) -> int:
         with self._settings_lock:
@@ -203,8 +202,18 @@ class Warehouse:
                 setting.write_text(count)
             return int(count)
 
-    def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
-        self._save(table, rows.write.mode("overwrite").option("partitionOverwriteMode", scope))
+    def _overwrite(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None) -> None:
+        writer = rows.write.mode("overwrite")
+        if partitions is None:
+            self._save(table, writer.option("partitionOverwriteMode", "static"))
+            return
+        old_files = set(self._stored(table).inputFiles())
+        self._save(table, writer.option("partitionOverwriteMode", "dynamic"))
+        # Spark replaces only the partitions that receive rows. Any other still has its old files.
+        unchanged = {file.split("/")[-2] for file in old_files.intersection(self._stored(table).inputFiles())}
+        for folder in unchanged.intersection(f"{table.partitioning.column}={value}" for value in partitions):
+            self._empty(table).write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
+            self._register(table)
 
     def _save(self, table: Table, writer: DataFrameWriter) -> None:
         writer.parquet(self.path(table), partitionBy=table.partitioning.column if table.partitioning else None)

@@ -24,7 +24,7 @@ def follow_fetch_health(responses: DataFrame, warehouse: Warehouse, interval: st
         days = warehouse.partitions_of(RESPONSE_LOG, batch)
         unseen = batch.distinct().join(warehouse.read(RESPONSE_LOG, days), "response_id", "left_anti")
         warehouse.append(RESPONSE_LOG, unseen)
-        warehouse.replace_partitions(FETCH_HEALTH, _hourly_health(warehouse.read(RESPONSE_LOG, days)))
+        warehouse.replace(FETCH_HEALTH, _hourly_health(warehouse.read(RESPONSE_LOG, days)), days)
 
     entries = responses.withColumn("body_bytes", F.expr("coalesce(octet_length(body), 0L)"))
     return start(entries.select(*RESPONSE_LOG.columns), warehouse, str(FETCH_HEALTH), apply, interval)

@@ -1,6 +1,10 @@
-"""Silver tables and marts that follow a stream of bronze rows."""
+"""Silver tables and marts that follow a stream of bronze rows.
+
+A stream owns its mart and builds it from the rows it has seen, so feed it the history first.
+"""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bestiary.jobs.incremental import merge_into_silver
-from bestiary.operators.joins import matching
 from bestiary.plans import marts, reports
+from bestiary.plans.silver import current_rows
 from bestiary.plans.type_chart import TypeChart
-from bestiary.sources.scratch import staged
-from bestiary.sources.upserts import merge, replace_keys
+from bestiary.sources.upserts import merge
 from bestiary.sources.warehouse import Warehouse
 from bestiary.streaming.feeds import start
 from bestiary.tables import MOVE_SIGHTINGS, QUADRUPLE_WEAKNESSES, STATS, STATS_PIVOT, TYPES, Table
@@ -39,14 +42,14 @@ def follow_move_sightings(moves: DataFrame, warehouse: Warehouse, interval: str
 def follow_stats_pivot(
     stats: DataFrame, warehouse: Warehouse, species: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep silver stats and the stats mart current. `species` is the static table of current species."""
+    """Keep the stats mart current. `species` is the static table of current species."""
     return _follow_mart(stats, warehouse, STATS, STATS_PIVOT, lambda rows: marts.stats_pivot(rows, species), interval)
 
 
 def follow_quadruple_weaknesses(
     types: DataFrame, warehouse: Warehouse, chart: TypeChart, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep silver types and the list of fourfold weaknesses current; a further type can withdraw a pair."""
+    """Keep the list of fourfold weaknesses current; a further type can withdraw a pair."""
 
     def pairs(rows: DataFrame) -> DataFrame:
         return reports.fourfold(chart.weakness_matrix(rows.where("creature_id IS NOT NULL")))
@@ -62,11 +65,14 @@ def _follow_mart(
     build: Callable[[DataFrame], DataFrame],
     interval: str | None,
 ) -> StreamingQuery:
-    """Merge each batch into silver, then build the mart's rows anew for just the batch's creatures."""
+    """Merge each batch into the mart's own copy of the current rows, and rebuild the buckets it touched.
+
+    That copy is partitioned by creature, as the mart is, so no batch reads the other buckets.
+    """
+    state = replace(table, layer="ops", name=f"{mart.name}_state", partitioning=mart.partitioning)
 
     def apply(batch: DataFrame) -> None:
-        merge_into_silver(warehouse, table, batch)
-        creatures = batch.select("creature_id")
-        replace_keys(warehouse, mart, creatures, build(matching(warehouse.read(table.silver), creatures)))
+        buckets = merge(warehouse, state, batch, partial(current_rows, table=table))
+        warehouse.replace(mart, build(warehouse.read(state, buckets)), buckets)
 
     return start(rows, warehouse, str(mart), apply, interval)

@@ -9,6 +9,7 @@ from bestiary.functions.urls import API_ROOT
 from bestiary.jobs import landing
 from bestiary.jobs.full_run import run_warehouse
 from bestiary.jobs.ingest import Loader
+from bestiary.jobs.run_log import RunLog
 from bestiary.plans.responses import HttpError
 from bestiary.sources.api import RecordedApi
 from bestiary.tables import (
@@ -142,6 +143,7 @@ def test_a_full_run_stops_at_a_failure_and_resumes_there(warehouse, api):
 
     with pytest.raises(OSError):
         run_warehouse(warehouse, WithoutSpecies(api.recording), NOW)
+    assert RunLog(warehouse, NOW).status("species") == "failed: stopped for the test"
     assert warehouse.read(RELATIONS).isEmpty()
 
     assert run_warehouse(warehouse, api, NOW) == ["species", "relations", "chains", "silver", "gold"]

@@ -10,6 +10,7 @@ from bestiary.queries import available
 from tests.awkward import awkward_catalogue
 from tests.helpers import bag, run_sql, tuples, write_folder
 
+ORDERED = ("top_ten", "hierarchy_depth")
 JSON_COLUMNS = {"load_creature_files": "raw_json", "export_creature_documents": "document"}
 
 
@@ -49,7 +50,7 @@ def comparable(name, table):
         return round(value, 9) if isinstance(value, float) else value
 
     rows = [tuple(map(cell, table.column_names, row)) for row in tuples(table)]
-    return rows if name.startswith("top_ten") else bag(rows)
+    return rows if name.startswith(ORDERED) else bag(rows)
 
 
 @pytest.mark.parametrize("name", QUERIES)

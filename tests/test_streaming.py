@@ -124,7 +124,7 @@ def test_a_newer_stat_corrects_the_total_also_after_a_stop(spark, warehouse, tmp
     assert run(warehouse) == [("ash", 50, 55)]
     feed.drop((1, "hp", 20, 0, march(3)), (1, "luck", 99, 0, march(1)))
     with pytest.raises(StreamingQueryException):
-        run(StopsAfterWriting(warehouse, STATS.silver))
+        run(StopsAfterWriting(warehouse, "ops.stats_pivot_state"))
     assert run(warehouse) == [("ash", 20, 25)]
 
 

@@ -83,14 +83,14 @@ def test_merge_rewrites_only_touched_days_and_empties_vacated_ones(spark, wareho
 
 def test_replace_keys_inserts_and_deletes_within_their_buckets(spark, warehouse):
     table = QUADRUPLE_WEAKNESSES
-    rows = [(key, "fire") for key in range(40)]
+    rows = [(key, "fire") for key in range(10_000)]
     warehouse.replace(table, frame(spark, table, rows))
     before = data_files(warehouse, table)
     # Opened with another bucket count, which mustn't move any key.
     reopened = Warehouse(spark, warehouse.location, buckets=7)
     replace_keys(reopened, table, frame(spark, "creature_id bigint", [(0,), (1,)]), frame(spark, table, [(1, "ice")]))
     assert bag(warehouse.read(table)) == bag([(1, "ice"), *rows[2:]])
-    assert len(before & data_files(warehouse, table)) >= 2
+    assert len(before & data_files(warehouse, table)) == len(before) - 1 == 3
 
 
 def test_a_rewrite_that_fails_while_computing_leaves_the_table_alone(spark, warehouse):
