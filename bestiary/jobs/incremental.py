@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from bestiary.jobs.layers import MARTS, rebuild_gold
 from bestiary.operators.joins import matching, union_all
 from bestiary.plans.silver import current_rows, mart_input
-from bestiary.sources.scratch import materialize, staged
+from bestiary.sources.scratch import materialize, temporary_results
 from bestiary.sources.upserts import merge, replace_keys
 from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import (
@@ -72,12 +72,12 @@ def update_layers(warehouse: Warehouse, since: datetime) -> None:
 
 
 def _upsert_from_silver(warehouse: Warehouse, mart: Table, since: datetime) -> None:
-    with staged(_touched(warehouse, PER_CREATURE_INPUTS[mart], since)) as touched:
-
-        def silver(table: Table) -> DataFrame:
-            rows = warehouse.read(table.silver)
-            return matching(rows, touched) if table in PER_CREATURE_INPUTS[mart] else rows
+    def silver(table: Table) -> DataFrame:
+        rows = warehouse.read(table.silver)
+        return matching(rows, touched) if table in PER_CREATURE_INPUTS[mart] else rows
 
+    with temporary_results():
+        touched = materialize(_touched(warehouse, PER_CREATURE_INPUTS[mart], since))
         replace_keys(warehouse, mart, touched, MARTS[mart](silver))
 
 

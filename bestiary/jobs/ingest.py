@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.times import instant
+from bestiary.jobs.landing import new_rejects
 from bestiary.operators.joins import look_up
 from bestiary.operators.ranking import in_batches
 from bestiary.plans import documents, responses, worklists
 from bestiary.plans.chain_trees import chain_edges, chain_nodes
 from bestiary.sources.api import Api
-from bestiary.sources.scratch import materialize, scratch_folder
+from bestiary.sources.scratch import materialize, scratch_folder, temporary_results
 from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import CHAINS, DETAIL_TABLES, INDEX, REJECTS, RELATIONS, SPECIES, Table
 
@@ -69,9 +70,10 @@ class Loader:
         outcomes_path = str(scratch_folder(self.warehouse.spark, "outcomes"))
         for batch_no in range(1, math.ceil(total / batch_size) + 1):
             requests = work.where(f"batch_no = {batch_no}")
-            landed = self._request("details", "creature", requests)
-            self._append_details(requests, landed)
-            landed.selectExpr("url", "reason IS NULL AS usable").write.mode("append").parquet(outcomes_path)
+            with temporary_results():
+                landed = self._request("details", "creature", requests)
+                self._append_details(requests, landed)
+                landed.selectExpr("url", "reason IS NULL AS usable").write.mode("append").parquet(outcomes_path)
 
         attempts = self.warehouse.spark.read.schema("url string, usable boolean").parquet(outcomes_path)
         outcomes = attempts.groupBy("url").agg(F.expr("bool_or(usable) AS loaded"))
@@ -128,8 +130,7 @@ class Loader:
     def _land(self, job: str, answers: DataFrame) -> DataFrame:
         """Store and check the responses once, and keep the unusable ones in the rejects table."""
         landed = materialize(responses.with_reason(answers))
-        rejected = landed.where("reason IS NOT NULL").distinct()
-        self.warehouse.append(REJECTS, rejected.withColumn("job", F.lit(job)))
+        self.warehouse.append(REJECTS, new_rejects(self.warehouse, job, landed))
         if self.strict:
             responses.raise_on_http_error(landed)
         return landed

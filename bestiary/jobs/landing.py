@@ -1,6 +1,6 @@
 """Jobs around the raw responses: landing them, sorting out the bad ones, and loading from files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,18 +11,25 @@ from bestiary.operators.joins import join_on_values, look_up, union_all
 from bestiary.plans import documents, responses
 from bestiary.sources.api import Api
 from bestiary.sources.json_lines import read_json_lines, write_json_lines
-from bestiary.sources.scratch import materialize, staged
+from bestiary.sources.scratch import materialize, temporary_results
 from bestiary.sources.warehouse import Warehouse
-from bestiary.tables import ANSWERS, DETAILS, QUARANTINE, Table
+from bestiary.tables import ANSWERS, DETAILS, QUARANTINE, REJECTS, Table
 
 
 def land_creature_answers(warehouse: Warehouse, api: Api, requests: DataFrame) -> None:
     """Append one answer per request (creature_id, url) to the landing table, failed or missing ones too."""
-    with staged(requests.select("creature_id", "url")) as fixed:
+    with temporary_results():
+        fixed = materialize(requests.select("creature_id", "url"))
         answers = responses.best_answers(responses.with_reason(api.get("creature", fixed)))
         warehouse.append(ANSWERS, look_up(fixed, answers, "url").fillna({"usable": False}))
 
 
+def new_rejects(warehouse: Warehouse, job: str, checked: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
+    """Rows for the rejects table: the unusable responses that `job` hasn't put there yet, on any of `days`."""
+    rejected = checked.where("reason IS NOT NULL").withColumn("job", F.lit(job)).selectExpr(*REJECTS.columns)
+    return rejected.distinct().join(warehouse.read(REJECTS, days), ["job", "response_id"], "left_anti")
+
+
 def quarantine(warehouse: Warehouse, landed: Mapping[Table, DataFrame], strict: bool = False) -> None:
     """Rebuild the quarantine table: each unusable response once, with its body and reason.
 
@@ -30,8 +37,9 @@ def quarantine(warehouse: Warehouse, landed: Mapping[Table, DataFrame], strict:
     status raises `HttpError`, after the table is written.
     """
     everything = union_all(rows.withColumn("table_name", F.lit(table.name)) for table, rows in landed.items())
-    without_good_bodies = responses.with_reason(everything).withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
-    with staged(without_good_bodies) as checked:
+    only_bad_bodies = F.expr("if(reason IS NULL, NULL, body)")
+    with temporary_results():
+        checked = materialize(responses.with_reason(everything).withColumn("body", only_bad_bodies))
         good_urls = checked.where("reason IS NULL").selectExpr("table_name", "url", "true AS recovered").distinct()
         rejected = checked.where("reason IS NOT NULL").distinct()
         rejected = join_on_values(rejected, good_urls, ["table_name", "url"], "left")

@@ -13,6 +13,7 @@ from bestiary.plans.evolution import evolution_mart
 from bestiary.plans.silver import current
 from bestiary.plans.type_chart import TypeChart
 from bestiary.sources.folder import TableFolder
+from bestiary.sources.scratch import temporary_results
 from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import (
     BRONZE_TABLES,
@@ -63,7 +64,8 @@ def rebuild_gold(warehouse: Warehouse, tables: Iterable[Table] = GOLD_TABLES) ->
     """Replace the marts from the stored silver tables. No mart reads another, so they are built together."""
 
     def rebuild(mart: Table) -> None:
-        warehouse.replace(mart, MARTS[mart](lambda table: warehouse.read(table.silver)))
+        with temporary_results():
+            warehouse.replace(mart, MARTS[mart](lambda table: warehouse.read(table.silver)))
 
     warehouse.create_layers(["gold"])
     warehouse.run_together(partial(rebuild, mart) for mart in tables)

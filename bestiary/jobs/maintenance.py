@@ -11,7 +11,7 @@ from bestiary.plans import documents, history
 from bestiary.plans.quality import fetch_volumes
 from bestiary.plans.silver import current_rows
 from bestiary.plans.worklists import MISSING_FLAGS, broken_chains
-from bestiary.sources.scratch import materialize, staged
+from bestiary.sources.scratch import materialize
 from bestiary.sources.upserts import replace_keys
 from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import CHAINS, CHILD_TABLES, DETAILS, MOVES
@@ -28,10 +28,10 @@ def replay_raw_documents(warehouse: Warehouse) -> DataFrame:
     details = warehouse.read(DETAILS).where("creature_id IS NOT NULL")
     children = {MISSING_FLAGS[table]: warehouse.read(table) for table in CHILD_TABLES}
     # The gaps are found on keys alone, so that only their own documents are compared and parsed.
-    with staged(missing_from_any(details.select(*FETCH).distinct(), children, FETCH)) as gaps:
-        chosen = latest_per_key(join_on_values(details, gaps, FETCH), gaps.columns, ["raw_json"])
-        doc = parse_object("raw_json", documents.creature_fields(*CHILD_TABLES))
-        parsed = materialize(chosen.select(doc.alias("doc"), *gaps.columns))
+    gaps = materialize(missing_from_any(details.select(*FETCH).distinct(), children, FETCH))
+    chosen = latest_per_key(join_on_values(details, gaps, FETCH), gaps.columns, ["raw_json"])
+    doc = parse_object("raw_json", documents.creature_fields(*CHILD_TABLES))
+    parsed = materialize(chosen.select(doc.alias("doc"), *gaps.columns))
 
     creatures = parsed.withColumn("doc", F.col("doc").withField("id", F.col("creature_id"))).drop("creature_id")
     restored = {table: documents.shred(creatures.where(MISSING_FLAGS[table]), table) for table in CHILD_TABLES}
@@ -48,8 +48,7 @@ def repair_chain_ends(loader: Loader) -> DataFrame:
     warehouse = loader.warehouse
     loader.load_species()
     reloaded, edges = loader.reload_chains(broken_chains(warehouse.read(CHAINS), loader.api.root))
-    with staged(reloaded) as chain_ids:
-        replace_keys(warehouse, CHAINS.silver, chain_ids, current_rows(edges, CHAINS))
+    replace_keys(warehouse, CHAINS.silver, materialize(reloaded), current_rows(edges, CHAINS))
     return edges
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from bestiary.functions.times import as_utc
 from bestiary.sources.files import SharedPath
+from bestiary.sources.scratch import temporary_results
 from bestiary.sources.warehouse import Warehouse
 
 FINISHED = "finished"
@@ -32,7 +33,8 @@ class RunLog:
             return False
         logger.info("Run %s: starting %s.", self._run, name)
         try:
-            job()
+            with temporary_results():
+                job()
         except Exception as error:
             logger.error("Run %s: %s failed: %s", self._run, name, error)
             self._file(name).write_text(f"failed: {error}")

@@ -16,6 +16,7 @@ from bestiary.operators.joins import join_on_values, look_up, union_all
 from bestiary.sources.scratch import materialize
 
 HOPS_PER_PASS = 4
+_ARRIVAL = ("dst AS node", "depth + steps AS depth")
 
 
 class CycleError(ValueError):
@@ -33,40 +34,51 @@ def count_walks(starts: DataFrame, links: DataFrame) -> DataFrame:
     1, 2, 4, ... passes, and one that comes back to that node has closed a cycle. Where walks
     meet, the lowest remembered node wins, and that one is sure to travel around its cycle.
     """
-    frontier = starts.selectExpr("node", "0L AS depth", "walks", "node AS passed")
+    shortcuts = _shortcuts(starts, links)
+    between_junctions = shortcuts.where("to_junction")
+    total = F.expr("if(count(walks) = count(*), try_sum(walks), NULL) AS walks")
+
+    frontier = starts.selectExpr("node", "0L AS depth", "walks")
     visits = [frontier]
     for pass_no in count(1):
         if pass_no.bit_count() == 1:
             frontier = frontier.withColumn("passed", F.col("node"))
         levels = []
-        for _ in range(HOPS_PER_PASS):
-            arrivals = _follow(frontier, links).groupBy(F.expr("dst AS node"), F.expr("depth + 1 AS depth"))
-            total = F.expr("if(count(walks) = count(*), try_sum(walks), NULL) AS walks")
+        for hop in range(1, HOPS_PER_PASS + 1):
+            arrivals = _follow(frontier, between_junctions).groupBy(*map(F.expr, _ARRIVAL))
             frontier = arrivals.agg(total, F.expr("min(passed) AS passed"))
-            levels.append(frontier)
-        visits.append(materialize(union_all(levels)))
-        frontier = visits[-1].where(f"depth = {pass_no * HOPS_PER_PASS}")
+            levels.append(frontier.selectExpr("*", f"{hop} AS hop"))
+        reached = materialize(union_all(levels))
+        visits.append(reached.select("node", "depth", "walks"))
+        frontier = reached.where(f"hop = {HOPS_PER_PASS}")
         if frontier.isEmpty():
-            return union_all(visits).drop("passed")
-        if closed := visits[-1].where("node = passed").first():
+            break
+        if closed := reached.where("node = passed").first():
             raise CycleError(f"Node {closed.node} lies on a cycle that a starting node reaches.")
 
+    at_junctions = union_all(visits).groupBy("node", "depth").agg(total)
+    elsewhere = _follow(at_junctions, shortcuts.where("NOT to_junction")).selectExpr(*_ARRIVAL, "walks")
+    return at_junctions.unionByName(elsewhere)
+
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     """(node): the starting nodes and all that links lead to from them, each once."""
     frontier = starts.select("node").distinct()
+    shortcuts = _shortcuts(frontier, links)
+    between_junctions = shortcuts.where("to_junction")
+
     found = frontier.where("false")
     while True:
         levels = [frontier.selectExpr("node", "0 AS hop")]
         for hop in range(1, HOPS_PER_PASS + 1):
-            frontier = _follow(frontier, links).selectExpr("dst AS node").distinct()
+            frontier = _follow(frontier, between_junctions).selectExpr("dst AS node").distinct()
             levels.append(frontier.selectExpr("node", f"{hop} AS hop"))
         nearest = union_all(levels).groupBy("node").agg(F.expr("min(hop) AS hop"))
         new = materialize(nearest.join(found, "node", "left_anti"))
         found = found.unionByName(new.select("node"))
         frontier = new.where(f"hop = {HOPS_PER_PASS}").select("node")
         if frontier.isEmpty():
-            return found
+            return found.unionByName(_follow(found, shortcuts.where("NOT to_junction")).selectExpr("dst AS node"))
 
 
 def root_to_leaf_paths(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -75,25 +87,24 @@ def root_to_leaf_paths(links: DataFrame, labels: DataFrame) -> DataFrame:
     A path visits no node twice, so cycles are harmless. `links` must be distinct. `labels` has at
     most one row (node, label) per node; a node without one gets null.
     """
-    steps = materialize(look_up(links, labels.selectExpr("node AS dst", "label"), "dst"))
-    roots = links.selectExpr("src AS node").subtract(links.selectExpr("dst AS node").distinct())
-    paths = roots.join(labels, "node", "left").selectExpr("node", "array(node) AS nodes", "array(label) AS labels")
+    named = materialize(look_up(links, labels.selectExpr("node AS dst", "label"), "dst"))
+    parents = named.selectExpr("src AS node").distinct()
+    roots = parents.join(named.selectExpr("dst AS node").distinct(), "node", "left_anti")
+    stretches = _shortcuts(roots, named.selectExpr("src", "dst", "array(struct(dst AS node, label)) AS trail"))
+    stretches = look_up(stretches, parents.selectExpr("node AS dst", "true AS leads_on"), "dst")
+    stretches = materialize(stretches.where("to_junction OR leads_on IS NULL"))
+
+    paths = roots.join(labels, "node", "left").selectExpr("node", "array(struct(node, label)) AS path")
     complete = []
     while True:
         for _ in range(HOPS_PER_PASS):
-            paths = (
-                _follow(paths, steps, "left")
-                .where("dst IS NULL OR NOT array_contains(nodes, dst)")
-                .selectExpr(
-                    "coalesce(dst, src) AS node",
-                    "if(dst IS NULL, nodes, concat(nodes, array(dst))) AS nodes",
-                    "if(dst IS NULL, labels, concat(labels, array(label))) AS labels",
-                    "dst IS NULL AS at_leaf",
-                )
+            onward = _follow(paths, stretches, "left").where("dst IS NULL OR NOT array_contains(path.node, dst)")
+            paths = onward.selectExpr(
+                "coalesce(dst, src) AS node", "coalesce(concat(path, trail), path) AS path", "leads_on AS open"
             )
         paths = materialize(paths)
-        complete.append(paths.where("at_leaf").select("nodes", "labels"))
-        paths = paths.where("NOT at_leaf")
+        complete.append(paths.where("open IS NULL").selectExpr("path.node AS nodes", "path.label AS labels"))
+        paths = paths.where("open")
         if paths.isEmpty():
             return union_all(complete)
 
@@ -158,6 +169,38 @@ def cycle_nodes(links: DataFrame) -> DataFrame:
     return on_cycles.selectExpr("src AS node").distinct()
 
 
+def _shortcuts(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """`links`, each extended upwards until its `src` is a junction, with its `steps` and `to_junction`.
+
+    A junction is a starting node or one without exactly one incoming link. Any other node has a
+    single way up, so a forest of any depth collapses to one level, and walks need only go from
+    junction to junction. An array column `trail` is concatenated along the way.
+
+    This is pointer jumping: every pass multiplies the distance covered, and the number of rows never
+    grows. Links below a cycle that has no junction can't be reached and are left out.
+    """
+    only_children = links.groupBy("dst").count().where("count = 1")
+    plain = only_children.join(starts.selectExpr("node AS dst"), "dst", "left_anti")
+    flagged = look_up(links, plain, "dst").selectExpr(*links.columns, "1L AS steps", "count IS NULL AS to_junction")
+    extended = {"src": F.expr("coalesce(up.src, src)"), "steps": F.expr("coalesce(up.steps, 0) + steps")}
+    if "trail" in links.columns:
+        extended["trail"] = F.expr("coalesce(concat(up.trail, trail), trail)")
+
+    climbing, arrived = materialize(flagged), []
+    for pass_no in count(1):
+        ways_up = union_all([*arrived, climbing]).where("NOT to_junction")
+        ways_up = ways_up.selectExpr("dst AS src", f"struct({', '.join(extended)}) AS up")
+        for _ in range(HOPS_PER_PASS):
+            climbing = join_on_values(climbing, ways_up, ["src"], "left").withColumns(extended).drop("up")
+        climbing = materialize(climbing)
+        reach = (HOPS_PER_PASS + 1) ** pass_no
+        arrived.append(climbing.where(f"steps < {reach}"))
+        # Above every link that has further to go lies one that only just arrived.
+        if climbing.where(f"steps = {reach - 1}").isEmpty():
+            return union_all(arrived)
+        climbing = climbing.where(f"steps = {reach}")
+
+
 def _with_lowest_relatives(links: DataFrame) -> DataFrame:
     """`links` with a label for each end: the lowest node `above` and `below` it, itself included."""
     passes_on = links.selectExpr(

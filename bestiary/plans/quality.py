@@ -100,9 +100,10 @@ def silver_totals(bronze: Mapping[Table, DataFrame], silver: Mapping[Table, Data
     for table, rows in bronze.items():
         parts.append(rows.selectExpr(_label(table), "1 AS in_bronze", "timestamp(NULL) AS kept_at"))
         parts.append(silver[table].selectExpr(_label(table), "0 AS in_bronze", "fetched_at AS kept_at"))
-    runs = union_all(parts).groupBy("table_name", "kept_at").agg(F.expr("sum(in_bronze) AS old"), F.expr("count(kept_at) AS kept"))
+    counts = F.expr("sum(in_bronze) AS in_bronze"), F.expr("count(kept_at) AS kept")
+    runs = union_all(parts).groupBy("table_name", "kept_at").agg(*counts)
     return runs.groupBy("table_name").agg(
-        F.expr("sum(old) AS bronze_rows"),
+        F.expr("sum(in_bronze) AS bronze_rows"),
         F.expr("sum(kept) AS silver_rows"),
         F.count_distinct(utc_day("kept_at")).alias("day_count"),
         F.expr("min(kept_at) AS oldest_fetched_at"),

@@ -72,7 +72,7 @@ def stat_rankings(stats_pivot: DataFrame) -> DataFrame:
 
 def known_moves(moves: DataFrame) -> DataFrame:
     """(creature_id, move_name), both non-null: each move once, however and whenever it is learned."""
-    return moves.select("creature_id", "move_name").where("creature_id IS NOT NULL AND move_name IS NOT NULL").distinct()
+    return moves.select("creature_id", "move_name").dropna().distinct()
 
 
 def top_moves_by_type(types: DataFrame, moves: DataFrame, n: int = 5) -> DataFrame:

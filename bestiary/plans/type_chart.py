@@ -36,7 +36,8 @@ class TypeChart:
 
     def with_multipliers(self, typed: DataFrame) -> DataFrame:
         """Each row of `typed`, which has a `typing`, once per `attacker`, with its `multiplier`."""
-        return self._cells.with_products(typed).selectExpr(*typed.columns, "attacker", "round(product, 2) AS multiplier")
+        products = self._cells.with_products(typed)
+        return products.selectExpr(*typed.columns, "attacker", "round(product, 2) AS multiplier")
 
     def weakness_matrix(self, types: DataFrame) -> DataFrame:
         """The weakness mart: one row per creature in `types` and attacker."""

@@ -106,14 +106,16 @@ VIEWS = {
     "edge_links": """
         SELECT DISTINCT from_creature, to_creature FROM evolution_chains
         WHERE from_creature IS NOT NULL AND to_creature IS NOT NULL""",
-    "walked_stages": """
-        SELECT chain_id, from_creature AS creature_id, 0::BIGINT AS stage FROM current_chains AS edge
+    "root_walks": """
+        SELECT chain_id, [from_creature] AS walk FROM current_chains AS edge
         WHERE NOT EXISTS (
             SELECT 1 FROM evolution_chains AS other
             WHERE other.to_creature = coalesce(edge.from_creature, other.to_creature))
         UNION ALL
-        SELECT edge.chain_id, to_creature, stage + 1
-        FROM walked_stages JOIN current_chains AS edge ON from_creature = creature_id""",
+        SELECT edge.chain_id,
+               if(list_contains(walk, to_creature), error('A root reaches a cycle.'), list_append(walk, to_creature))
+        FROM root_walks JOIN current_chains AS edge ON from_creature = walk[-1]""",
+    "walked_stages": "SELECT chain_id, walk[-1] AS creature_id, len(walk) - 1 AS stage FROM root_walks",
     "usable_index_responses": _usable("index_responses"),
     "usable_document_responses": _usable("document_responses"),
     "usable_type_responses": _usable("type_responses"),

@@ -8,7 +8,7 @@ from bestiary.plans.silver import current
 from bestiary.plans.type_chart import TypeChart
 from bestiary.queries.sql_views import statement
 from bestiary.sources.folder import TableFolder
-from bestiary.sources.scratch import staged
+from bestiary.sources.scratch import materialize
 from bestiary.sources.warehouse import Warehouse
 from bestiary.streaming import ingest, monitors, upserts
 from bestiary.streaming.feeds import replay
@@ -34,8 +34,8 @@ def stream_ingest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
     ingest.load_details(replay(folder, DOCUMENT_RESPONSES), warehouse).awaitTermination()
     volumes = fetch_volumes({table: warehouse.read(table) for table in DETAIL_TABLES})
-    names = ("detail_rows", "type_rows", "stat_rows", "ability_rows", "move_rows")
-    counts = (f"sum(if(table_name = '{table.name}', row_count, 0)) AS {name}" for table, name in zip(DETAIL_TABLES, names))
+    columns = zip(DETAIL_TABLES, ("detail_rows", "type_rows", "stat_rows", "ability_rows", "move_rows"))
+    counts = (f"sum(if(table_name = '{table.name}', row_count, 0)) AS {column}" for table, column in columns)
     return volumes.groupBy("creature_id", "fetched_at").agg(*map(F.expr, counts))
 
 
@@ -76,8 +76,8 @@ STREAM_SILVER_MOVES_SQL = """
 def stream_stats_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats mart, kept current as stat rows arrive; a newer value corrects the total."""
     folder, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
-    with staged(current(folder, SPECIES, "species_name")) as species:
-        upserts.follow_stats_pivot(replay(folder, STATS), warehouse, species).awaitTermination()
+    species = materialize(current(folder, SPECIES, "species_name"))
+    upserts.follow_stats_pivot(replay(folder, STATS), warehouse, species).awaitTermination()
     return warehouse.read(STATS_PIVOT)
 
 

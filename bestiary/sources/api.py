@@ -96,5 +96,5 @@ class LiveApi:
         """One response per distinct URL. Every action requests again, so write the result before using it."""
         urls = requests.select("url").where("url IS NOT NULL").distinct().repartition(self.connections, "url")
         answers = urls.mapInArrow(self.client.batch_fetcher(f"{self.root}/"), http_client.ANSWER_SCHEMA)
-        identified = answers.withColumns({"response_id": F.xxhash64("url", "received_at"), "resource_kind": F.lit(kind)})
-        return identified.select(*DOCUMENT_RESPONSES.columns)
+        identity = {"response_id": F.xxhash64("url", "received_at"), "resource_kind": F.lit(kind)}
+        return answers.withColumns(identity).select(*DOCUMENT_RESPONSES.columns)

@@ -6,12 +6,15 @@ column at a time, and tells the planner its true size, so a join broadcasts it o
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.sources.files import WorkFolder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
@@ -21,26 +24,26 @@ def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now. The result has no lineage and no longer follows its sources."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
-
+    """Compute `rows` once, now. The result has no lineage and no longer follows its sources.
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that long-running jobs leave nothing behind."""
+    It lasts as long as the application, or as the innermost `temporary_results` block.
+    """
     folder = scratch_folder(rows.sparkSession, "rows")
-    try:
-        yield _write_and_read(rows, folder)
-    finally:
-        folder.remove()
-
-
-def _write_and_read(rows: DataFrame, folder: WorkFolder) -> DataFrame:
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
     path = f"{folder}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove at the end of the block what was materialized in it, so that long jobs don't pile up files."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,7 +1,7 @@
 """Upserts into warehouse tables that rewrite only the partitions a batch touches.
 
 Both forms can be repeated, after success or after a stop at any point, with the same outcome.
-The batch is read more than once, so stage it first if it is costly to compute.
+The batch is read more than once, so materialize it first if it is costly to compute.
 """
 
 from collections.abc import Callable, Sequence

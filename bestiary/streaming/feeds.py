@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bestiary.sources.folder import TableFolder
-from bestiary.sources.scratch import scratch_folder
+from bestiary.sources.scratch import scratch_folder, temporary_results
 from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import Table
 
@@ -37,6 +37,11 @@ def start(
 
     Progress is kept in the warehouse under `name`, so a stream that is started again resumes.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+
+    def apply_and_tidy_up(batch: DataFrame, _: int) -> None:
+        with temporary_results():
+            apply(batch)
+
+    writer = stream.writeStream.foreachBatch(apply_and_tidy_up)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{warehouse.location}/_streams/{name}").start()

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bestiary.functions.json_text import parse_object
+from bestiary.jobs.landing import new_rejects
 from bestiary.operators.joins import matching, not_matching
 from bestiary.plans import documents
 from bestiary.plans.responses import with_reason
-from bestiary.sources.scratch import staged
+from bestiary.sources.scratch import materialize
 from bestiary.sources.warehouse import Warehouse
 from bestiary.streaming.feeds import start
 from bestiary.tables import DETAIL_TABLES, DETAILS, REJECTS, Table
@@ -47,16 +48,17 @@ def append_responses(warehouse: Warehouse, batch: DataFrame, maybe_replayed: boo
         batch = not_matching(batch, warehouse.read(_traced(DETAILS), days).select("response_id"))
 
     doc = F.when(F.expr("http_status = 200"), parse_object("body", documents.creature_fields(*DETAIL_TABLES)))
-    with staged(batch.distinct().withColumn("doc", doc)) as parsed:
-        creatures = parsed.where("doc IS NOT NULL").withColumnRenamed("received_at", "fetched_at")
-        appends = {_traced(table): documents.shred(creatures, table, "response_id") for table in DETAIL_TABLES}
-        for table, rows in appends.items():
-            if maybe_replayed and warehouse.exists(table):
-                appends[table] = rows.exceptAll(matching(warehouse.read(table, days), creatures.select("response_id")))
-
-        rejected = with_reason(parsed.where("doc IS NULL")).withColumn("job", F.lit(JOB))
-        appends[REJECTS] = not_matching(rejected, warehouse.read(REJECTS, days).select("job", "response_id"))
-        warehouse.append_all(appends)
+    parsed = materialize(batch.distinct().withColumn("doc", doc))
+    creatures = parsed.where("doc IS NOT NULL").withColumnRenamed("received_at", "fetched_at")
+
+    def unwritten(table: Table) -> DataFrame:
+        rows = documents.shred(creatures, table, "response_id")
+        if maybe_replayed and warehouse.exists(table):
+            return rows.exceptAll(matching(warehouse.read(_traced(table), days), creatures.select("response_id")))
+        return rows
+
+    rejects = new_rejects(warehouse, JOB, with_reason(parsed.where("doc IS NULL")), days)
+    warehouse.append_all({REJECTS: rejects, **{_traced(table): unwritten(table) for table in DETAIL_TABLES}})
 
 
 def _traced(table: Table) -> Table:

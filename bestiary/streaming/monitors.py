@@ -43,7 +43,8 @@ def follow_load_lag(
         firsts = rows.groupBy("creature_id").agg(
             F.expr("min(first_indexed_at) AS first_indexed_at"), F.expr("min(first_loaded_at) AS first_loaded_at")
         )
-        return firsts.selectExpr("*", "(unix_micros(first_loaded_at) - unix_micros(first_indexed_at)) / 1e6 AS lag_seconds")
+        lag_micros = F.unix_micros("first_loaded_at") - F.unix_micros("first_indexed_at")
+        return firsts.withColumn("lag_seconds", lag_micros / 1e6)
 
     indexed = index.selectExpr("creature_id", "fetched_at AS first_indexed_at")
     loaded = details.selectExpr("creature_id", "fetched_at AS first_loaded_at")

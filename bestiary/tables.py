@@ -213,7 +213,8 @@ REJECTS = Table(
     "ops",
     "rejects",
     f"job string, {RESPONSE_SCHEMA}, reason string",
-    partitioning=Partitioning.DAY,
+    ("job", "response_id"),
+    Partitioning.DAY,
     time_column="received_at",
 )
 QUARANTINE = Table(

@@ -45,7 +45,12 @@ BROKEN_BODIES = [None, "", " \t\r\n", "null", "[]", '[{"id":1}]', "<html>", '{"i
 def awkward_catalogue(seed=0):
     """Rows for every input table."""
     maker = _Maker(random.Random(seed))
-    return {**maker.history(), **maker.responses()}
+    tables = {**maker.history(), **maker.responses()}
+    # Whatever chance gives, one broken chain can be repaired.
+    tables[CHAINS].append((99, 203, None, None, None, TIMES[0]))
+    whole_tree = {"id": 98, "chain": maker.tree(3)}
+    tables[DOCUMENT_RESPONSES].append(response(-1, "evolution-chain", "/evolution-chain/99/", whole_tree))
+    return tables
 
 
 class _Maker:
@@ -74,8 +79,10 @@ class _Maker:
         return self.damaged(creature(creature_id, self.rng.sample(TYPE_NAMES, 2), stats, moves=NAMES[:3]))
 
     def tree(self, depth):
+        """Inner nodes have species of their own, one per depth, so that trees can't close a cycle."""
+        names = [f"form-{depth}"] * 3 if depth else NAMES
         children = [self.tree(depth - 1) for _ in range(self.rng.choice([1, 2]) if depth else 0)]
-        return node(self.rng.choice([*NAMES, "unknown"]), *children, level=self.maybe([5, 9]))
+        return node(self.rng.choice([*names, "ASH"]), *children, level=self.maybe([5, 9]))
 
     def history(self):
         rng, small = self.rng, [0, 1, 2]
@@ -92,11 +99,14 @@ class _Maker:
         links = [sorted(rng.sample(IDS, 2)) for _ in range(26)]
         ends = [(self.maybe([low]), self.maybe([high])) for low, high in links]
         ends += [(101, 102), (102, 101), (102, 103), (103, 104), (104, 104), (103, 24), (None, 105), (105, 106)]
-        chains = [(rng.randrange(6), *pair, self.maybe(small), self.maybe(NAMES), rng.choice(TIMES)) for pair in ends * 2]
+        chains = [
+            (rng.randrange(6), *pair, self.maybe(small), self.maybe(NAMES), rng.choice(TIMES)) for pair in ends * 2
+        ]
         relations = [
             (rng.choice(TYPE_NAMES[:5]), rng.choice(TYPE_NAMES), rng.choice([0.0, 0.5, 0.5, 2.0, 2.0, 2.0]), time)
             for time in TIMES[:2] * 20
         ]
+        species = self.rows(40, NAMES, chain_urls, NAMES, NAMES, NAMES, ["era-1", "era-2"], null_ids=False)
         return {
             INDEX: index,
             DETAILS: details,
@@ -104,7 +114,7 @@ class _Maker:
             STATS: self.rows(700, STAT_NAMES, [10, 20], small),
             ABILITIES: self.rows(80, NAMES[:4], [True, False], small),
             MOVES: self.rows(200, NAMES[:2], ["growth"], [0]),
-            SPECIES: self.rows(40, NAMES, chain_urls, NAMES, NAMES, NAMES, ["era-1", "era-2"], null_ids=False),
+            SPECIES: species + [(200 + depth, f"form-{depth}", *[None] * 5, TIMES[0]) for depth in (1, 2, 3)],
             CHAINS: chains,
             RELATIONS: [*relations, ("void", "none", 1.0, TIMES[0])],
         }
@@ -139,18 +149,19 @@ class _Maker:
 
         def type_listing():
             names = ["leaf", "it's", "it's", "mist", "dust", "Fire"]
-            return {"results": self.damaged([{"name": n, "url": f"{API_ROOT}/type/{rng.randrange(4)}/"} for n in names])}
+            items = [{"name": name, "url": f"{API_ROOT}/type/{rng.randrange(4)}/"} for name in names]
+            return {"results": self.damaged(items)}
 
         def damage():
             labels = ["double_damage_to", "half_damage_to", "no_damage_to", "half_damage_from"]
-            lists = {label: [{"name": name} for name in rng.sample(TYPE_NAMES, rng.choice([0, 0, 2]))] for label in labels}
-            return {"damage_relations": lists}
+            targets = {label: rng.sample(TYPE_NAMES, rng.choice([0, 0, 2])) for label in labels}
+            return {"damage_relations": {label: [{"name": name} for name in targets[label]] for label in labels}}
 
         def chain(key):
             return {"id": key, "chain": self.maybe([self.damaged(self.tree(key % 4))])}
 
         return {
-            INDEX_RESPONSES: self.answers([("creature-list", f"/creature/?offset={page}", listing) for page in range(5)]),
+            INDEX_RESPONSES: self.answers([("creature-list", f"/creature/?offset={n}", listing) for n in range(5)]),
             DOCUMENT_RESPONSES: self.answers(
                 [("creature", f"/creature/{key}/", lambda key=key: self.creature(key)) for key in IDS]
                 + [("species", f"/species/{key}", species) for key in IDS]

@@ -11,10 +11,12 @@ from tests.helpers import bag, frame, tuples
 
 
 def random_links(seed, acyclic=False):
-    """Forty unconnected graphs of eight nodes each, and one line of twenty, under shuffled ids."""
+    """Forty unconnected graphs of eight nodes each, a long line, and another with a side entry at every node."""
     rng = random.Random(seed)
-    ids = rng.sample(range(-(10**6), 10**6), 340)
-    links = set(pairwise(ids[320:]))
+    ids = rng.sample(range(-(10**6), 10**6), 360)
+    links = {*pairwise(ids[320:340]), *pairwise(ids[340:350]), *zip(ids[350:], ids[340:350])}
+    # Nothing leads to the side entries but themselves, so they are no roots.
+    links |= set() if acyclic else {(entry, entry) for entry in ids[351:]}
     for first in range(0, 320, 8):
         for _ in range(rng.randint(2, 12)):
             src, dst = sorted(rng.sample(range(8), 2)) if acyclic else rng.choices(range(8), k=2)
@@ -131,6 +133,21 @@ def test_components_ignore_direction(spark):
     assert bag([tuple(sorted(nodes)) for nodes in members.values()]) == bag(list(expected))
 
 
+def test_a_very_long_line_is_walked_in_few_passes(spark):
+    line = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
+    start = frame(spark, "node bigint, walks bigint", [(7, 1)])
+    assert bag(graphs.count_walks(start, line)) == bag([(node, node - 7, 1) for node in range(7, 20_001)])
+    assert graphs.reachable(start, line).count() == 20_001 - 7
+    paths = graphs.root_to_leaf_paths(line.where("src < 700"), frame(spark, "node bigint, label string", []))
+    assert tuples(paths.select("nodes")) == [(list(range(701)),)]
+
+
+@pytest.mark.parametrize("length", [3, 4, 5, 6, 24, 25, 26])
+def test_lines_that_end_around_the_reach_of_a_pass(spark, length):
+    links = [*pairwise(range(length + 1)), (-1, -2), (-2, -1)]
+    assert bag(walks_from(spark, {0: 1}, links)) == bag([(node, node, 1) for node in range(length + 1)])
+
+
 def test_a_very_long_line_is_one_component(spark):
     line = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
     assert tuples(graphs.connected_components(line).groupBy("component").count().select("count")) == [(20_001,)]

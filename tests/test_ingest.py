@@ -111,6 +111,7 @@ def test_a_second_details_run_loads_only_what_some_table_still_lacks(loader, war
     assert tuples(loader.load_details(max_keys=1).select("index_id")) == [(1,)]
     for _ in range(2):
         assert tuples(Loader(warehouse, api, LATER).load_details().select("index_id")) == [(2,)]
+    assert warehouse.read(REJECTS).where("job = 'details'").count() == 2
 
 
 @pytest.mark.parametrize("batch_size", [1, 3, 100])
@@ -127,7 +128,7 @@ def test_species_relations_and_chains_are_loaded_once(loader, warehouse):
         RELATIONS: [("fire", "leaf", 2.0, NOW), ("void", "none", 1.0, NOW)],
         CHAINS: [(7, 1, 2, 9, "growth", NOW)],
     }
-    for table, load in {SPECIES: loader.load_species, RELATIONS: loader.load_relations, CHAINS: loader.load_chains}.items():
+    for table, load in zip(expected, [loader.load_species, loader.load_relations, loader.load_chains]):
         assert bag(load()) == bag(warehouse.read(table)) == bag(expected[table])
         files = data_files(warehouse, table)
         assert load().isEmpty()

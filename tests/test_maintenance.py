@@ -67,13 +67,14 @@ def test_repair_replaces_reloaded_chains_and_keeps_the_others(spark, tmp_path):
         return chain, parent, child, None, None, time
 
     whole, without_document = edge(2, 5, 6), edge(3, 7, None)
+    renumbered = {"id": 50, "chain": node("ash", node("birch"), node("birch"))}
     tables = {
         INDEX: [(2, "birch", "url", march(1))],
         SPECIES: [(1, "ash", *[None] * 5, march(1))],
         CHAINS: [edge(1, 1, None), edge(1, 1, 8, march(3)), whole, without_document, edge(4, None, 9, march(4))],
         DOCUMENT_RESPONSES: [
             response(1, "species", "/species/2", {"name": "birch"}),
-            response(2, "evolution-chain", "/evolution-chain/1/", {"id": 50, "chain": node("ash", *[node("birch")] * 2)}),
+            response(2, "evolution-chain", "/evolution-chain/1/", renumbered),
             response(3, "evolution-chain", "/evolution-chain/4/", {"id": 4, "chain": node("alone")}),
         ],
     }

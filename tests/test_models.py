@@ -129,6 +129,8 @@ def test_held_out_creatures_teach_nothing(spark, labelled, expected):
     assert tuples(models.predict_primary_type(types, moves).select("predicted_type")) == [(expected,)] * 12
 
 
-@pytest.mark.parametrize("query", [queries.stat_archetypes, queries.impute_base_experience, queries.predict_primary_type])
+@pytest.mark.parametrize(
+    "query", [queries.stat_archetypes, queries.impute_base_experience, queries.predict_primary_type]
+)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_folder(tmp_path, {})).isEmpty()

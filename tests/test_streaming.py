@@ -57,7 +57,8 @@ class StopsAfterWriting(Warehouse):
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse, data_root):
     folder, batches = TableFolder(spark, data_root / "sf0.001"), []
-    start(replay(folder, TYPES), warehouse, "test", lambda batch: batches.append(tuples(batch)), None).awaitTermination()
+    stream = start(replay(folder, TYPES), warehouse, "test", lambda batch: batches.append(tuples(batch)), None)
+    stream.awaitTermination()
     assert len(batches) == 3
     assert bag([row for batch in batches for row in batch]) == bag(folder.read(TYPES))
 
@@ -92,7 +93,8 @@ def test_details_are_loaded_exactly_once_across_a_partial_write(spark, warehouse
 
 
 def test_a_late_row_never_replaces_a_newer_one(spark, warehouse, tmp_path):
-    old, new, other = [(key, name, *[None] * 5, march(day)) for key, name, day in [(1, "z", 1), (1, "a", 2), (2, "b", 1)]]
+    versions = [(1, "z", 1), (1, "a", 2), (2, "b", 1)]
+    old, new, other = [(key, name, *[None] * 5, march(day)) for key, name, day in versions]
     feed = Feed(spark, tmp_path, SPECIES)
     feed.drop(new)
     upserts.follow_silver(feed.stream, warehouse, SPECIES).awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bestiary import TableFolder, Warehouse
 from bestiary.jobs.incremental import merge_into_silver
 from bestiary.jobs.layers import create_layers
-from bestiary.sources.scratch import materialize, staged
+from bestiary.sources.scratch import materialize, temporary_results
 from bestiary.sources.upserts import replace_keys
 from bestiary.sources.warehouse import UnfinishedRewrite
 from bestiary.tables import QUADRUPLE_WEAKNESSES, RELATIONS, TYPES
@@ -131,7 +131,8 @@ def test_intermediate_results_are_fixed_and_lie_in_the_checkpoint_folder(spark):
     fixed = materialize(spark.range(3).select(F.current_timestamp().alias("now")))
     assert bag(fixed) == bag(fixed.select("*"))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    with staged(spark.range(3)) as rows:
-        files = [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+    with temporary_results():
+        files = [Path(file.removeprefix("file://")) for file in materialize(spark.range(3)).inputFiles()]
         assert all(file.is_relative_to(root.removeprefix("file:")) and file.exists() for file in files)
     assert files and not any(file.exists() for file in files)
+    assert fixed.count() == 3
