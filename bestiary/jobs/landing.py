@@ -48,12 +48,6 @@ def quarantine(warehouse: Warehouse, landed: Mapping[Table, DataFrame], strict:
             responses.raise_on_http_error(checked)
 
 
-def dump_creature_bodies(landed: DataFrame, path: str) -> None:
-    """Write the body of every successful creature response, once, to a new folder of JSON-lines files."""
-    answered = landed.where("resource_kind = 'creature' AND http_status = 200 AND body IS NOT NULL")
-    write_json_lines(answered.select("response_id", "body").distinct(), "body", path)
-
-
 def load_creature_files(warehouse: Warehouse, path: str, quarantine_path: str, run_time: datetime) -> DataFrame:
     """Append a folder of creature documents to bronze details, and return the appended rows.
 

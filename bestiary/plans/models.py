@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from bestiary.plans.marts import MAIN_STATS, stat_columns, type_slots
 from bestiary.sources.scratch import materialize
 
-STATS = list(MAIN_STATS)
+# The columns of the six main stats.
+SIX = list(MAIN_STATS)
 
 # Clustering stops once at most this share of the creatures would change group.
 SETTLED_SHARE = 0.001
@@ -33,11 +34,11 @@ def stat_archetypes(stats: DataFrame) -> DataFrame:
     of the same build fall together. Lloyd's algorithm starts from the grouping by highest stat:
     that is repeatable and can only be improved on, whereas random starts often merge two archetypes.
     """
-    usable = " AND ".join(["creature_id IS NOT NULL", *(f"{stat} > 0" for stat in STATS)])
-    shares = (f"{stat} / ({' + '.join(STATS)}) AS {stat}" for stat in STATS)
+    usable = " AND ".join(["creature_id IS NOT NULL", *(f"{stat} > 0" for stat in SIX)])
+    shares = (f"{stat} / (0D + {' + '.join(SIX)}) AS {stat}" for stat in SIX)
     profiles = materialize(stat_columns(stats).where(usable).selectExpr("creature_id", *shares))
 
-    group = f"int(array_position(array({', '.join(STATS)}), greatest({', '.join(STATS)})) - 1)"
+    group = f"int(array_position(array({', '.join(SIX)}), greatest({', '.join(SIX)})) - 1)"
     means, _ = _regroup(profiles, group, group)
     for _ in range(MAX_ITERATIONS):
         regrouped = _nearest(_with_spare_centre(profiles, group, means))
@@ -53,8 +54,8 @@ def stat_archetypes(stats: DataFrame) -> DataFrame:
 def impute_base_experience(details: DataFrame, stats: DataFrame) -> DataFrame:
     """Base experience as predicted by a least-squares fit on the six main stats, and filled in where null."""
     experience = details.select("creature_id", "base_experience")
-    creatures = materialize(stat_columns(stats).dropna(subset=STATS).join(experience, "creature_id"))
-    prediction = _least_squares(creatures.where("base_experience IS NOT NULL"), STATS, "base_experience")
+    creatures = materialize(stat_columns(stats).dropna(subset=SIX).join(experience, "creature_id"))
+    prediction = _least_squares(creatures.where("base_experience IS NOT NULL"), SIX, "base_experience")
     predicted = creatures.selectExpr("creature_id", "base_experience", f"{prediction} AS predicted_experience")
     return predicted.selectExpr("*", "coalesce(double(base_experience), predicted_experience) AS filled_experience")
 
@@ -94,7 +95,7 @@ def _regroup(profiles: DataFrame, group: str, earlier_group: str) -> tuple[dict[
         profiles.selectExpr("*", f"{group} AS archetype", f"{earlier_group} AS earlier")
         .groupBy("archetype")
         .agg(
-            F.expr(f"array({', '.join(f'avg({stat})' for stat in STATS)}) AS mean"),
+            F.expr(f"array({', '.join(f'avg({stat})' for stat in SIX)}) AS mean"),
             F.expr("count(*) AS size"),
             F.expr("count_if(archetype <> earlier) AS moved"),
         )
@@ -106,21 +107,21 @@ def _regroup(profiles: DataFrame, group: str, earlier_group: str) -> tuple[dict[
 
 def _with_spare_centre(profiles: DataFrame, group: str, means: dict[int, list[float]]) -> dict[int, list[float]]:
     """`means`, plus the worst-fitting profile as the centre of a group that has no members."""
-    unused = [archetype for archetype in range(len(STATS)) if archetype not in means]
+    unused = [archetype for archetype in range(len(SIX)) if archetype not in means]
     if not unused:
         return means
-    misfits = profiles.selectExpr(*STATS, f"{_squared_distances(means)}[{group}] AS misfit").where("misfit > 1e-18")
-    worst = misfits.orderBy(F.desc("misfit"), *STATS).first()
-    return {**means, unused[0]: [worst[stat] for stat in STATS]} if worst else means
+    misfits = profiles.selectExpr(*SIX, f"{_squared_distances(means)}[{group}] AS misfit").where("misfit > 1e-18")
+    worst = misfits.orderBy(F.desc("misfit"), *SIX).first()
+    return {**means, unused[0]: [worst[stat] for stat in SIX]} if worst else means
 
 
 def _squared_distances(centres: Mapping[int, Sequence[float]]) -> str:
     """SQL for a profile's squared distance to each archetype's centre; null where there is none."""
 
     def to(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow({stat} - {value!r}D, 2)" for stat, value in zip(STATS, centre))
+        return " + ".join(f"pow({stat} - {value!r}D, 2)" for stat, value in zip(SIX, centre))
 
-    distances = (to(centres[archetype]) if archetype in centres else "double(NULL)" for archetype in range(len(STATS)))
+    distances = (to(centres[archetype]) if archetype in centres else "double(NULL)" for archetype in range(len(SIX)))
     return f"array({', '.join(distances)})"
 
 

@@ -1,18 +1,15 @@
-"""Landing responses, sorting out the unusable ones, and loading documents from files."""
-
-from datetime import datetime
+"""Landing responses and sorting out the unusable ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.jobs import landing
 from bestiary.plans.worklists import newest_urls
-from bestiary.queries.sandbox import RUN_TIME, warehouse_over
-from bestiary.queries.sql_views import shredded, statement
+from bestiary.queries.sql_views import statement
 from bestiary.queries.worklists import pending_details
 from bestiary.sources.api import Api, LiveApi, RecordedApi
 from bestiary.sources.folder import TableFolder
 from bestiary.sources.warehouse import Warehouse
-from bestiary.tables import ANSWERS, DOCUMENT_RESPONSES, INDEX, QUARANTINE, RESPONSE_TABLES
+from bestiary.tables import ANSWERS, INDEX, QUARANTINE, RESPONSE_TABLES
 
 
 def fetch_documents(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
@@ -64,24 +61,3 @@ QUARANTINE_RESPONSES_SQL = statement(
         for table in RESPONSE_TABLES
     )
 )
-
-
-def load_creature_files(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Dump the creature responses as JSON-lines files and load those into bronze details.
-
-    This is how documents move between sites that share no tables. Returns the appended rows.
-    """
-    warehouse = warehouse_over(spark, data_dir)
-    dump, corrupt = f"{warehouse.location}/files/creatures", f"{warehouse.location}/files/quarantine"
-    landing.dump_creature_bodies(warehouse.history.read(DOCUMENT_RESPONSES), dump)
-    return landing.load_creature_files(warehouse, dump, corrupt, run_time)
-
-
-LOAD_CREATURE_FILES_SQL = statement(
-    shredded(r"""(
-        SELECT CASE WHEN json_valid(line) THEN line::JSON END AS doc, (FROM load_run) AS fetched_at
-        FROM (
-            SELECT DISTINCT response_id, regexp_replace(body, '[\r\n]', ' ', 'g') AS line FROM document_responses
-            WHERE resource_kind = 'creature' AND http_status = 200)
-        WHERE json_type(doc) = 'OBJECT')""")["creature_details"]
-)

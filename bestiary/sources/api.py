@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bestiary.functions.json_text import is_json_object
 from bestiary.functions.urls import API_ROOT
 from bestiary.operators.joins import matching, union_all
 from bestiary.sources import http_client
@@ -80,15 +81,15 @@ class LiveApi:
         self.page_size = page_size
 
     def listing(self, kind: str) -> DataFrame:
-        """All pages of a listing, fetched in waves that double until the last page names no next one."""
+        """All pages of a listing, in waves that double until a page names no next one or a whole wave fails."""
         prefix = f"{self.root}/{LISTING_PATHS[kind]}?limit={self.page_size}&offset="
         waves = []
         first, end = 0, self.page_size
         while True:
             pages = self.spark.range(first, end, self.page_size).select(F.concat(F.lit(prefix), "id").alias("url"))
             waves.append(materialize(self.get(kind, pages)))
-            last_page = waves[-1].where(F.col("url") == f"{prefix}{end - self.page_size}")
-            if last_page.where("http_status = 200 AND get_json_object(body, '$.next') IS NOT NULL").isEmpty():
+            readable = waves[-1].where(F.expr("http_status = 200") & is_json_object("body"))
+            if not readable.selectExpr("every(get_json_object(body, '$.next') IS NOT NULL)").first()[0]:
                 return union_all(waves)
             first, end = end, end * 2
 

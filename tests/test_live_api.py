@@ -13,6 +13,7 @@ from bestiary.queries.worklists import pending_details
 from bestiary.sources import http_client
 from bestiary.sources.api import LiveApi
 from bestiary.sources.http_client import HttpClient
+from bestiary.tables import REJECTS
 from tests.helpers import bag, march, tuples
 
 ROOT = "https://host.test"
@@ -60,15 +61,16 @@ def test_an_error_status_is_an_answer(monkeypatch):
     assert http_client.http_get(f"{ROOT}/gone", 1) == (404, "no such")
 
 
-def test_a_live_listing_is_paged_to_its_end(spark, warehouse):
+def test_a_live_listing_is_paged_to_its_end_past_a_failed_page(spark, warehouse):
     def transport(url, timeout):
         first = int(parse_qs(urlparse(url).query)["offset"][0])
-        results = [{"url": f"/creature/{key}/"} for key in range(first, min(first + 10, 23))]
-        return 200, json.dumps({"next": "more" if first + 10 < 23 else None, "results": results})
+        results = [{"url": f"/creature/{key}/"} for key in range(first, min(first + 10, 53))]
+        return 404 if first == 30 else 200, json.dumps({"next": "more" if first < 50 else None, "results": results})
 
     api = LiveApi(spark, ROOT, client=HttpClient(transport), connections=2, page_size=10)
     appended = Loader(warehouse, api, march(31)).load_index()
-    assert bag(appended.select("creature_id")) == bag([(key,) for key in range(23)])
+    assert bag(appended.select("creature_id")) == bag([(key,) for key in [*range(30), *range(40, 53)]])
+    assert tuples(warehouse.read(REJECTS).select("url")) == [(f"{ROOT}/creature/?limit=10&offset=30",)]
 
 
 def test_every_pending_creature_is_requested_once_and_landed(spark, data_root, tmp_path):

@@ -11,7 +11,7 @@ from tests.awkward import awkward_catalogue
 from tests.helpers import bag, run_sql, tuples, write_folder
 
 ORDERED = ("top_ten", "hierarchy_depth")
-JSON_COLUMNS = {"load_creature_files": "raw_json", "export_creature_documents": "document"}
+JSON_COLUMNS = {"export_creature_documents": "document"}
 
 
 def sql_beside(query):
