@@ -4,25 +4,57 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from bestiary import queries
 from bestiary.jobs import incremental, layers, maintenance
 from bestiary.jobs.exports import export_creatures
 from bestiary.jobs.full_run import run_warehouse
 from bestiary.jobs.ingest import Loader
-from bestiary.jobs.landing import load_creature_files
+from bestiary.jobs.landing import load_creature_files, quarantine
 from bestiary.jobs.reporting import REPORTS, report
+from bestiary.plans.type_chart import TypeChart
 from bestiary.session import build_session
 from bestiary.sources.api import LiveApi, RecordedApi
 from bestiary.sources.folder import TableFolder
 from bestiary.sources.warehouse import Warehouse
-from bestiary.streaming import ingest, monitors
+from bestiary.streaming import ingest, monitors, upserts
 from bestiary.streaming.feeds import arrivals
-from bestiary.tables import ALL_TABLES, DOCUMENT_RESPONSES, SPECIES, STATS, TYPES
+from bestiary.tables import (
+    ALL_TABLES,
+    DETAILS,
+    DOCUMENT_RESPONSES,
+    INDEX,
+    MOVES,
+    RELATIONS,
+    RESPONSE_TABLES,
+    SPECIES,
+    STATS,
+    TYPES,
+)
 
-RESPONSE_STREAMS = {"details": ingest.load_details, "health": monitors.follow_fetch_health}
+
+def _follow_stats_pivot(stats: DataFrame, warehouse: Warehouse, interval: str | None) -> StreamingQuery:
+    return upserts.follow_stats_pivot(stats, warehouse, warehouse.read(SPECIES.silver), interval)
+
+
+def _follow_weaknesses(types: DataFrame, warehouse: Warehouse, interval: str | None) -> StreamingQuery:
+    return upserts.follow_quadruple_weaknesses(types, warehouse, TypeChart(warehouse.read(RELATIONS.silver)), interval)
+
+
+# Each stream's input tables and the function that starts it.
+STREAMS = {
+    "details": ([DOCUMENT_RESPONSES], ingest.load_details),
+    "silver-species": ([SPECIES], partial(upserts.follow_silver, table=SPECIES)),
+    "move-sightings": ([MOVES], upserts.follow_move_sightings),
+    "stats-pivot": ([STATS], _follow_stats_pivot),
+    "weaknesses": ([TYPES], _follow_weaknesses),
+    "fetch-health": ([DOCUMENT_RESPONSES], monitors.follow_fetch_health),
+    "load-lag": ([INDEX, DETAILS], monitors.follow_load_lag),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -71,6 +103,12 @@ def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_creature_files(_warehouse(spark, args), args.folder, args.quarantine, args.run_time)
 
 
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild ops.quarantine from a folder of landed responses."""
+    folder = TableFolder(spark, args.folder)
+    quarantine(_warehouse(spark, args), {table: folder.read(table) for table in RESPONSE_TABLES}, args.strict)
+
+
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the silver layer from bronze."""
     layers.rebuild_silver(_warehouse(spark, args))
@@ -86,6 +124,11 @@ def _update(spark: SparkSession, args: Namespace) -> None:
     incremental.update_layers(_warehouse(spark, args), args.since)
 
 
+def _sketch(spark: SparkSession, args: Namespace) -> None:
+    """Store the daily move sketches that the report approx_move_learners reads."""
+    incremental.update_move_sketches(_warehouse(spark, args), args.since)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Restore the rows that failed loads left out, from the stored documents."""
     return maintenance.replay_raw_documents(_warehouse(spark, args))
@@ -109,9 +152,11 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Follow a folder into which responses are dropped: load their details, or monitor the API's health."""
-    responses = arrivals(spark, args.folder, DOCUMENT_RESPONSES)
-    RESPONSE_STREAMS[args.what](responses, _warehouse(spark, args), args.interval).awaitTermination()
+    """Keep tables current from the Parquet files that are dropped into the folders FOLDER/NAME.parquet."""
+    folder, warehouse = TableFolder(spark, args.folder), _warehouse(spark, args)
+    inputs, follow = STREAMS[args.what]
+    streams = (arrivals(spark, folder.path(table), table) for table in inputs)
+    follow(*streams, warehouse, interval=args.interval).awaitTermination()
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -179,15 +224,19 @@ def _parser() -> ArgumentParser:
     files = add("load-files", _load_files, stored, timed, result)
     files.add_argument("folder")
     files.add_argument("--quarantine", required=True, help="the folder that corrupt lines are added to")
+    checked = add("quarantine", _quarantine, stored)
+    checked.add_argument("folder")
+    checked.add_argument("--strict", action="store_true", help="fail on an HTTP error status")
     add("silver", _silver, stored)
     add("gold", _gold, stored)
     add("update", _update, stored).add_argument("--since", type=datetime.fromisoformat, required=True)
+    add("sketch", _sketch, stored).add_argument("--since", type=datetime.fromisoformat, help="default: all days")
     add("replay", _replay, stored, result)
     add("repair-chains", _repair_chains, loading, result)
     add("compact", _compact, stored)
     add("export", _export, stored)
     stream = add("stream", _stream, stored)
-    stream.add_argument("what", choices=RESPONSE_STREAMS)
+    stream.add_argument("what", choices=STREAMS)
     stream.add_argument("folder")
     stream.add_argument("--interval", help="such as '1 minute'; by default it ends when no input is left")
     add("report", _report, stored, result).add_argument("name", choices=REPORTS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from bestiary.jobs.layers import MARTS, rebuild_gold
 from bestiary.operators.joins import matching, union_all
+from bestiary.plans.estimates import move_sketches
 from bestiary.plans.silver import current_rows, mart_input
 from bestiary.sources.scratch import materialize, temporary_results
 from bestiary.sources.upserts import merge, replace_keys
@@ -17,6 +18,8 @@ from bestiary.tables import (
     COMPLETE,
     DETAILS,
     EVOLUTION,
+    MOVE_SKETCHES,
+    MOVES,
     RELATIONS,
     SPECIES,
     STATS,
@@ -71,6 +74,12 @@ def update_layers(warehouse: Warehouse, since: datetime) -> None:
     warehouse.run_together(partial(update, mart) for mart in MARTS)
 
 
+def update_move_sketches(warehouse: Warehouse, since: datetime | None = None) -> None:
+    """Sketch anew the days that have moves from `since` on, or all days; other days' sketches stay."""
+    days = None if since is None else warehouse.partitions_of(MOVES, warehouse.read_since(MOVES, since))
+    warehouse.replace(MOVE_SKETCHES, move_sketches(warehouse.read(MOVES, days)), days)
+
+
 def _upsert_from_silver(warehouse: Warehouse, mart: Table, since: datetime) -> None:
     def silver(table: Table) -> DataFrame:
         rows = warehouse.read(table.silver)

@@ -17,6 +17,7 @@ from bestiary.tables import (
     EVOLUTION,
     GOLD_TABLES,
     INDEX,
+    MOVE_SKETCHES,
     MOVES,
     RELATIONS,
     SPECIES,
@@ -75,6 +76,7 @@ REPORTS: dict[str, Callable[[Reader], DataFrame]] = {
     "daily_volumes": lambda read: quality.daily_volumes(_each(read, *BRONZE_TABLES)),
     "mart_totals": lambda read: quality.mart_totals(_each(read, *GOLD_TABLES)),
     "approx_stat_quantiles": lambda read: estimates.stat_quantiles(read(STATS.silver), read(SPECIES.silver)),
+    "approx_move_learners": lambda read: estimates.move_learners(read(MOVE_SKETCHES)),
     "approx_hot_creatures": lambda read: estimates.hot_creatures(read(MOVES)),
     "stat_archetypes": lambda read: models.stat_archetypes(read(STATS.silver)),
     "impute_base_experience": lambda read: models.impute_base_experience(read(DETAILS.silver), read(STATS.silver)),

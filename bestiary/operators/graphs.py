@@ -97,14 +97,15 @@ def root_to_leaf_paths(links: DataFrame, labels: DataFrame) -> DataFrame:
     paths = roots.join(labels, "node", "left").selectExpr("node", "array(struct(node, label)) AS path")
     complete = []
     while True:
+        ended = []
         for _ in range(HOPS_PER_PASS):
-            onward = _follow(paths, stretches, "left").where("dst IS NULL OR NOT array_contains(path.node, dst)")
-            paths = onward.selectExpr(
-                "coalesce(dst, src) AS node", "coalesce(concat(path, trail), path) AS path", "leads_on AS open"
-            )
-        paths = materialize(paths)
-        complete.append(paths.where("open IS NULL").selectExpr("path.node AS nodes", "path.label AS labels"))
-        paths = paths.where("open")
+            onward = _follow(paths, stretches).where("NOT array_contains(path.node, dst)")
+            longer = onward.selectExpr("dst AS node", "concat(path, trail) AS path", "leads_on IS NULL AS at_leaf")
+            ended.append(longer.where("at_leaf"))
+            paths = longer.where("NOT at_leaf")
+        paths = materialize(union_all([*ended, paths]))
+        complete.append(paths.where("at_leaf").selectExpr("path.node AS nodes", "path.label AS labels"))
+        paths = paths.where("NOT at_leaf")
         if paths.isEmpty():
             return union_all(complete)
 

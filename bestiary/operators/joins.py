@@ -19,7 +19,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null matches null. Keys appear once, from `left`."""
+    """An inner, left, semi or anti join in which null matches null. Keys appear once, from `left`.
+
+    A hot key can be split on either side of an inner join, but only on the left of the others.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     same = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bestiary.jobs.incremental import update_move_sketches
 from bestiary.plans import estimates
 from bestiary.plans.silver import current
+from bestiary.queries.sandbox import warehouse_over
 from bestiary.sources.folder import TableFolder
-from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import MOVE_SKETCHES, MOVES, SPECIES, STATS
 
 
@@ -17,8 +18,8 @@ def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_move_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per move and day, and estimate from those how many creatures learn each move."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace(MOVE_SKETCHES, estimates.move_sketches(TableFolder(spark, data_dir).read(MOVES)))
+    warehouse = warehouse_over(spark, data_dir)
+    update_move_sketches(warehouse)
     return estimates.move_learners(warehouse.read(MOVE_SKETCHES))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bestiary.functions.json_text import parse_object
 from bestiary.jobs.landing import new_rejects
-from bestiary.operators.joins import matching, not_matching
+from bestiary.operators.joins import matching
 from bestiary.plans import documents
 from bestiary.plans.responses import with_reason
 from bestiary.sources.scratch import materialize
@@ -44,11 +44,13 @@ def append_responses(warehouse: Warehouse, batch: DataFrame, maybe_replayed: boo
     any table may hold any part of the batch, so each is compared row by row.
     """
     days = warehouse.partitions_of(REJECTS, batch)
+    # Both steps are keyed by the response, so the bodies are shuffled once.
+    batch = batch.dropDuplicates(["response_id"])
     if not maybe_replayed:
-        batch = not_matching(batch, warehouse.read(_traced(DETAILS), days).select("response_id"))
+        batch = batch.join(warehouse.read(_traced(DETAILS), days), "response_id", "left_anti")
 
     doc = F.when(F.expr("http_status = 200"), parse_object("body", documents.creature_fields(*DETAIL_TABLES)))
-    parsed = materialize(batch.distinct().withColumn("doc", doc))
+    parsed = materialize(batch.withColumn("doc", doc))
     creatures = parsed.where("doc IS NOT NULL").withColumnRenamed("received_at", "fetched_at")
 
     def unwritten(table: Table) -> DataFrame:

@@ -15,6 +15,7 @@ from bestiary.jobs.incremental import merge_into_silver
 from bestiary.plans import marts, reports
 from bestiary.plans.silver import current_rows
 from bestiary.plans.type_chart import TypeChart
+from bestiary.sources.scratch import materialize
 from bestiary.sources.upserts import merge
 from bestiary.sources.warehouse import Warehouse
 from bestiary.streaming.feeds import start
@@ -42,8 +43,9 @@ def follow_move_sightings(moves: DataFrame, warehouse: Warehouse, interval: str
 def follow_stats_pivot(
     stats: DataFrame, warehouse: Warehouse, species: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the stats mart current. `species` is the static table of current species."""
-    return _follow_mart(stats, warehouse, STATS, STATS_PIVOT, lambda rows: marts.stats_pivot(rows, species), interval)
+    """Keep the stats mart current. Names are those that the current `species` have when the stream starts."""
+    names = materialize(species.select("creature_id", "species_name"))
+    return _follow_mart(stats, warehouse, STATS, STATS_PIVOT, lambda rows: marts.stats_pivot(rows, names), interval)
 
 
 def follow_quadruple_weaknesses(

@@ -1,10 +1,14 @@
 """The command line, on a warehouse that is built through it."""
 
+import shutil
+
 import pytest
 
-from bestiary.cli import main
+from bestiary import Warehouse
+from bestiary.cli import STREAMS, main
 from bestiary.jobs.reporting import REPORTS
-from tests.helpers import run_sql, tuples
+from bestiary.tables import QUADRUPLE_WEAKNESSES, SPECIES, STATS_PIVOT
+from tests.helpers import bag, run_sql, tuples
 from tests.test_queries import QUERIES, comparable, sql_beside
 
 
@@ -16,7 +20,7 @@ def data_dir(data_root):
 @pytest.fixture(scope="module")
 def location(spark, data_dir, tmp_path_factory):
     where = ["--warehouse", str(tmp_path_factory.mktemp("warehouse"))]
-    for command in (["setup", "--history", data_dir], ["silver"], ["gold"]):
+    for command in (["setup", "--history", data_dir], ["silver"], ["gold"], ["sketch"]):
         main([*command, *where])
     return where
 
@@ -44,6 +48,22 @@ def test_sql_names_tables_by_layer(location, data_dir, result_of):
     assert tuples(counted) == tuples(run_sql("SELECT count(DISTINCT creature_id) FROM creature_species", data_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "query"),
+    [
+        ("silver-species", SPECIES.silver, "stream_silver_species"),
+        ("stats-pivot", STATS_PIVOT, "stream_stats_pivot"),
+        ("weaknesses", QUADRUPLE_WEAKNESSES, "stream_quadruple_weakness"),
+    ],
+)
+def test_a_stream_follows_its_drop_folder(spark, location, data_dir, tmp_path, name, table, query):
+    for source in STREAMS[name][0]:
+        (tmp_path / f"{source.name}.parquet").mkdir()
+        shutil.copy(f"{data_dir}/{source.name}.parquet", tmp_path / f"{source.name}.parquet")
+    main(["stream", name, str(tmp_path), *location])
+    assert bag(Warehouse(spark, location[1]).read(table)) == bag(run_sql(sql_beside(QUERIES[query]), data_dir))
+
+
 def test_a_query_needs_no_warehouse(spark, data_dir, capsys):
     main(["query", "top_ten_speed", "--data", data_dir])
     assert "species_name" in capsys.readouterr().out

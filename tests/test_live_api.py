@@ -7,6 +7,8 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlparse
 from urllib.response import addinfourl
 
+import pytest
+
 from bestiary.jobs.ingest import Loader
 from bestiary.queries.landing import fetch_documents_live
 from bestiary.queries.worklists import pending_details
@@ -14,7 +16,8 @@ from bestiary.sources import http_client
 from bestiary.sources.api import LiveApi
 from bestiary.sources.http_client import HttpClient
 from bestiary.tables import REJECTS
-from tests.helpers import bag, march, tuples
+from tests.awkward import awkward_catalogue
+from tests.helpers import bag, march, tuples, write_folder
 
 ROOT = "https://host.test"
 
@@ -73,7 +76,8 @@ def test_a_live_listing_is_paged_to_its_end_past_a_failed_page(spark, warehouse)
     assert tuples(warehouse.read(REJECTS).select("url")) == [(f"{ROOT}/creature/?limit=10&offset=30",)]
 
 
-def test_every_pending_creature_is_requested_once_and_landed(spark, data_root, tmp_path):
+@pytest.mark.parametrize("awkward", [False, True])
+def test_every_pending_creature_is_requested_once_and_landed(spark, data_root, tmp_path, awkward):
     log = tmp_path / "requests"
 
     def transport(url, timeout):
@@ -81,7 +85,7 @@ def test_every_pending_creature_is_requested_once_and_landed(spark, data_root, t
             file.write(f"{url}\n")
         return (404, "") if url.endswith("0/") else (200, json.dumps({"asked": url}))
 
-    data_dir = str(data_root / "sf0.01")
+    data_dir = write_folder(tmp_path, awkward_catalogue()) if awkward else str(data_root / "sf0.01")
     landed = tuples(fetch_documents_live(spark, data_dir, LiveApi(spark, client=HttpClient(transport), connections=3)))
     pending = tuples(pending_details(spark, data_dir).select("creature_id", "url"))
     assert bag([row[:2] for row in landed]) == bag(pending)

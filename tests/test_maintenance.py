@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from bestiary import TableFolder, Warehouse
 from bestiary.functions.times import instant
 from bestiary.jobs import exports, maintenance
-from bestiary.jobs.incremental import update_layers
+from bestiary.jobs.incremental import update_layers, update_move_sketches
 from bestiary.jobs.ingest import Loader
 from bestiary.jobs.layers import rebuild_gold, rebuild_silver
+from bestiary.plans.estimates import move_learners
 from bestiary.plans.silver import current
 from bestiary.sources.api import RecordedApi
 from bestiary.tables import (
@@ -19,6 +20,7 @@ from bestiary.tables import (
     DOCUMENT_RESPONSES,
     GOLD_TABLES,
     INDEX,
+    MOVE_SKETCHES,
     MOVES,
     SILVER_TABLES,
     SPECIES,
@@ -27,7 +29,18 @@ from bestiary.tables import (
     VERSIONED_TABLES,
 )
 from tests.awkward import awkward_catalogue
-from tests.helpers import bag, creature, frame, march, node, response, stored_partitions, tuples, write_folder
+from tests.helpers import (
+    bag,
+    creature,
+    data_files,
+    frame,
+    march,
+    node,
+    response,
+    stored_partitions,
+    tuples,
+    write_folder,
+)
 
 
 @pytest.mark.parametrize("since", [march(22), march(8)], ids=["same relations", "new relations"])
@@ -46,6 +59,19 @@ def test_an_update_gives_the_same_tables_as_a_rebuild(spark, warehouse, tmp_path
         assert bag(warehouse.read(table)) == bag(rebuilt.read(table)), table
 
 
+def test_only_the_days_with_new_moves_are_sketched_again(spark, warehouse):
+    def learn(*sightings):
+        warehouse.append(MOVES, frame(spark, MOVES, [(key, "lash", None, 0, time) for key, time in sightings]))
+
+    learn((1, march(1)), (2, march(2)))
+    update_move_sketches(warehouse)
+    first_day = {file for file in data_files(warehouse, MOVE_SKETCHES) if "03-01" in file}
+    learn((1, march(2, 12)), (3, march(3)))
+    update_move_sketches(warehouse, march(2, 12))
+    assert tuples(move_learners(warehouse.read(MOVE_SKETCHES))) == [("lash", 4, 3)]
+    assert first_day and first_day <= data_files(warehouse, MOVE_SKETCHES)
+
+
 def test_replay_restores_rows_under_their_own_fetch_and_only_once(spark, warehouse):
     other_id = json.dumps(creature(99, abilities=[]))
     # The cut-off document is made up for the test.
