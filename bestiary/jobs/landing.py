@@ -21,7 +21,8 @@ def land_creature_answers(warehouse: Warehouse, api: Api, requests: DataFrame) -
     with temporary_results():
         fixed = materialize(requests.select("creature_id", "url"))
         answers = responses.best_answers(responses.with_reason(api.get("creature", fixed)))
-        warehouse.append(ANSWERS, look_up(fixed, answers, "url").fillna({"usable": False}))
+        # Bodies compress so well that their size on disk could pass for small enough to broadcast.
+        warehouse.append(ANSWERS, look_up(fixed, answers.hint("merge"), "url").fillna({"usable": False}))
 
 
 def new_rejects(warehouse: Warehouse, job: str, checked: DataFrame, days: Sequence[str] | None = None) -> DataFrame:

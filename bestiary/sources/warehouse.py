@@ -38,6 +38,7 @@ class Warehouse:
     `catalog_prefix` also lists the tables in the Spark catalog, as `<prefix><layer>.<name>`.
     `buckets` is the number of folders of the tables that are partitioned by creature. It is fixed
     when first used and defaults to the cluster's parallelism.
+    `parallel_writes` is the most tables that one job writes at a time.
     """
 
     def __init__(
@@ -135,7 +136,7 @@ class Warehouse:
         staging.remove()
 
     def recover(self, table: Table) -> None:
-        """Finish a pending rewrite of `table`, if there is one."""
+        """Finish a pending rewrite of `table`, if any. What an earlier run wrote aside is left in place."""
         if note := self._pending(table).read_text():
             pending = json.loads(note)
             rows = self.spark.read.schema(table.stored_schema).parquet(pending["rows"])

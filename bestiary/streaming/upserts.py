@@ -1,7 +1,4 @@
-"""Silver tables and marts that follow a stream of bronze rows.
-
-A stream owns its mart and builds it from the rows it has seen, so feed it the history first.
-"""
+"""Silver tables and marts that follow a stream of bronze rows."""
 
 from collections.abc import Callable
 from dataclasses import replace
@@ -69,7 +66,8 @@ def _follow_mart(
 ) -> StreamingQuery:
     """Merge each batch into the mart's own copy of the current rows, and rebuild the buckets it touched.
 
-    That copy is partitioned by creature, as the mart is, so no batch reads the other buckets.
+    That copy is partitioned by creature, as the mart is, so no batch reads the other buckets. Every
+    start first merges in what silver holds, so the mart keeps what batch loads have brought.
     """
     state = replace(table, layer="ops", name=f"{mart.name}_state", partitioning=mart.partitioning)
 
@@ -77,4 +75,6 @@ def _follow_mart(
         buckets = merge(warehouse, state, batch, partial(current_rows, table=table))
         warehouse.replace(mart, build(warehouse.read(state, buckets)), buckets)
 
+    if warehouse.exists(table.silver):
+        apply(warehouse.read(table.silver))
     return start(rows, warehouse, str(mart), apply, interval)

@@ -130,6 +130,14 @@ def test_a_newer_stat_corrects_the_total_also_after_a_stop(spark, warehouse, tmp
     assert run(warehouse) == [("ash", 20, 25)]
 
 
+def test_a_mart_stream_builds_on_what_silver_already_holds(spark, warehouse, tmp_path):
+    warehouse.replace(STATS.silver, frame(spark, STATS, [(1, "hp", 50, 0, march(1)), (2, "hp", 7, 0, march(1))]))
+    feed = Feed(spark, tmp_path, STATS)
+    feed.drop((1, "speed", 5, 0, march(2)))
+    upserts.follow_stats_pivot(feed.stream, warehouse, frame(spark, SPECIES, [])).awaitTermination()
+    assert dict(tuples(warehouse.read(STATS_PIVOT).select("creature_id", "bst"))) == {1: 55, 2: 7}
+
+
 def test_a_further_type_withdraws_a_weakness(spark, warehouse, tmp_path):
     cells = [("fire", "leaf", 2.0), ("fire", "bug", 2.0), ("fire", "wave", 0.5)]
     chart = TypeChart(frame(spark, RELATIONS, [(*cell, march(1)) for cell in cells]))

@@ -1,6 +1,7 @@
 """Storage: layout, replacement, upserts and recovery."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -127,6 +128,12 @@ def test_a_failed_write_is_raised_after_the_others_end(spark, warehouse):
     assert bag(warehouse.read(TYPES)) == bag(ROWS)
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Warehouse.scratch(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_intermediate_results_are_fixed_and_lie_in_the_checkpoint_folder(spark):
     fixed = materialize(spark.range(3).select(F.current_timestamp().alias("now")))
     assert bag(fixed) == bag(fixed.select("*"))
