@@ -42,6 +42,16 @@ class SharedPath:
         finally:
             stream.close()
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give the files of this folder whose names end in `old` the ending `new`, one at a time."""
+        files = self._files.listStatusIterator(self._path)
+        while files.hasNext():
+            file = files.next().getPath()
+            if file.getName().endswith(old):
+                renamed = self._path.suffix(f"/{file.getName().removesuffix(old)}{new}")
+                if not self._files.rename(file, renamed):
+                    raise OSError(f"Could not rename {file.toString()}.")
+
 
 class WorkFolder(SharedPath):
     """A folder with a unique name, made by this run. Nothing else is ever removed."""

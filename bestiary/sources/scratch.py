@@ -5,11 +5,12 @@ column at a time, and tells the planner its true size, so a join broadcasts it o
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from bestiary.sources.files import WorkFolder
 
@@ -28,20 +29,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     It lasts as long as the application, or as the innermost `temporary_results` block.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove)
-    path = f"{folder}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, _cleanup.get())
+
+
+def measured(rows: DataFrame, *aggregates: str) -> tuple:
+    """`materialize(rows)`, followed by the values of SQL `aggregates`, which the same job computes."""
+    observation = Observation()
+    named = (F.expr(aggregate).alias(f"measure_{index}") for index, aggregate in enumerate(aggregates))
+    written = materialize(rows.observe(observation, *named))
+    return written, *(observation.get[f"measure_{index}"] for index in range(len(aggregates)))
 
 
 @contextmanager
-def temporary_results() -> Iterator[None]:
-    """Remove at the end of the block what was materialized in it, so that long jobs don't pile up files."""
+def temporary_results() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove at the end of the block what was materialized in it, so that long jobs don't pile up files.
+
+    Gives a form of `materialize` for the results that are to outlast the block.
+    """
+    outer = _cleanup.get()
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        yield lambda rows: _write(rows, outer)
+
+
+def _write(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, "rows")
+    if cleanup:
+        cleanup.callback(folder.remove)
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
