@@ -141,7 +141,18 @@ def _locate(tokens: Sequence[Token], article: str) -> range:
         if piece and position < last + len(tail) and position + len(piece) > start:
             covered.append(index)
         position += len(piece)
-    return range(covered[0], covered[-1] + 1)
+    return range(_outermost(tokens, covered[0], -1), _outermost(tokens, covered[-1], 1) + 1)
+
+
+def _outermost(tokens: Sequence[Token], index: int, step: int) -> int:
+    """The last token, going outwards from the words at `index`, that is part of the markup which encloses them."""
+    block = tokens[index].element
+    while 0 <= index + step < len(tokens):
+        beside = tokens[index + step]
+        if beside.words or (beside.zone != "inside" and beside.element != block):
+            break
+        index += step
+    return index
 
 
 def _is_tag(token: Token) -> bool:
