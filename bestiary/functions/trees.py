@@ -1,41 +1,94 @@
-"""Flattening of a self-similar tree, which no Spark schema can describe as a whole."""
+"""Flattening of a self-similar JSON tree, which no Spark schema can describe as a whole.
 
-from collections.abc import Callable
+Spark's own JSON and variant readers recurse or copy every subtree, so this is one pass over the text with
+an explicit stack: time is linear and depth is unlimited. Imports nothing else from this package.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import json
+import re
+from collections.abc import Collection
+from dataclasses import dataclass, field
 
+_SEPARATORS = re.compile(r"[\s,]*")
+_KEY = re.compile(r'("(?:[^"\\]++|\\.)*+")\s*:\s*')
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s,:\[\]{}"]+')
+_NESTING = {"[": 1, "{": 1, "]": -1, "}": -1}
 
-def tree_nodes(root: Column, open_node: Callable[[Column], Column], children: str, max_levels: Column) -> Column:
-    """All nodes of the tree under `root`, as an array of (node, parent, depth, child_count).
 
-    `open_node` turns one encoded node into a struct whose field `children` holds its children,
-    still encoded; `node` and `parent` are that struct without the children. The tree is opened
-    level by level within its own row, so depth costs neither a shuffle nor another job.
-    `max_levels` is any upper bound on the number of levels; spare ones do no work.
-    """
+@dataclass(eq=False)
+class Node:
+    """A node with the values of its wanted `fields`. `parent` is a position in the list of nodes."""
+
+    parent: int | None
+    depth: int
+    child_count: int = 0
+    fields: dict = field(default_factory=dict)
+
 
-    def entry(encoded: Column, parent: Column, depth: Column) -> Column:
-        return F.struct(open_node(encoded).alias("node"), parent.alias("parent"), depth.alias("depth"))
+def flatten(text: str, root: str, children: str, wanted: Collection[str]) -> list[Node]:
+    """The nodes, parents first, of the tree in field `root` of the well-formed JSON object `text`.
+
+    Every item of a node's array `children` is a node; one that isn't an object has no fields. Of
+    repeated keys the last counts. An absent or null root gives no nodes.
+    """
+    decoder, nodes = json.JSONDecoder(), []
+    # The containers being read: the position of their node (None for the document), and whether they list children.
+    stack, at = [(None, False)], text.index("{") + 1
 
-    def below(item: Column) -> Column:
-        parent = item["node"].dropFields(children)
-        return F.transform(item["node"][children], lambda child: entry(child, parent, item["depth"] + 1))
+    def add_node(parent: int | None, start: int) -> int:
+        nodes.append(Node(parent, 0 if parent is None else nodes[parent].depth + 1))
+        if text[start] != "{":
+            return _end_of_value(text, start)
+        stack.append((len(nodes) - 1, False))
+        return start + 1
 
-    def finished(item: Column) -> Column:
-        child_count = F.coalesce(F.array_size(item["node"][children]), F.lit(0)).cast("bigint")
-        return item.dropFields(f"node.{children}").withField("child_count", child_count)
+    while stack:
+        owner, is_list = stack[-1]
+        at = _SEPARATORS.match(text, at).end()
+        if text[at] in "]}":
+            stack.pop()
+            at += 1
+        elif is_list:
+            nodes[owner].child_count += 1
+            at = add_node(owner, at)
+        else:
+            key, at = decoder.raw_decode(text, at)[0], _KEY.match(text, at).end()
+            if owner is None and key == root:
+                nodes.clear()
+                at = _end_of_value(text, at) if text.startswith("null", at) else add_node(None, at)
+            elif owner is not None and key == children:
+                del nodes[owner + 1 :]
+                nodes[owner].child_count = 0
+                if text[at] == "[":
+                    stack.append((owner, True))
+                at = at + 1 if text[at] == "[" else _end_of_value(text, at)
+            elif owner is not None and key in wanted:
+                nodes[owner].fields[key], at = _read_value(decoder, text, at)
+            else:
+                at = _end_of_value(text, at)
+    return nodes
 
-    def descend(state: Column, _: Column) -> Column:
-        level = F.flatten(F.array_compact(F.transform(state["level"], below)))
-        done = F.concat(state["done"], F.transform(state["level"], finished))
-        return F.when(F.size(state["level"]) > 0, F.struct(level.alias("level"), done.alias("done"))).otherwise(state)
 
-    top = entry(root, _null_like(open_node(root).dropFields(children)), F.lit(0).cast("bigint"))
-    nothing_done = F.array_repeat(_null_like(finished(top)), 0)
-    start = F.struct(F.array(top).alias("level"), nothing_done.alias("done"))
-    return F.aggregate(F.sequence(F.lit(1), max_levels), start, descend, lambda state: state["done"])
+def _read_value(decoder: json.JSONDecoder, text: str, start: int, levels: int = 4) -> tuple[object, int]:
+    """(value, its end). Where the standard decoder gives up, what is nested beyond `levels` becomes None."""
+    try:
+        return decoder.raw_decode(text, start)
+    except (RecursionError, ValueError):
+        if not levels or text[start] not in "[{":
+            return None, _end_of_value(text, start)
+    items, at = {}, start + 1
+    while text[at := _SEPARATORS.match(text, at).end()] not in "]}":
+        key = len(items)
+        if text[start] == "{":
+            key, at = decoder.raw_decode(text, at)[0], _KEY.match(text, at).end()
+        items[key], at = _read_value(decoder, text, at, levels - 1)
+    return items if text[start] == "{" else list(items.values()), at + 1
 
 
-def _null_like(column: Column) -> Column:
-    return F.when(F.lit(False), column)
+def _end_of_value(text: str, start: int) -> int:
+    depth = 0
+    for token in _TOKEN.finditer(text, start):
+        depth += _NESTING.get(token[0], 0)
+        if depth == 0:
+            return token.end()
+    raise ValueError("The JSON text ends within a value.")

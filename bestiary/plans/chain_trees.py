@@ -1,20 +1,37 @@
 """Evolution chain documents: nested trees of any depth, turned into nodes and edges."""
 
-from pyspark.sql import Column, DataFrame
+import json
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from bestiary.functions import trees
 from bestiary.functions.json_text import STRICT
-from bestiary.functions.trees import tree_nodes
 from bestiary.operators.joins import look_up
 from bestiary.operators.latest import latest_per_key
 
-# A node, with its children still encoded in the given type.
-NODE_SCHEMA = (
-    "struct<species struct<name string>,"
-    " evolution_details array<struct<min_level bigint, trigger struct<name string>>>,"
-    " evolves_to array<{encoding}>>"
+_NODES = pa.list_(
+    pa.struct(
+        {
+            "species_name": pa.string(),
+            "parent_name": pa.string(),
+            "depth": pa.int64(),
+            "child_count": pa.int64(),
+            "min_level": pa.int64(),
+            "trigger_name": pa.string(),
+        }
+    )
 )
 
+# The scanner travels with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(trees)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def chain_nodes(documents: DataFrame) -> DataFrame:
     """One row per node of the chain in each `body`; the other input columns are carried along.
@@ -22,23 +39,16 @@ def chain_nodes(documents: DataFrame) -> DataFrame:
     Adds the document's id as `document_id`, and the node's `species_name`, `parent_name`, `depth`,
     `child_count`, and the `min_level` and `trigger_name` of the first of its ways to evolve.
     """
+
+    @F.arrow_udf(from_arrow_type(_NODES))
+    def nodes_of(bodies: pa.Array) -> pa.Array:
+        return pa.array([list(_nodes(body.as_py() or "{}")) for body in bodies], _NODES)
+
     carried = [name for name in documents.columns if name != "body"]
-    opened = documents.withColumns(
-        {
-            "document_id": F.from_json("body", "id bigint", STRICT)["id"],
-            "root_text": F.from_json("body", "chain string", STRICT)["chain"],
-        }
-    )
-    return opened.select(*carried, "document_id", F.inline(_nodes())).selectExpr(
-        *carried,
-        "document_id",
-        "node.species.name AS species_name",
-        "parent.species.name AS parent_name",
-        "depth",
-        "child_count",
-        "get(node.evolution_details, 0).min_level AS min_level",
-        "get(node.evolution_details, 0).trigger.name AS trigger_name",
-    )
+    document_id = F.from_json("body", "id bigint", STRICT)["id"]
+    opened = documents.select(*carried, document_id.alias("document_id"), nodes_of("body").alias("nodes"))
+    # Spark would guard a plain inline with a filter of its own, and so scan every body twice.
+    return opened.select(*carried, "document_id", F.inline_outer("nodes")).where("depth IS NOT NULL")
 
 
 def chain_edges(nodes: DataFrame, species_history: DataFrame) -> DataFrame:
@@ -68,28 +78,22 @@ def unresolved_names(nodes: DataFrame, species_history: DataFrame) -> DataFrame:
     )
 
 
-def _nodes() -> Column:
-    """The nodes of the document in `body`, whose root was cut out as `root_text`.
-
-    Subtrees are passed down as JSON text. Spark won't write text that is nested more than about
-    500 levels deep, so such a tree is passed down as variant values instead.
-    """
-    # Every level below the root opens a bracket.
-    max_levels = F.expr("octet_length(body) - octet_length(replace(body, '[', '')) + 1")
-
-    def open_text(node: Column) -> Column:
-        return _or_empty(F.from_json(node, NODE_SCHEMA.format(encoding="string"), STRICT), "string")
-
-    def open_variant(node: Column) -> Column:
-        return _or_empty(F.try_variant_get(node, "$", NODE_SCHEMA.format(encoding="variant")), "variant")
-
-    as_text = F.col("root_text")
-    as_variant = F.from_json("body", "chain variant", STRICT)["chain"]
-    return F.when(as_text.isNotNull(), tree_nodes(as_text, open_text, "evolves_to", max_levels)).when(
-        as_variant.isNotNull() & ~F.is_variant_null(as_variant),
-        tree_nodes(as_variant, open_variant, "evolves_to", max_levels),
-    )
-
-
-def _or_empty(node: Column, encoding: str) -> Column:
-    return F.coalesce(node, F.from_json(F.lit("{}"), NODE_SCHEMA.format(encoding=encoding)))
+def _nodes(body: str) -> Iterator[tuple]:
+    nodes = trees.flatten(body, "chain", "evolves_to", ("species", "evolution_details"))
+    names = [_name(node.fields.get("species")) for node in nodes]
+    for node, name in zip(nodes, names):
+        ways = node.fields.get("evolution_details")
+        way = ways[0] if isinstance(ways, list) and ways and isinstance(ways[0], dict) else {}
+        level = way.get("min_level")
+        level = level if type(level) is int and -(2**63) <= level < 2**63 else None
+        parent_name = None if node.parent is None else names[node.parent]
+        yield name, parent_name, node.depth, node.child_count, level, _name(way.get("trigger"))
+
+
+def _name(named: object) -> str | None:
+    """The `name` of an object. As in Spark's reader, a value that isn't a string is taken as its JSON text."""
+    name = named.get("name") if isinstance(named, dict) else None
+    if name is None:
+        return None
+    text = name if isinstance(name, str) else json.dumps(name, ensure_ascii=False, separators=(",", ":"))
+    return text.encode(errors="replace").decode()

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from bestiary.plans import documents, responses
 from bestiary.plans.chain_trees import chain_edges, chain_nodes
+from bestiary.queries.documents import flatten_chain_trees
+from bestiary.queries.loads import ingest_chains
 from bestiary.tables import ABILITIES, DOCUMENT_RESPONSES, MOVES, SPECIES, STATS, TYPES
-from tests.helpers import bag, creature, frame, march, node, response, tuples
+from tests.helpers import bag, creature, frame, march, node, response, tuples, write_folder
 
 NOW = march(30)
 
@@ -97,7 +99,7 @@ def test_nodes_know_their_parent_depth_and_first_way_to_evolve(spark):
     )
 
 
-@pytest.mark.parametrize("length", [1, 60, 499, 500, 501, 1500])
+@pytest.mark.parametrize("length", [1, 60, 499, 500, 501, 1500, 10_000])
 def test_a_line_of_any_length_is_read_whole(spark, length):
     opened = "".join(f'{{"species": {{"name": "n{depth}"}}, "evolves_to": [' for depth in range(length))
     nodes = chain_nodes(bodies(spark, f'{{"chain": {opened}{"]}" * length}, "id": 4}}'))
@@ -105,6 +107,17 @@ def test_a_line_of_any_length_is_read_whole(spark, length):
     assert bag(nodes.select("document_id", "species_name", "parent_name", "depth")) == bag(expected)
 
 
+def test_a_very_long_line_is_flattened_and_loaded_whole(spark, tmp_path):
+    length = 10_000
+    opened = "".join(f'{{"species": {{"name": "n{depth}"}}, "evolves_to": [' for depth in range(length))
+    document = response(1, "evolution-chain", "/evolution-chain/4/", f'{{"id": 4, "chain": {opened}{"]}" * length}}}')
+    species = [(key, f"n{key}", document[2], *[None] * 4, march(1)) for key in range(length)]
+    data_dir = write_folder(tmp_path, {DOCUMENT_RESPONSES: [document], SPECIES: species})
+    assert sorted(tuples(flatten_chain_trees(spark, data_dir).select("depth"))) == [(key,) for key in range(length)]
+    edges = ingest_chains(spark, data_dir).select("from_creature", "to_creature")
+    assert sorted(tuples(edges)) == [(key, key + 1) for key in range(length - 1)]
+
+
 def test_names_resolve_to_the_newest_then_highest_id(spark):
     named = [(9, "a", 1), (1, "a", 2), (2, "a", 2), (3, "old", 1), (3, "new", 2), (4, None, 1)]
     species = frame(spark, SPECIES, [(key, name, *[None] * 5, march(day)) for key, name, day in named])

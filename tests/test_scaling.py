@@ -51,7 +51,6 @@ def plans_of(spark, data_root, monkeypatch):
         "gold_evolution",
         "gold_weakness_matrix",
         "index_run_changes",
-        "ingest_chains",
         "pending_species_batches",
         "stat_change_history",
         "stat_rankings",
@@ -62,6 +61,12 @@ def test_no_product_forced_broadcast_single_task_or_python_worker(plans_of, name
     assert re.findall(r"Cartesian|NestedLoop|Broadcast|SinglePartition|EvalPython|InPandas", plans_of(name)) == []
 
 
+def test_chains_are_loaded_with_one_batched_scan_of_each_tree_and_no_product_broadcast_or_single_task(plans_of):
+    plans = plans_of("ingest_chains")
+    assert re.findall(r"Cartesian|NestedLoop|Broadcast|SinglePartition|InPandas", plans) == []
+    assert re.findall(r"\w*EvalPython", plans) == ["ArrowEvalPython"]
+
+
 @pytest.mark.parametrize("join", [look_up, lambda rows, other, key: matching(rows, other.select(key))])
 def test_a_key_with_a_third_of_the_rows_is_split_when_joined_to_an_aggregate(spark, join):
     rows = spark.range(0, 150_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
