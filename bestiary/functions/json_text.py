@@ -3,9 +3,11 @@
 `from_json` alone is too forgiving for API responses: it stops reading after the first value, so
 text behind it goes unnoticed, and it takes an array for an object. Here the text is framed as the
 first item of an array whose second item is a marker. The marker is found in second place only if
-the text was exactly one complete value.
+the text was exactly one complete value. The names of frame and marker are random, so no text can forge them.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ STRICT = {
     "maxStringLen": _UNLIMITED,
     "columnNameOfCorruptRecord": "flawed",
 }
-_MARKER = "_end_of_framed_text"
+_FRAME, _MARKER = f"_framed_text_{secrets.token_hex(8)}", f"_end_{secrets.token_hex(8)}"
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -34,11 +36,11 @@ def parse_object(text: Column | str, fields: str) -> Column:
     A value of the wrong type gives a null field and leaves the object usable. Clean text is read
     once; only flawed text is read again, to tell a wrong type from broken syntax.
     """
-    schema = f"_framed_text array<struct<{fields}, {_MARKER} boolean>>, flawed string"
-    parsed = F.from_json(_framed(text, '{"_framed_text":[', "]}"), schema, STRICT)
+    schema = f"{_FRAME} array<struct<{fields}, {_MARKER} boolean>>, flawed string"
+    parsed = F.from_json(_framed(text, f'{{"{_FRAME}":[', "]}"), schema, STRICT)
 
     def unframe(frame: Column) -> Column:
-        first, second = F.get(frame["_framed_text"], 0), F.get(frame["_framed_text"], 1)
+        first, second = F.get(frame[_FRAME], 0), F.get(frame[_FRAME], 1)
         clean = frame["flawed"].isNull() & second[_MARKER]
         return F.when(clean, first.dropFields(_MARKER)).when(is_json_object(text), F.from_json(text, fields, STRICT))
 

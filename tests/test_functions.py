@@ -1,7 +1,12 @@
+import json
 from datetime import UTC, date, datetime, timedelta, timezone
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from bestiary.functions.json_text import is_json_object, parse_object
 from bestiary.functions.times import instant, utc_day, utc_hour
+from bestiary.functions.trees import flatten
 from bestiary.functions.urls import chain_url, id_from_url, species_url
 from tests.helpers import frame, march, tuples
 
@@ -14,6 +19,7 @@ OBJECTS = {
     '{"id": 99999999999999999999, "tags": []}': (None, []),
     '{"tags": {"a": 1}, "id": 4}': (4, None),
     '{"flawed": "x", "id": 5}': (5, None),
+    '{"id": 7, "_end_of_framed_text": false}': (7, None),
     '{"id": 6, "deep": ' + "[" * 3000 + "]" * 3000 + "}": (6, None),
 }
 # Deliberately corrupted text, made up for the test.
@@ -43,6 +49,8 @@ NOT_OBJECTS = [
     '{"id": 1}]',
     '{"id": 1}]}',
     '{"id": 1}}',
+    '{"id": 1},{"_end_of_framed_text": true}] junk',
+    '{"id": 1}], "_framed_text": [{"id": 2}',
 ]
 
 
@@ -94,3 +102,32 @@ def test_instants_keep_their_zone_and_default_to_utc(spark):
     assert tuples(spark.range(1).select(instant(naive), instant(zoned))) == [
         (march(1, 2, microseconds=1), march(1, microseconds=1))
     ]
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text('a"\\[]{},: \u00e9'),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["kids", "name", "other"]), inner),
+)
+
+
+@settings(max_examples=500)
+@given(JSON_VALUES, st.sampled_from([None, 2]))
+def test_a_flattened_tree_equals_a_recursive_walk(root, indent):
+    def walk(value, depth):
+        fields = value if isinstance(value, dict) else {}
+        kids = fields["kids"] if isinstance(fields.get("kids"), list) else []
+        yield depth, len(kids), fields.get("name")
+        for kid in kids:
+            yield from walk(kid, depth + 1)
+
+    nodes = flatten(json.dumps({"other": root, "top": root}, indent=indent), "top", "kids", ["name"])
+    found = [(node.depth, node.child_count, node.fields.get("name")) for node in nodes]
+    assert found == ([] if root is None else list(walk(root, 0)))
+    assert all(nodes[node.parent].depth == node.depth - 1 for node in nodes[1:])
+
+
+def test_the_last_of_repeated_keys_counts_and_no_field_is_too_deep():
+    junk = "[" * 100_000 + "]" * 100_000
+    text = f'{{"top": {{"kids": [{{}}, {{}}], "name": {{"junk": {junk}, "text": "a"}}, "kids": [{{"name": 1}}]}}}}'
+    root, child = flatten(text, "top", "kids", ["name"])
+    assert (root.child_count, root.fields["name"]["text"], child.fields) == (1, "a", {"name": 1})
