@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.json_text import is_json_object, parse_object
 from bestiary.operators.latest import latest_per_key
+from bestiary.sources.http_client import NOT_REQUESTED
 
 NEWEST = ("received_at", "response_id")
 
@@ -20,7 +21,8 @@ class HttpError(RuntimeError):
 def with_reason(responses: DataFrame) -> DataFrame:
     """`responses` with `reason`: why each is unusable, or null if it is usable."""
     reason = (
-        F.when(F.expr("http_status IS NULL"), "no_answer")
+        F.when(F.isnull("http_status") & (F.col("body") == NOT_REQUESTED), "not_requested")
+        .when(F.expr("http_status IS NULL"), "no_answer")
         .when(F.expr("http_status <> 200"), "http_error")
         .when(is_json_object("body"), None)
         .when(F.coalesce(F.btrim("body", F.lit(" \t\r\n")), F.lit("")) == "", "empty_body")

@@ -3,10 +3,10 @@
 from typing import Protocol
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.json_text import is_json_object
+from bestiary.functions.json_text import parse_object
 from bestiary.functions.urls import API_ROOT
 from bestiary.operators.joins import matching, union_all
 from bestiary.sources import http_client
@@ -29,8 +29,15 @@ LISTING_PATHS = {"creature-list": "creature/", "type-list": "type"}
 cloudpickle.register_pickle_by_value(http_client)
 
 
+class IncompleteListing(RuntimeError):
+    """A page before the end of a live listing is unusable or short, so items would be missing."""
+
+
 class Api(Protocol):
-    """Answers requests with rows of the response schema; a URL may get none, or several."""
+    """Answers requests with rows of the response schema; a URL may get none, or several.
+
+    The rows are fixed: reading them again gives the same ones and requests nothing.
+    """
 
     root: str
 
@@ -81,21 +88,40 @@ class LiveApi:
         self.page_size = page_size
 
     def listing(self, kind: str) -> DataFrame:
-        """All pages of a listing, in waves that double until a page names no next one or a whole wave fails."""
+        """All pages of a listing, in waves that double. Raises `IncompleteListing` rather than end short.
+
+        Only a usable page can end the listing: one whose `next` is null, or that has no `next` and isn't
+        full. The first page shows how many items are a full page, since a server may grant fewer than asked for.
+        """
         prefix = f"{self.root}/{LISTING_PATHS[kind]}?limit={self.page_size}&offset="
-        waves = []
-        first, end = 0, self.page_size
+        waves, first, end, full = [], 0, 1, 1
         while True:
-            pages = self.spark.range(first, end, self.page_size).select(F.concat(F.lit(prefix), "id").alias("url"))
-            waves.append(materialize(self.get(kind, pages)))
-            readable = waves[-1].where(F.expr("http_status = 200") & is_json_object("body"))
-            if not readable.selectExpr("every(get_json_object(body, '$.next') IS NOT NULL)").first()[0]:
-                return union_all(waves)
-            first, end = end, end * 2
+            urls = self.spark.range(first, end).select(F.concat(F.lit(prefix), F.col("id") * full).alias("url"))
+            waves.append(self.get(kind, urls))
+            last, gap, items = _survey(waves[-1], full)
+            if gap is not None and (last is None or gap < last):
+                raise IncompleteListing(f"{prefix}{gap} gave no usable, full page.")
+            if last is not None:
+                return union_all(waves).where(_offset() <= last)
+            first, end, full = end, end * 2, full if first else items
 
     def get(self, kind: str, requests: DataFrame) -> DataFrame:
-        """One response per distinct URL. Every action requests again, so write the result before using it."""
+        """One response per distinct URL, landed in the checkpoint folder."""
         urls = requests.select("url").where("url IS NOT NULL").distinct().repartition(self.connections, "url")
         answers = urls.mapInArrow(self.client.batch_fetcher(f"{self.root}/"), http_client.ANSWER_SCHEMA)
         identity = {"response_id": F.xxhash64("url", "received_at"), "resource_kind": F.lit(kind)}
-        return answers.withColumns(identity).select(*DOCUMENT_RESPONSES.columns)
+        return materialize(answers.withColumns(identity).select(*DOCUMENT_RESPONSES.columns))
+
+
+def _offset() -> Column:
+    return F.substring_index("url", "=", -1).cast("bigint")
+
+
+def _survey(pages: DataFrame, full: int) -> Row:
+    """(offset of the first page that ends the listing, of the first with fewer than `full` items, the most items)."""
+    page = F.when(F.expr("http_status = 200"), parse_object("body", "next string, results array<string>"))
+    read = pages.withColumn("page", page).withColumn("items", F.expr("array_size(page.results)"))
+    says_so = F.array_contains(F.json_object_keys("body"), "next")
+    is_last = F.expr("items IS NOT NULL AND page.next IS NULL") & (says_so | (F.col("items") < full))
+    is_short = F.expr(f"coalesce(items, 0) < {full}")
+    return read.agg(F.min(F.when(is_last, _offset())), F.min(F.when(is_short, _offset())), F.max("items")).first()

@@ -18,6 +18,8 @@ _ARROW_SCHEMA = pa.schema(
 )
 _ANSWERS_PER_BATCH = 256
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
+# The body of the row for a URL that was refused; its status is null.
+NOT_REQUESTED = "Not requested: the URL lies outside the API."
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
@@ -34,9 +36,8 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 class HttpClient:
     """A polite, sequential client. Times are in seconds.
 
-    A request that fails gives a null status, never an error or a missing row, so its key stays
-    pending for the next run. After `give_up_after` unanswered URLs in a row, the API is taken to be
-    down and the task's remaining URLs are left unanswered too.
+    Every URL is requested, whatever became of those before it. A request that fails gives a null
+    status, never an error or a missing row, so its key stays pending for the next run.
     """
 
     transport: Callable[[str, float], tuple[int, str]] = http_get
@@ -44,7 +45,6 @@ class HttpClient:
     attempts: int = 3
     backoff: float = 0.5
     pause: float = 0.0
-    give_up_after: int = 3
 
     def batch_fetcher(self, prefix: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         """`fetch` as a function for `mapInArrow` over a `url` column."""
@@ -58,12 +58,8 @@ class HttpClient:
 
     def fetch(self, urls: Iterable[str], prefix: str) -> Iterator[dict]:
         """One answer per URL. URLs come from data, so only those under `prefix` are requested."""
-        unanswered = 0
         for url in urls:
-            status = body = None
-            if url.startswith(prefix) and unanswered < self.give_up_after:
-                status, body = self._request(url)
-                unanswered = unanswered + 1 if status is None else 0
+            status, body = self._request(url) if url.startswith(prefix) else (None, NOT_REQUESTED)
             yield {"url": url, "http_status": status, "body": body, "received_at": datetime.now(UTC)}
 
     def _request(self, url: str) -> tuple[int | None, str | None]:

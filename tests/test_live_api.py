@@ -10,14 +10,15 @@ from urllib.response import addinfourl
 import pytest
 
 from bestiary.jobs.ingest import Loader
+from bestiary.plans.responses import with_reason
 from bestiary.queries.landing import fetch_documents_live
 from bestiary.queries.worklists import pending_details
 from bestiary.sources import http_client
-from bestiary.sources.api import LiveApi
+from bestiary.sources.api import IncompleteListing, LiveApi
 from bestiary.sources.http_client import HttpClient
-from bestiary.tables import REJECTS
+from bestiary.tables import INDEX, REJECTS
 from tests.awkward import awkward_catalogue
-from tests.helpers import bag, march, tuples, write_folder
+from tests.helpers import bag, frame, march, tuples, write_folder
 
 ROOT = "https://host.test"
 
@@ -43,14 +44,22 @@ def test_passing_failures_are_retried_and_final_ones_are_not():
     assert seen == ["/api/a"] * 3 + ["/api/b"] + ["/api/c"] * 3
 
 
-def test_an_api_that_is_down_is_left_alone_but_every_url_gets_a_row():
-    statuses, seen = fetch([URLError(socket.gaierror())] * 9, [f"/api/{key}" for key in range(9)], give_up_after=2)
-    assert statuses == [None] * 9
-    assert seen == ["/api/0", "/api/1"]
+def test_every_url_is_requested_also_while_the_api_is_down():
+    urls = [f"/api/{key}" for key in range(9)]
+    assert fetch([URLError(socket.gaierror())] * 9, urls) == ([None] * 9, urls)
 
 
-def test_urls_outside_the_api_are_never_requested():
+def test_dead_urls_cost_no_others_their_answer():
+    urls = [f"/api/{key}" for key in range(1_000)]
+    statuses, seen = fetch([TimeoutError()] * 9 + [200] * 997, urls)
+    assert statuses == [None] * 3 + [200] * 997
+    assert set(seen) == set(urls)
+
+
+def test_urls_outside_the_api_are_never_requested(spark):
     assert fetch([200], ["file:///elsewhere", "/api/a"]) == ([None, 200], ["/api/a"])
+    refused = LiveApi(spark, ROOT, connections=1).get("creature", frame(spark, "url string", [("file:///elsewhere",)]))
+    assert tuples(with_reason(refused).select("reason")) == [("not_requested",)]
 
 
 def test_an_error_status_is_an_answer(monkeypatch):
@@ -64,16 +73,34 @@ def test_an_error_status_is_an_answer(monkeypatch):
     assert http_client.http_get(f"{ROOT}/gone", 1) == (404, "no such")
 
 
-def test_a_live_listing_is_paged_to_its_end_past_a_failed_page(spark, warehouse):
+def listing_api(spark, items, *, failing=None, with_next=True, granted=10):
+    """An API that lists `items` creatures, `granted` to a page, and always fails at the offset `failing`."""
+
     def transport(url, timeout):
         first = int(parse_qs(urlparse(url).query)["offset"][0])
-        results = [{"url": f"/creature/{key}/"} for key in range(first, min(first + 10, 53))]
-        return 404 if first == 30 else 200, json.dumps({"next": "more" if first < 50 else None, "results": results})
+        page = {"results": [{"url": f"/creature/{key}/"} for key in range(first, min(first + granted, items))]}
+        if with_next:
+            page["next"] = "more" if first + granted < items else None
+        return 503 if first == failing else 200, json.dumps(page)
+
+    return LiveApi(spark, ROOT, client=HttpClient(transport, backoff=0), connections=2, page_size=10)
+
+
+@pytest.mark.parametrize(
+    ("items", "options"),
+    [(53, {"failing": 70}), (0, {}), (23, {"with_next": False}), (20, {"with_next": False}), (15, {"granted": 4})],
+)
+def test_a_live_listing_is_paged_to_its_end(spark, warehouse, items, options):
+    appended = Loader(warehouse, listing_api(spark, items, **options), march(31)).load_index()
+    assert bag(appended.select("creature_id")) == bag([(key,) for key in range(items)])
+    assert warehouse.read(REJECTS).isEmpty()
+
 
-    api = LiveApi(spark, ROOT, client=HttpClient(transport), connections=2, page_size=10)
-    appended = Loader(warehouse, api, march(31)).load_index()
-    assert bag(appended.select("creature_id")) == bag([(key,) for key in [*range(30), *range(40, 53)]])
-    assert tuples(warehouse.read(REJECTS).select("url")) == [(f"{ROOT}/creature/?limit=10&offset=30",)]
+@pytest.mark.parametrize("failing", [0, 10, 30])
+def test_a_live_listing_with_a_failed_page_loads_nothing(spark, warehouse, failing):
+    with pytest.raises(IncompleteListing, match=f"offset={failing} "):
+        Loader(warehouse, listing_api(spark, 53, failing=failing), march(31)).load_index()
+    assert warehouse.read(INDEX).isEmpty()
 
 
 @pytest.mark.parametrize("awkward", [False, True])
