@@ -1,28 +1,24 @@
-"""Models learned from the catalogue. Rows stay on the cluster; only the models' few numbers leave it."""
+"""Models learned from the catalogue. Rows stay on the cluster, and so does any model that grows with them."""
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.operators.joins import join_on_values
 from bestiary.plans.marts import MAIN_STATS, stat_columns, type_slots
-from bestiary.sources.scratch import materialize
+from bestiary.sources.scratch import materialize, measured
 
 # The columns of the six main stats.
 SIX = list(MAIN_STATS)
 
 # Clustering stops once at most this share of the creatures would change group.
 SETTLED_SHARE = 0.001
-MAX_ITERATIONS = 100
 
-# The classifier's size is bounded by construction: at most this many move slots times types.
-MOVE_SLOTS = 1 << 16
-MAX_PREDICTED_TYPES = 256
+# Log-probabilities are added as whole numbers of these parts, so that their order can't change a sum.
+_LOG_PARTS = 10**9
 # One in this many labelled creatures is held out, to measure the classifier.
 HOLD_OUT_EVERY = 5
 
@@ -33,6 +29,7 @@ def stat_archetypes(stats: DataFrame) -> DataFrame:
     A profile is a creature's six main stats as shares of their sum, so a small and a large creature
     of the same build fall together. Lloyd's algorithm starts from the grouping by highest stat:
     that is repeatable and can only be improved on, whereas random starts often merge two archetypes.
+    It runs until the groups settle, however long that takes.
     """
     usable = " AND ".join(["creature_id IS NOT NULL", *(f"{stat} > 0" for stat in SIX)])
     shares = (f"{stat} / (0D + {' + '.join(SIX)}) AS {stat}" for stat in SIX)
@@ -40,12 +37,16 @@ def stat_archetypes(stats: DataFrame) -> DataFrame:
 
     group = f"int(array_position(array({', '.join(SIX)}), greatest({', '.join(SIX)})) - 1)"
     means, _ = _regroup(profiles, group, group)
-    for _ in range(MAX_ITERATIONS):
+    tried = set()
+    while group not in tried:
+        tried.add(group)
         regrouped = _nearest(_with_spare_centre(profiles, group, means))
         new_means, moved_share = _regroup(profiles, regrouped, group)
         if moved_share <= SETTLED_SHARE and len(new_means) <= len(means):
             break
         group, means = regrouped, new_means
+    else:
+        raise ArithmeticError("The archetypes go round in circles instead of settling.")
 
     grouped = profiles.selectExpr("*", f"{group} AS archetype")
     return grouped.selectExpr("creature_id", "archetype", f"sqrt({_squared_distances(means)}[archetype]) AS distance")
@@ -64,29 +65,33 @@ def predict_primary_type(types: DataFrame, moves: DataFrame) -> DataFrame:
     """Every creature that has a move, with the primary type that naive Bayes reads from its moves.
 
     `split_name` is 'train' for those it learned from, 'test' for those held out, and 'unlabelled'
-    for those without a primary type, for which the prediction is a suggestion.
+    for those without a primary type, for which the prediction is a suggestion. The model is a table of
+    counts, so any number of types and moves fits. A creature is offered the types that were seen with at
+    least one of its moves, and gets the commonest type if there are none.
     """
     known = moves.where("creature_id IS NOT NULL AND move_name IS NOT NULL")
-    slots = f"CAST(collect_set(int(pmod(xxhash64(move_name), {MOVE_SLOTS}))) AS array<string>) AS move_slots"
     split_name = (
         f"CASE WHEN primary_type IS NULL THEN 'unlabelled' WHEN creature_id % {HOLD_OUT_EVERY} = 0 THEN 'test'"
         " ELSE 'train' END AS split_name"
     )
-    labelled = known.groupBy("creature_id").agg(F.expr(slots)).join(type_slots(types), "creature_id", "left")
-    creatures = materialize(labelled.selectExpr("creature_id", split_name, "primary_type", "move_slots"))
-    columns = ["creature_id", "split_name", "primary_type"]
-
-    train = creatures.where("split_name = 'train'")
-    by_frequency = train.groupBy("primary_type").count().orderBy(F.desc("count"), "primary_type")
-    labels = [row.primary_type for row in by_frequency.take(MAX_PREDICTED_TYPES)]
-    if not labels:
-        return creatures.selectExpr(*columns, "string(NULL) AS predicted_type")
-
-    indexer = StringIndexerModel.from_labels(labels, "primary_type", "label", handleInvalid="skip")
-    features = CountVectorizer(inputCol="move_slots", outputCol="features", vocabSize=MOVE_SLOTS)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
-    model = Pipeline(stages=[features, NaiveBayes(smoothing=1.0), names]).fit(indexer.transform(train))
-    return model.transform(creatures).select(*columns, "predicted_type")
+    move_sets = known.groupBy("creature_id").agg(F.expr("collect_set(move_name) AS moves"))
+    labelled = move_sets.join(type_slots(types), "creature_id", "left")
+    creatures = materialize(labelled.selectExpr("creature_id", split_name, "primary_type", "moves"))
+
+    train = creatures.where("split_name = 'train'").withColumnRenamed("primary_type", "candidate")
+    sizes = train.groupBy("candidate").agg(F.expr("count(*) AS members"), F.expr("sum(size(moves)) AS uses"))
+    sizes, commonest = measured(sizes, "min(struct(-members, candidate)).candidate")
+    counts = materialize(train.selectExpr("candidate", "explode(moves) AS move").groupBy("move", "candidate").count())
+    vocabulary = counts.select("move").distinct().count()
+
+    uses = creatures.selectExpr("creature_id", "size(moves) AS move_count", "explode(moves) AS move")
+    weights = counts.selectExpr("move", "candidate", f"bigint(ln(count + 1) * {_LOG_PARTS}) AS weight")
+    evidence = join_on_values(uses, weights, ["move"]).groupBy("creature_id", "move_count", "candidate").sum("weight")
+    score = f"ln(members) + `sum(weight)` / {_LOG_PARTS} - move_count * ln(uses + {vocabulary})"
+    scored = join_on_values(evidence, sizes, ["candidate"]).groupBy("creature_id")
+    best = scored.agg(F.expr(f"max(struct({score}, candidate)).candidate AS likeliest"))
+    predicted = F.coalesce("likeliest", F.lit(commonest)).alias("predicted_type")
+    return creatures.join(best, "creature_id", "left").select("creature_id", "split_name", "primary_type", predicted)
 
 
 def _regroup(profiles: DataFrame, group: str, earlier_group: str) -> tuple[dict[int, list[float]], float]:

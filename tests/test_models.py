@@ -121,6 +121,14 @@ def test_every_creature_with_a_move_gets_a_learned_type(spark, data_dir):
         assert by_moves.setdefault(creatures[key][1], predicted) == predicted
 
 
+def test_any_number_of_types_is_learned(spark):
+    keys = range(5_000)
+    types = frame(spark, TYPES, [(key, f"type-{key // 5}", 1, march(1)) for key in keys])
+    moves = frame(spark, MOVES, [(key, f"move-{key // 5}", None, 0, march(1)) for key in keys])
+    held_out = models.predict_primary_type(types, moves).where("split_name = 'test'")
+    assert tuples(held_out.selectExpr("count(*)", "count_if(predicted_type = primary_type)")) == [(1_000, 1_000)]
+
+
 @pytest.mark.parametrize(("labelled", "expected"), [([5, 10], None), ([1, 5, 10], "type-1")])
 def test_held_out_creatures_teach_nothing(spark, labelled, expected):
     rng = random.Random(0)
