@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import join_on_values, look_up, union_all
-from bestiary.sources.scratch import materialize
+from bestiary.sources.scratch import materialize, measured
 
 HOPS_PER_PASS = 4
 _ARRIVAL = ("dst AS node", "depth + steps AS depth")
@@ -48,13 +48,15 @@ def count_walks(starts: DataFrame, links: DataFrame) -> DataFrame:
             arrivals = _follow(frontier, between_junctions).groupBy(*map(F.expr, _ARRIVAL))
             frontier = arrivals.agg(total, F.expr("min(passed) AS passed"))
             levels.append(frontier.selectExpr("*", f"{hop} AS hop"))
-        reached = materialize(union_all(levels))
+        reached, walking, closed = measured(
+            union_all(levels), f"count_if(hop = {HOPS_PER_PASS})", "min(if(node = passed, node, NULL))"
+        )
         visits.append(reached.select("node", "depth", "walks"))
         frontier = reached.where(f"hop = {HOPS_PER_PASS}")
-        if frontier.isEmpty():
+        if not walking:
             break
-        if closed := reached.where("node = passed").first():
-            raise CycleError(f"Node {closed.node} lies on a cycle that a starting node reaches.")
+        if closed is not None:
+            raise CycleError(f"Node {closed} lies on a cycle that a starting node reaches.")
 
     at_junctions = union_all(visits).groupBy("node", "depth").agg(total)
     elsewhere = _follow(at_junctions, shortcuts.where("NOT to_junction")).selectExpr(*_ARRIVAL, "walks")
@@ -74,10 +76,10 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
             frontier = _follow(frontier, between_junctions).selectExpr("dst AS node").distinct()
             levels.append(frontier.selectExpr("node", f"{hop} AS hop"))
         nearest = union_all(levels).groupBy("node").agg(F.expr("min(hop) AS hop"))
-        new = materialize(nearest.join(found, "node", "left_anti"))
+        new, walking = measured(nearest.join(found, "node", "left_anti"), f"count_if(hop = {HOPS_PER_PASS})")
         found = found.unionByName(new.select("node"))
         frontier = new.where(f"hop = {HOPS_PER_PASS}").select("node")
-        if frontier.isEmpty():
+        if not walking:
             return found.unionByName(_follow(found, shortcuts.where("NOT to_junction")).selectExpr("dst AS node"))
 
 
@@ -103,10 +105,10 @@ def root_to_leaf_paths(links: DataFrame, labels: DataFrame) -> DataFrame:
             longer = onward.selectExpr("dst AS node", "concat(path, trail) AS path", "leads_on IS NULL AS at_leaf")
             ended.append(longer.where("at_leaf"))
             paths = longer.where("NOT at_leaf")
-        paths = materialize(union_all([*ended, paths]))
+        paths, walking = measured(union_all([*ended, paths]), "count_if(NOT at_leaf)")
         complete.append(paths.where("at_leaf").selectExpr("path.node AS nodes", "path.label AS labels"))
         paths = paths.where("NOT at_leaf")
-        if paths.isEmpty():
+        if not walking:
             return union_all(complete)
 
 
@@ -125,10 +127,10 @@ def transitive_closure(links: DataFrame) -> DataFrame:
             .groupBy("src", "dst")
             .agg(F.expr("min(steps + more_steps) AS steps"))
         )
-        new = materialize(longer.join(known, ["src", "dst"], "left_anti"))
+        new, growing = measured(longer.join(known, ["src", "dst"], "left_anti"), f"count_if(steps = {2**pass_no})")
         known = known.unionByName(new)
         farthest = new.where(f"steps = {2**pass_no}")
-        if farthest.isEmpty():
+        if not growing:
             return known
 
 
@@ -180,8 +182,9 @@ def _shortcuts(starts: DataFrame, links: DataFrame) -> DataFrame:
     This is pointer jumping: every pass multiplies the distance covered, and the number of rows never
     grows. Links below a cycle that has no junction can't be reached and are left out.
     """
-    only_children = links.groupBy("dst").count().where("count = 1")
-    plain = only_children.join(starts.selectExpr("node AS dst"), "dst", "left_anti")
+    # A starting node counts as two arrivals, which makes it a junction.
+    arrivals = links.selectExpr("dst", "1 AS ways").unionByName(starts.selectExpr("node AS dst", "2 AS ways"))
+    plain = arrivals.groupBy("dst").agg(F.expr("sum(ways) AS count")).where("count = 1")
     flagged = look_up(links, plain, "dst").selectExpr(*links.columns, "1L AS steps", "count IS NULL AS to_junction")
     extended = {"src": F.expr("coalesce(up.src, src)"), "steps": F.expr("coalesce(up.steps, 0) + steps")}
     if "trail" in links.columns:
@@ -193,11 +196,11 @@ def _shortcuts(starts: DataFrame, links: DataFrame) -> DataFrame:
         ways_up = ways_up.selectExpr("dst AS src", f"struct({', '.join(extended)}) AS up")
         for _ in range(HOPS_PER_PASS):
             climbing = join_on_values(climbing, ways_up, ["src"], "left").withColumns(extended).drop("up")
-        climbing = materialize(climbing)
         reach = (HOPS_PER_PASS + 1) ** pass_no
+        climbing, just_arrived = measured(climbing, f"count_if(steps = {reach - 1})")
         arrived.append(climbing.where(f"steps < {reach}"))
         # Above every link that has further to go lies one that only just arrived.
-        if climbing.where(f"steps = {reach - 1}").isEmpty():
+        if not just_arrived:
             return union_all(arrived)
         climbing = climbing.where(f"steps = {reach}")
 

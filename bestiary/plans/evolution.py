@@ -11,7 +11,7 @@ from bestiary.operators import graphs
 from bestiary.operators.joins import join_on_values, look_up
 from bestiary.plans.marts import stat_totals
 from bestiary.plans.reports import known_moves
-from bestiary.sources.scratch import materialize
+from bestiary.sources.scratch import materialize, measured
 from bestiary.tables import CHAINS, EVOLUTION
 
 ARROW = " -> "
@@ -32,8 +32,7 @@ def stages(chains: DataFrame) -> DataFrame:
     walks. Each walk follows every edge that leaves its creature, in any chain, and puts the edge's
     end at the next stage of the edge's chain. Raises `graphs.CycleError` if a root reaches a cycle.
     """
-    edges = _placed_edges(chains)
-    root_edges = _root_edges(edges)
+    edges, root_edges = _placed_edges(chains)
     starts = root_edges.where("src IS NOT NULL").groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS walks"))
     visits = graphs.count_walks(starts, _inner_links(edges))
 
@@ -46,7 +45,8 @@ def stages(chains: DataFrame) -> DataFrame:
 
 def base_forms(chains: DataFrame, species: DataFrame) -> DataFrame:
     """The creatures that nothing evolves into, per chain that they start, with their number of `branches`."""
-    roots = _root_edges(_placed_edges(chains)).groupBy("chain_id", F.expr("src AS creature_id"))
+    _, root_edges = _placed_edges(chains)
+    roots = root_edges.groupBy("chain_id", F.expr("src AS creature_id"))
     named = look_up(roots.agg(F.expr("count(*) AS branches")), species, "creature_id")
     return named.select("chain_id", "creature_id", "species_name", "branches")
 
@@ -63,6 +63,9 @@ def evolution_mart(chains: DataFrame, species: DataFrame, keep_repeats: bool = T
         return counted.select(*EVOLUTION.columns).distinct()
     # Repeats are produced in blocks, so that no single array grows with their number.
     blocks = counted.selectExpr("*", f"explode(sequence(0L, {_CHECKED_COPIES} - 1, {_COPIES_PER_BLOCK}L)) AS done")
+    # Blocks are tiny until they are listed, so adaptive execution would gather them unless given a number of tasks.
+    tasks = int(chains.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.repartition(tasks, "chain_id", "creature_id", "stage", "done")
     rows = blocks.selectExpr("*", f"explode(sequence(1L, least(copies - done, {_COPIES_PER_BLOCK}L)))")
     return rows.select(*EVOLUTION.columns)
 
@@ -186,7 +189,7 @@ def unreachable(chains: DataFrame) -> DataFrame:
 
     It is 'on_cycle', 'below_cycle', or 'null_parent' for those that descend from an unknown species.
     """
-    edges = _placed_edges(chains).where("dst IS NOT NULL")
+    edges = _placed_edges(chains)[0].where("dst IS NOT NULL")
     reached = graphs.reachable(edges.where("from_root").selectExpr("src AS node"), _inner_links(edges))
     edges = materialize(look_up(edges, reached.selectExpr("node AS src", "true AS reached"), "src"))
     stranded = edges.groupBy(F.expr("dst AS node")).agg(F.expr("count(reached) AS ways_in")).where("ways_in = 0")
@@ -201,19 +204,20 @@ def unreachable(chains: DataFrame) -> DataFrame:
     )
 
 
-def _placed_edges(chains: DataFrame) -> DataFrame:
-    """The distinct edges (chain_id, src, dst), with `from_root` and `leads_on` to a creature with edges."""
-    edges = chains.selectExpr("chain_id", "from_creature AS src", "to_creature AS dst").distinct()
-    children = chains.selectExpr("to_creature AS src", "true AS is_child").distinct()
-    parents = chains.selectExpr("from_creature AS dst", "true AS is_parent").distinct()
-    placed = look_up(look_up(edges, children, "src"), parents, "dst")
-    from_root, leads_on = "src IS NOT NULL AND is_child IS NULL AS from_root", "is_parent IS NOT NULL AS leads_on"
-    return materialize(placed.selectExpr("chain_id", "src", "dst", from_root, leads_on))
-
+def _placed_edges(chains: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct edges (chain_id, src, dst) with `leads_on` to a creature with edges, and those that leave a root.
 
-def _root_edges(edges: DataFrame) -> DataFrame:
-    """An unknown parent might be any of the children, so it is a root only if no child is known."""
-    return edges if edges.where("dst IS NOT NULL").isEmpty() else edges.where("from_root")
+    An unknown parent might be any of the children, so it is a root only if no child is known.
+    """
+    edges = chains.selectExpr("chain_id", "from_creature AS src", "to_creature AS dst").distinct()
+    ends = chains.selectExpr("stack(2, from_creature, false, to_creature, true) AS (node, is_end)").groupBy("node")
+    # One lookup serves both ends, so that it is computed and exchanged once: 1 marks a child, 2 a parent.
+    roles = ends.agg(F.expr("bit_or(if(is_end, 1, 2)) AS roles"))
+    for end in ("src", "dst"):
+        edges = look_up(edges, roles.toDF(end, f"{end}_roles"), end)
+    flags = "src_roles <=> 2 AS from_root", "dst_roles <=> 3 AS leads_on"
+    placed, known_children = measured(edges.selectExpr("chain_id", "src", "dst", *flags), "count(dst)")
+    return placed, placed.where("from_root") if known_children else placed
 
 
 def _inner_links(edges: DataFrame) -> DataFrame:

@@ -174,6 +174,13 @@ def test_repeats_beyond_one_block_are_all_listed(spark, no_species):
     assert evolution.evolution_mart(fan, no_species).where("creature_id = 999").count() == 150 * 150
 
 
+def test_the_repeats_of_a_root_with_many_edges_are_listed_by_many_tasks(spark, no_species):
+    mart = evolution.evolution_mart(edges(spark, *((0, key) for key in range(1, 5_001))), no_species)
+    shares = [rows for _, rows in tuples(mart.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(shares) == 5_000 + 5_000**2
+    assert len(shares) == 8 and max(shares) < 0.2 * sum(shares)
+
+
 @pytest.mark.parametrize("max_inline_cells", [100, 1])
 def test_products_are_rounded_half_up(spark, max_inline_cells):
     cells = [(source, target, factor, FIRST) for source, factor in [("up", 2.0), ("down", 0.5)] for target in "abc"]
