@@ -22,7 +22,12 @@ def instant(moment: datetime) -> Column:
 
 def utc_day(column: str) -> Column:
     """The UTC date of a timestamp column."""
-    return F.expr(f"date_from_unix_date(int({_floored(column, _DAY_MICROS)} div {_DAY_MICROS}))")
+    return F.expr(utc_day_sql(column))
+
+
+def utc_day_sql(column: str) -> str:
+    """`utc_day` as SQL."""
+    return f"date_from_unix_date(int({_floored(column, _DAY_MICROS)} div {_DAY_MICROS}))"
 
 
 def utc_hour(column: str) -> Column:

@@ -1,17 +1,16 @@
 """Keeping stored silver and gold tables current without rebuilding them. Every update can be repeated."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from bestiary.jobs.layers import MARTS, rebuild_gold
+from bestiary.jobs.layers import MARTS, rebuild_gold, standing_history, stored_silver
 from bestiary.operators.joins import matching, union_all
 from bestiary.plans.estimates import move_sketches
-from bestiary.plans.silver import current_rows, mart_input
+from bestiary.plans.silver import mart_input
 from bestiary.sources.scratch import materialize, temporary_results
-from bestiary.sources.upserts import merge, replace_keys
 from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import (
     CHAINS,
@@ -45,7 +44,7 @@ def merge_into_silver(warehouse: Warehouse, table: Table, batch: DataFrame) -> N
 
     A stored row gives way only to one that beats it, so batches may come late, twice or in any order.
     """
-    merge(warehouse, table.silver, batch, partial(current_rows, table=table))
+    warehouse.merge(table.silver, standing_history(warehouse, table, batch))
 
 
 def update_complete(warehouse: Warehouse, since: datetime) -> DataFrame:
@@ -53,42 +52,60 @@ def update_complete(warehouse: Warehouse, since: datetime) -> DataFrame:
 
     Their rows are built from their whole history, so no silver table is needed.
     """
-    touched = materialize(_touched(warehouse, PER_CREATURE_INPUTS[COMPLETE], since))
+    touched = _creatures(warehouse.read_since(table, since) for table in PER_CREATURE_INPUTS[COMPLETE])
     rows = MARTS[COMPLETE](lambda table: mart_input(matching(warehouse.read(table), touched), table))
-    replace_keys(warehouse, COMPLETE, touched, rows)
+    warehouse.replace_keys(COMPLETE, touched, rows)
     return touched
 
 
 def update_layers(warehouse: Warehouse, since: datetime) -> None:
     """Bring silver and gold to the state of a full rebuild, given that they cover all rows before `since`."""
-    batches = {table: warehouse.read_since(table, since) for table in VERSIONED_TABLES}
-    changed = {table for table, batch in batches.items() if not batch.isEmpty()}
-    warehouse.run_together(partial(merge_into_silver, warehouse, table, batches[table]) for table in changed)
+    batches = with_rows({table: warehouse.read_since(table, since) for table in VERSIONED_TABLES})
+    warehouse.run_together(partial(merge_into_silver, warehouse, table, batch) for table, batch in batches.items())
+    update_marts(warehouse, batches)
+
+
+def with_rows(batches: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Those of `batches` that aren't empty."""
+    return {table: batch for table, batch in batches.items() if not batch.isEmpty()}
+
+
+def update_marts(warehouse: Warehouse, batches: Mapping[Table, DataFrame]) -> None:
+    """Bring the marts in line with silver, after the history rows in `batches` have come or gone."""
 
     def update(mart: Table) -> None:
-        if changed.intersection(GLOBAL_INPUTS.get(mart, ())):
+        own = [batches[table] for table in PER_CREATURE_INPUTS.get(mart, ()) if table in batches]
+        if batches.keys() & GLOBAL_INPUTS.get(mart, ()):
             rebuild_gold(warehouse, [mart])
-        elif changed.intersection(PER_CREATURE_INPUTS.get(mart, ())):
-            _upsert_from_silver(warehouse, mart, since)
+        elif own:
+            with temporary_results():
+                upsert_from_silver(warehouse, mart, _creatures(own))
 
     warehouse.run_together(partial(update, mart) for mart in MARTS)
 
 
+def upsert_from_silver(warehouse: Warehouse, mart: Table, creatures: DataFrame) -> None:
+    """Build anew the rows that `mart` has for `creatures`, a table of distinct ids that is read several times."""
+
+    def silver(table: Table) -> DataFrame:
+        rows = stored_silver(warehouse, table)
+        return matching(rows, creatures) if table in PER_CREATURE_INPUTS[mart] else rows
+
+    warehouse.replace_keys(mart, creatures, MARTS[mart](silver))
+
+
 def update_move_sketches(warehouse: Warehouse, since: datetime | None = None) -> None:
     """Sketch anew the days that have moves from `since` on, or all days; other days' sketches stay."""
-    days = None if since is None else warehouse.partitions_of(MOVES, warehouse.read_since(MOVES, since))
-    warehouse.replace(MOVE_SKETCHES, move_sketches(warehouse.read(MOVES, days)), days)
+    if since is None:
+        warehouse.replace(MOVE_SKETCHES, move_sketches(warehouse.read(MOVES)))
+    else:
+        sketch_days(warehouse, warehouse.partitions_of(MOVES, warehouse.read_since(MOVES, since)))
 
 
-def _upsert_from_silver(warehouse: Warehouse, mart: Table, since: datetime) -> None:
-    def silver(table: Table) -> DataFrame:
-        rows = warehouse.read(table.silver)
-        return matching(rows, touched) if table in PER_CREATURE_INPUTS[mart] else rows
-
-    with temporary_results():
-        touched = materialize(_touched(warehouse, PER_CREATURE_INPUTS[mart], since))
-        replace_keys(warehouse, mart, touched, MARTS[mart](silver))
+def sketch_days(warehouse: Warehouse, days: Sequence[str]) -> None:
+    """Replace the move sketches of some days."""
+    warehouse.rewrite(MOVE_SKETCHES, move_sketches(warehouse.read(MOVES, days)), days)
 
 
-def _touched(warehouse: Warehouse, tables: Iterable[Table], since: datetime) -> DataFrame:
-    return union_all(warehouse.read_since(table, since).select("creature_id") for table in tables).distinct()
+def _creatures(batches: Iterable[DataFrame]) -> DataFrame:
+    return materialize(union_all(batch.select("creature_id") for batch in batches).distinct())

@@ -1,6 +1,6 @@
 """The loads from the API into bronze.
 
-Each finds what is missing, requests it, lands the responses, and appends what the usable ones hold.
+Each finds what is missing, requests it, and appends what the usable responses hold.
 Unusable responses go to the rejects table and their keys stay pending, so every load can simply be
 run again.
 """
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.times import instant
 from bestiary.jobs.landing import new_rejects
-from bestiary.operators.joins import look_up
+from bestiary.operators.joins import look_up, matching
 from bestiary.operators.ranking import in_batches
-from bestiary.plans import documents, responses, worklists
+from bestiary.plans import differences, documents, responses, worklists
 from bestiary.plans.chain_trees import chain_edges, chain_nodes
+from bestiary.plans.silver import current_rows
 from bestiary.sources.api import Api
-from bestiary.sources.scratch import materialize, scratch_folder, temporary_results
+from bestiary.sources.scratch import materialize, measured, scratch_folder, temporary_results
 from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import CHAINS, DETAIL_TABLES, INDEX, REJECTS, RELATIONS, SPECIES, Table
 
@@ -40,8 +41,8 @@ class Loader:
 
     def load_index(self) -> DataFrame:
         """Append the whole creature listing to the index, and return the appended rows."""
-        pages = self._listing("index", "creature-list")
-        return self._append(INDEX, self._stamp(documents.index_rows(pages)))
+        checked = responses.with_reason(self.api.listing("creature-list"))
+        return self._append(INDEX, "index", checked, self._stamp(documents.index_rows(_pages(checked))))
 
     def pending_details(self) -> DataFrame:
         """The indexed creatures that any of the five detail tables lacks, with their newest URL."""
@@ -54,7 +55,7 @@ class Loader:
         table still lacks are loaded again by the next run; silver drops the repeats.
         """
         requests = materialize(_lowest(self.pending_details(), "creature_id", max_keys))
-        return self._append_details(requests, self._request("details", "creature", requests))
+        return self._append_details(requests, self._request("creature", requests))
 
     def drain_details(self, batch_size: int | None = None) -> DataFrame:
         """Load the pending creatures batch by batch, each once, and report those that stay pending.
@@ -71,7 +72,7 @@ class Loader:
         for batch_no in range(1, math.ceil(total / batch_size) + 1):
             requests = work.where(f"batch_no = {batch_no}")
             with temporary_results():
-                landed = self._request("details", "creature", requests)
+                landed = self._request("creature", requests)
                 self._append_details(requests, landed)
                 landed.selectExpr("url", "reason IS NULL AS usable").write.mode("append").parquet(outcomes_path)
 
@@ -88,15 +89,27 @@ class Loader:
     def load_species(self, max_keys: int | None = None) -> DataFrame:
         """Append the species of every indexed creature that has none, and return the appended rows."""
         pending = worklists.missing_species(self.warehouse.read(INDEX), self.warehouse.read(SPECIES), self.api.root)
-        species = self._documents("species", "species", _lowest(pending, "creature_id", max_keys))
-        return self._append(SPECIES, documents.species_rows(documents.parsed(species, documents.SPECIES_FIELDS)))
+        checked, species = self._documents("species", _lowest(pending, "creature_id", max_keys))
+        rows = documents.species_rows(documents.parsed(species, documents.SPECIES_FIELDS))
+        return self._append(SPECIES, "species", checked, rows)
 
     def load_relations(self, max_keys: int | None = None) -> DataFrame:
         """Append the damage relations of every listed type that has none, and return the appended rows."""
-        listed = documents.listed_items(self._listing("relations", "type-list"))
-        pending = worklists.missing_relations(listed, self.warehouse.read(RELATIONS))
-        types = self._documents("relations", "type", _lowest(pending, "source_type", max_keys))
-        return self._append(RELATIONS, documents.relation_rows(documents.parsed(types, documents.TYPE_FIELDS)))
+        listing = responses.with_reason(self.api.listing("type-list"))
+        pending = worklists.missing_relations(documents.listed_items(_pages(listing)), self.warehouse.read(RELATIONS))
+        checked, types = self._documents("type", _lowest(pending, "source_type", max_keys))
+        rows = documents.relation_rows(documents.parsed(types, documents.TYPE_FIELDS))
+        return self._append(RELATIONS, "relations", listing.unionByName(checked), rows)
+
+    def load_changed_relations(self) -> DataFrame:
+        """Request the loaded types again and append the multipliers that have changed; return the appended rows."""
+        listing = responses.with_reason(self.api.listing("type-list"))
+        stored = current_rows(self.warehouse.read(RELATIONS), RELATIONS)
+        loaded = matching(worklists.type_urls(documents.listed_items(_pages(listing))), stored.select("source_type"))
+        checked, types = self._documents("type", loaded)
+        landed = documents.relation_rows(documents.parsed(types, documents.TYPE_FIELDS))
+        rows = self._stamp(differences.changed_relations(landed, stored))
+        return self._append(RELATIONS, "relations", listing.unionByName(checked), rows)
 
     def load_chains(self) -> DataFrame:
         """Append the edges of every chain that a species names and that has none; return the appended rows.
@@ -104,36 +117,38 @@ class Loader:
         Run it after the species load: an edge whose species is still missing gets a null end.
         """
         pending = worklists.missing_chains(self.warehouse.read(SPECIES), self.warehouse.read(CHAINS), self.api.root)
-        nodes = chain_nodes(self._documents("chains", "evolution-chain", pending.select("url")))
-        return self._append_edges(nodes.withColumnRenamed("document_id", "chain_id"))
+        checked, trees = self._documents("evolution-chain", pending.select("url"))
+        return self._append_edges(checked, chain_nodes(trees).withColumnRenamed("document_id", "chain_id"))
 
     def reload_chains(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Load the chains in `requests` (chain_id, url) again, under the requested ids.
 
-        Returns the ids that had a document, and the appended rows.
+        Returns (chain_id, fetched_at) of those that had a document, and the appended rows.
         """
-        trees = self._documents("chains", "evolution-chain", requests)
-        return trees.select("chain_id"), self._append_edges(chain_nodes(trees))
+        checked, trees = self._documents("evolution-chain", requests)
+        return materialize(trees.select("chain_id", "fetched_at")), self._append_edges(checked, chain_nodes(trees))
 
-    def _listing(self, job: str, kind: str) -> DataFrame:
-        pages = responses.documents(self._land(job, self.api.listing(kind)))
-        return documents.parsed(pages, documents.LISTING_FIELDS)
-
-    def _documents(self, job: str, kind: str, requests: DataFrame) -> DataFrame:
+    def _documents(self, kind: str, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The checked responses to `requests`, and the requests that got a document."""
         # The work list is derived from the tables that are about to grow, so it is fixed first.
         requests = materialize(requests)
-        return self._with_documents(requests, self._request(job, kind, requests))
-
-    def _request(self, job: str, kind: str, requests: DataFrame) -> DataFrame:
-        return self._land(job, self.api.get(kind, requests))
-
-    def _land(self, job: str, answers: DataFrame) -> DataFrame:
-        """Store and check the responses once, and keep the unusable ones in the rejects table."""
-        landed = materialize(responses.with_reason(answers))
-        self.warehouse.append(REJECTS, new_rejects(self.warehouse, job, landed))
+        checked = self._request(kind, requests)
+        return checked, self._with_documents(requests, checked)
+
+    def _request(self, kind: str, requests: DataFrame) -> DataFrame:
+        return responses.with_reason(self.api.get(kind, requests))
+
+    def _prepare(self, job: str, checked: DataFrame, rows: DataFrame) -> tuple[DataFrame, int]:
+        """`rows` computed and counted, while the unusable ones of the `checked` responses go to the rejects table."""
+        prepared, _ = self.warehouse.run_together(
+            [
+                lambda: measured(rows, "count(*)"),
+                lambda: self.warehouse.append(REJECTS, new_rejects(self.warehouse, job, checked)),
+            ]
+        )
         if self.strict:
-            responses.raise_on_http_error(landed)
-        return landed
+            responses.raise_on_http_error(checked)
+        return prepared
 
     def _with_documents(self, requests: DataFrame, landed: DataFrame) -> DataFrame:
         """The requests that got a document, with its `body`."""
@@ -142,19 +157,20 @@ class Loader:
     def _stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("fetched_at", instant(self.run_time))
 
-    def _append(self, table: Table, rows: DataFrame) -> DataFrame:
-        rows = materialize(rows.selectExpr(*table.columns))
-        if not rows.isEmpty():
+    def _append(self, table: Table, job: str, checked: DataFrame, rows: DataFrame) -> DataFrame:
+        rows, count = self._prepare(job, checked, rows.selectExpr(*table.columns))
+        if count:
             self.warehouse.append(table, rows)
         return rows
 
-    def _append_edges(self, nodes: DataFrame) -> DataFrame:
-        return self._append(CHAINS, chain_edges(nodes, self.warehouse.read(SPECIES)))
+    def _append_edges(self, checked: DataFrame, nodes: DataFrame) -> DataFrame:
+        return self._append(CHAINS, "chains", checked, chain_edges(nodes, self.warehouse.read(SPECIES)))
 
     def _append_details(self, requests: DataFrame, landed: DataFrame) -> DataFrame:
         """Parse each document once, into columns of which each of the five appends reads only its own."""
         bodies = self._with_documents(requests.selectExpr("creature_id AS index_id", "url"), landed)
-        creatures = materialize(documents.parsed(bodies, documents.creature_fields(*DETAIL_TABLES)))
+        parsed = documents.parsed(bodies, documents.creature_fields(*DETAIL_TABLES))
+        creatures, _ = self._prepare("details", landed, parsed)
         self.warehouse.append_all({table: documents.shred(creatures, table) for table in DETAIL_TABLES})
         size = ["creature_id", "height", "weight", "base_experience"]
         return documents.detail_rows(creatures).select(
@@ -165,5 +181,9 @@ class Loader:
         return {table: self.warehouse.read(table) for table in DETAIL_TABLES}
 
 
+def _pages(checked: DataFrame) -> DataFrame:
+    return documents.parsed(responses.documents(checked), documents.LISTING_FIELDS)
+
+
 def _lowest(requests: DataFrame, key: str, max_keys: int | None) -> DataFrame:
     return requests if max_keys is None else requests.orderBy(key).limit(max_keys)

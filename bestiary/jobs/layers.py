@@ -1,6 +1,6 @@
 """Creating the layers, and rebuilding silver and gold from the layer below.
 
-A rebuild depends on nothing that it writes, so after a stop it is simply run again.
+A rebuild depends on nothing that it writes. A stop leaves the old table readable, and the job is simply run again.
 """
 
 from collections.abc import Callable, Iterable
@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 
 from bestiary.plans import marts
 from bestiary.plans.evolution import evolution_mart
-from bestiary.plans.silver import current
+from bestiary.plans.silver import current_rows, without_reloaded
 from bestiary.plans.type_chart import TypeChart
+from bestiary.sources.files import SharedPath
 from bestiary.sources.folder import TableFolder
 from bestiary.sources.scratch import temporary_results
 from bestiary.sources.warehouse import Warehouse
 from bestiary.tables import (
     BRONZE_TABLES,
+    CHAIN_RELOADS,
     CHAINS,
     COMPLETE,
     DETAILS,
@@ -50,14 +52,36 @@ def create_layers(warehouse: Warehouse) -> None:
 
 
 def import_history(warehouse: Warehouse, export: TableFolder, tables: Iterable[Table] = BRONZE_TABLES) -> None:
-    """Append every row of an exported history to bronze, unchanged, under the day it was fetched."""
-    warehouse.append_all({table: export.read(table) for table in tables})
+    """Add every row of an exported history to bronze, unchanged, under the day it was fetched.
+
+    A table takes the export at one location only once, so a stopped import can be run again.
+    """
+    source = str(SharedPath(warehouse.spark, export.location))
+    warehouse.run_together(partial(warehouse.import_once, table, export.read(table), source) for table in tables)
+
+
+def standing_history(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Those `rows` of the history `table` that count for silver: all but the edges that a repair has replaced."""
+    if table == CHAINS and warehouse.exists(CHAIN_RELOADS):
+        return without_reloaded(rows, warehouse.read(CHAIN_RELOADS))
+    return rows
 
 
 def rebuild_silver(warehouse: Warehouse, tables: Iterable[Table] = VERSIONED_TABLES) -> None:
     """Replace the silver table of each history table by its current rows."""
+
+    def rebuild(table: Table) -> None:
+        warehouse.replace(table.silver, current_rows(standing_history(warehouse, table, warehouse.read(table)), table))
+
     warehouse.create_layers(["silver"])
-    warehouse.run_together(partial(warehouse.replace, table.silver, current(warehouse, table)) for table in tables)
+    warehouse.run_together(partial(rebuild, table) for table in tables)
+
+
+def stored_silver(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The silver table of the history `table`. Raises if it was never built, which would make marts silently empty."""
+    if not warehouse.exists(table.silver):
+        raise LookupError(f"{table.silver} has not been built yet.")
+    return warehouse.read(table.silver)
 
 
 def rebuild_gold(warehouse: Warehouse, tables: Iterable[Table] = GOLD_TABLES) -> None:
@@ -65,7 +89,7 @@ def rebuild_gold(warehouse: Warehouse, tables: Iterable[Table] = GOLD_TABLES) ->
 
     def rebuild(mart: Table) -> None:
         with temporary_results():
-            warehouse.replace(mart, MARTS[mart](lambda table: warehouse.read(table.silver)))
+            warehouse.replace(mart, MARTS[mart](partial(stored_silver, warehouse)))
 
     warehouse.create_layers(["gold"])
     warehouse.run_together(partial(rebuild, mart) for mart in tables)

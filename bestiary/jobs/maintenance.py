@@ -12,9 +12,8 @@ from bestiary.plans.quality import fetch_volumes
 from bestiary.plans.silver import current_rows
 from bestiary.plans.worklists import MISSING_FLAGS, broken_chains
 from bestiary.sources.scratch import materialize
-from bestiary.sources.upserts import replace_keys
 from bestiary.sources.warehouse import Warehouse
-from bestiary.tables import CHAINS, CHILD_TABLES, DETAILS, MOVES
+from bestiary.tables import CHAIN_RELOADS, CHAINS, CHILD_TABLES, DETAILS, MOVES
 
 FETCH = ("creature_id", "fetched_at")
 
@@ -42,13 +41,14 @@ def replay_raw_documents(warehouse: Warehouse) -> DataFrame:
 def repair_chain_ends(loader: Loader) -> DataFrame:
     """Load the missing species, then reload every chain that has a null end; returns the new edges.
 
-    They replace all silver edges of their chain. They are appended to bronze as well, so that a
-    later rebuild of silver still has them.
+    They replace all silver edges of their chain. They are appended to bronze as well, and the reload is
+    noted, so that later rebuilds and updates of silver take the new edges and leave out the old.
     """
     warehouse = loader.warehouse
     loader.load_species()
     reloaded, edges = loader.reload_chains(broken_chains(warehouse.read(CHAINS), loader.api.root))
-    replace_keys(warehouse, CHAINS.silver, materialize(reloaded), current_rows(edges, CHAINS))
+    warehouse.append(CHAIN_RELOADS, reloaded)
+    warehouse.replace_keys(CHAINS.silver, reloaded.select("chain_id"), current_rows(edges, CHAINS))
     return edges
 
 
@@ -58,4 +58,4 @@ def compact_moves(warehouse: Warehouse, moves: DataFrame | None = None) -> None:
     The old history stays until the new one is completely written.
     """
     warehouse.recover(MOVES)
-    warehouse.rewrite(MOVES, history.compact_moves(warehouse.read(MOVES) if moves is None else moves))
+    warehouse.replace(MOVES, history.compact_moves(warehouse.read(MOVES) if moves is None else moves))

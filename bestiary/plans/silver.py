@@ -1,7 +1,9 @@
 """The current state of a history table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from bestiary.operators.joins import look_up
 from bestiary.operators.latest import latest_per_key
 from bestiary.sources.folder import TableFolder
 from bestiary.sources.warehouse import Warehouse
@@ -30,3 +32,9 @@ def current(source: TableFolder | Warehouse, table: Table, *columns: str) -> Dat
 def mart_input(history: DataFrame, table: Table) -> DataFrame:
     """`current_rows` without the raw documents, which are most of the bytes and which no mart reads."""
     return current_rows(history, table, *(name for name in table.values if name != "raw_json"))
+
+
+def without_reloaded(edges: DataFrame, reloads: DataFrame) -> DataFrame:
+    """The `edges` that are no older than the last of their chain's `reloads` (chain_id, fetched_at)."""
+    last = reloads.groupBy("chain_id").agg(F.expr("max(fetched_at) AS reloaded_at"))
+    return look_up(edges, last, "chain_id").where("fetched_at >= coalesce(reloaded_at, fetched_at)").drop("reloaded_at")

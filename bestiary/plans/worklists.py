@@ -37,11 +37,14 @@ def missing_species(index: DataFrame, species: DataFrame, api_root: str = API_RO
     return missing.withColumn("url", species_url("creature_id", api_root))
 
 
+def type_urls(listed_types: DataFrame) -> DataFrame:
+    """(source_type, url): the named items of the type listing, each once."""
+    return listed_types.where("name IS NOT NULL").groupBy(F.expr("name AS source_type")).agg(F.expr("max(url) AS url"))
+
+
 def missing_relations(listed_types: DataFrame, relations: DataFrame) -> DataFrame:
-    """(source_type, url): the named items of the type listing that attack nothing yet."""
-    named = listed_types.where("name IS NOT NULL")
-    listed = named.groupBy(F.expr("name AS source_type")).agg(F.expr("max(url) AS url"))
-    return listed.join(relations.select("source_type").distinct(), "source_type", "left_anti")
+    """(source_type, url): the listed types that attack nothing yet."""
+    return type_urls(listed_types).join(relations.select("source_type").distinct(), "source_type", "left_anti")
 
 
 def missing_chains(species: DataFrame, chains: DataFrame, api_root: str = API_ROOT) -> DataFrame:

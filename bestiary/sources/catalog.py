@@ -1,24 +1,23 @@
-"""Catalog entries that let SQL users query the warehouse by layer and name."""
+"""Catalog entries that let SQL users query the warehouse by layer and name. None of them owns any file."""
 
 from pyspark.sql import SparkSession
 
-from bestiary.tables import Table
-
 
 def register_schema(spark: SparkSession, schema: str, path: str) -> None:
     """List the folder at `path` as a schema, unless one of that name exists."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {_quoted(path)}")
 
 
-def register_table(spark: SparkSession, schema: str, table: Table, path: str) -> None:
-    """List the folder at `path` as the external table `schema.name`, with its present partitions."""
-    name = f"`{schema}`.`{table.name}`"
-    partitioned_by = f"PARTITIONED BY ({table.partitioning.column})" if table.partitioning else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema}) USING parquet"
-        f" {partitioned_by} LOCATION {_quoted(path)}"
-    )
-    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partitioning else f"REFRESH TABLE {name}")
+def register_folder(spark: SparkSession, name: str, columns: str, partition_column: str | None, path: str) -> None:
+    """List the folder at `path` as the external table `name`, with its present partitions."""
+    partitioned_by = f"PARTITIONED BY ({partition_column})" if partition_column else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioned_by} LOCATION {_quoted(path)}")
+    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partition_column else f"REFRESH TABLE {name}")
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make `name` stand for `query`."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
 def _quoted(text: str) -> str:

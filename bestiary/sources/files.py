@@ -24,6 +24,10 @@ class SharedPath:
         """Create this folder and its parents where absent."""
         self._files.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes of the files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small file, or '' if there is none."""
         if not self.exists():

@@ -1,21 +1,28 @@
 """The layered warehouse: Parquet tables at `LOCATION/LAYER/NAME`.
 
-Plain Parquet has no transactions, so each table takes one writer at a time.
+A table has two folders that take turns. New content is written to the spare one, and a small state file
+switches over once it is complete, so a stopped write leaves the old table as it was. Upserts only add
+their batch as a pending change (see `changes`). A DataFrame that was read stays valid until its table
+has been replaced or compacted twice. Each table takes one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from threading import Lock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.times import as_utc, instant, utc_day
-from bestiary.sources.catalog import register_schema, register_table
+from bestiary.functions.times import as_utc, instant, utc_day_sql
+from bestiary.operators.joins import union_all
+from bestiary.sources.catalog import register_folder, register_schema, register_view
+from bestiary.sources.changes import TableState, applied_sql, change_schema, combined_sql
 from bestiary.sources.files import SharedPath, WorkFolder
 from bestiary.sources.folder import TableFolder
 from bestiary.sources.scratch import scratch_folder
@@ -24,10 +31,14 @@ from bestiary.tables import Partitioning, Table
 # Loads work through ids in order, so runs of neighbouring ids share a bucket and a batch of new
 # creatures touches few. A warehouse with more buckets has larger batches, and gets longer runs.
 _ID_RUN_PER_BUCKET = 128
+# Pending changes are weighed after every few. They are folded into the stored rows once they hold this
+# share of a table's bytes, which keeps the cost of that in proportion to theirs, or once they are very many.
+_WEIGH_EVERY, _COMPACT_AT_SHARE, _MOST_CHANGES = 8, 0.2, 1_000
+_CHANGES = "_changes/batches"
 
 
 class UnfinishedRewrite(RuntimeError):
-    """A table is being rewritten, or the job that rewrote it stopped before the end."""
+    """Partitions of a table are being rewritten, or the job that rewrote them stopped before the end."""
 
 
 class Warehouse:
@@ -65,8 +76,8 @@ class Warehouse:
         return cls(spark, str(scratch_folder(spark, "warehouse")), **options)
 
     def path(self, table: Table) -> str:
-        """The folder of `table`."""
-        return f"{self.location}/{table.layer}/{table.name}"
+        """The folder that holds the stored rows of `table` at present."""
+        return f"{self._home(table)}/{self._state(table).folder}"
 
     def exists(self, table: Table) -> bool:
         """Whether `table` was created or written to."""
@@ -87,11 +98,7 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of `table`, or of some of its partitions. An absent table is empty."""
-        rows = self._scan(table)
-        if partitions is not None:
-            wanted = F.lit(list(partitions)).cast(f"array<{table.partitioning.data_type}>")
-            rows = rows.where(F.array_contains(wanted, F.col(table.partitioning.column)))
-        return rows.selectExpr(*table.columns)
+        return self._scan(table, partitions).selectExpr(*table.columns)
 
     def read_since(self, table: Table, moment: datetime) -> DataFrame:
         """The rows fetched at or after `moment`; the folders of earlier days aren't opened."""
@@ -102,29 +109,48 @@ class Warehouse:
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The partitions of `table` that `rows` fall into: at most one entry per day or bucket."""
-        return sorted(str(value) for (value,) in rows.select(self._partition(table)).distinct().collect())
+        return sorted(str(value) for (value,) in rows.selectExpr(self._partition(table)).distinct().collect())
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows`. A batch spans few days, so it is written as it lies, without a shuffle."""
+        self.compact(table)
+        self._save(table, self._conform(table, rows).write.mode("append"), self.path(table))
+        self._register(table)
+
+    def import_once(self, table: Table, rows: DataFrame, source: str) -> None:
+        """Add all of `rows` or none, unless those of `source` were added before. Earlier rows are written again."""
         self.recover(table)
-        self._save(table, self._conform(table, rows).write.mode("append"))
+        if source not in (imports := self._state(table).imports):
+            everything = self._conform(table, self.read(table).unionByName(rows))
+            self._switch_to(table, everything, imports=(*imports, source))
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """Make `rows` the whole content of `table`, or of the given partitions. They mustn't be read from it."""
-        self._require_own(table)
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the whole content of `table`, at once and only if all are written. They may be read from it."""
+        self.recover(table)
+        self._switch_to(table, self._cluster(table, rows))
+
+    def merge(self, table: Table, batch: DataFrame) -> None:
+        """Fold `batch` into `table` by its merge rule, without reading it. Late and repeated batches are harmless."""
+        self._add_change(table, batch.sparkSession.sql(combined_sql(table, "{batch}"), batch=batch))
+
+    def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the only rows of `table` under `keys`, without reading it; a key without rows is deleted."""
+        self._add_change(table, rows, keys)
+
+    def compact(self, table: Table) -> None:
+        """Fold the pending changes of `table`, if any, into its stored rows, so that reads are plain scans again."""
         self.recover(table)
-        self._overwrite(table, self._cluster(table, rows), partitions)
+        if self._state(table).changes:
+            self.replace(table, self.read(table))
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """`replace` for rows that were read from `table` itself.
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Make `rows`, which may be read from `table`, the content of some partitions; the others aren't touched.
 
-        Such rows couldn't be computed again from a half-overwritten table. So they are first
+        Such rows couldn't be computed again from half-overwritten partitions. So they are first
         written aside and noted as pending, and `recover` can finish the work after any stop.
         """
-        if not self.exists(table):
-            self.replace(table, rows)
-            return
         self._require_own(table)
+        self.compact(table)
         staging = WorkFolder(self.spark, f"{self.location}/_rewrites", str(table))
         try:
             self._cluster(table, rows).write.parquet(f"{staging}/rows")
@@ -137,62 +163,126 @@ class Warehouse:
 
     def recover(self, table: Table) -> None:
         """Finish a pending rewrite of `table`, if any. What an earlier run wrote aside is left in place."""
-        if note := self._pending(table).read_text():
-            pending = json.loads(note)
-            rows = self.spark.read.schema(table.stored_schema).parquet(pending["rows"])
-            self._overwrite(table, rows, pending["partitions"])
-            self._pending(table).write_text("")
+        if not (note := self._pending(table).read_text()):
+            return
+        pending, path = json.loads(note), self.path(table)
+        rows = self.spark.read.schema(table.stored_schema).parquet(pending["rows"])
+        self._save(table, rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic"), path)
+        # Spark replaces only the partitions that receive rows.
+        for vacated in set(pending["partitions"]).difference(self.partitions_of(table, rows)):
+            self._empty(table).write.mode("overwrite").parquet(f"{path}/{table.partitioning.column}={vacated}")
+        self._pending(table).write_text("")
+        self._register(table)
 
     def append_all(self, batches: Mapping[Table, DataFrame]) -> None:
         """Append to several tables; raises if any write fails."""
         self.run_together(partial(self.append, table, rows) for table, rows in batches.items())
 
-    def run_together(self, writes: Iterable[Callable[[], object]]) -> None:
+    def run_together(self, writes: Iterable[Callable[[], object]]) -> list:
         """Run writes to different tables side by side, so that one's last tasks don't idle the cluster.
 
-        Returns once all have ended and raises the first failure. With `parallel_writes=1` they run
-        in order and stop at the first failure.
+        Returns their results once all have ended, or raises the first failure. With `parallel_writes=1`
+        they run in order and stop at the first failure.
         """
         if self.parallel_writes == 1:
-            for write in writes:
-                write()
-            return
+            return [write() for write in writes]
         with ThreadPoolExecutor(self.parallel_writes) as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
-        for write in started:
-            write.result()
+            inheriting = inheritable_thread_target(self.spark)
+            started = [pool.submit(copy_context().run, inheriting(write)) for write in writes]
+        return [write.result() for write in started]
 
-    def _scan(self, table: Table) -> DataFrame:
+    def _scan(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of `table` with their partition column."""
         if self._pending(table).read_text():
             raise UnfinishedRewrite(f"{table} has a pending rewrite; run its job again or call recover().")
-        if self._adopts(table):
-            return self._conform(table, self.history.read(table)).unionByName(self._stored(table))
-        return self._stored(table)
 
-    def _stored(self, table: Table) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            if partitions is None:
+                return rows
+            values = F.lit(list(partitions)).cast(f"array<{table.partitioning.data_type}>")
+            return rows.where(F.array_contains(values, F.col(table.partitioning.column)))
+
+        state = self._state(table)
+        path = f"{self._home(table)}/{state.folder}"
+        parts = [self._conform(table, self.history.read(table))] if self._adopts(table) else []
+        if SharedPath(self.spark, path).exists():
+            parts.append(self.spark.read.schema(table.stored_schema).parquet(path))
+        rows = union_all(parts or [self._conform(table, self._empty(table))])
+        if state.changes:
+            # A key never leaves its creature's bucket, but a newer row moves it to another day.
+            stored = wanted(rows) if table.partitioning is Partitioning.CREATURE else rows
+            changes = self.spark.read.schema(change_schema(table)).parquet(f"{path}/{_CHANGES}")
+            applied = applied_sql(table, state, "{stored}", "{changes}", self._partition(table))
+            rows = self.spark.sql(applied, stored=stored, changes=changes)
+        return wanted(rows)
+
+    def _switch_to(self, table: Table, rows: DataFrame, **noted) -> None:
+        self._require_own(table)
+        state = self._state(table)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        self._save(table, writer, f"{self._home(table)}/{state.spare_folder}")
+        self._commit(table, replace(state, folder=state.spare_folder, changes=0, replaced_key=(), **noted))
+
+    def _add_change(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        key = () if replaced is None else tuple(replaced.columns)
+        self._require_own(table)
+        self.recover(table)
         if not self.exists(table):
-            return self._conform(table, self._empty(table))
-        return self.spark.read.schema(table.stored_schema).parquet(self.path(table))
+            self.replace(table, rows)
+            return
+        if self._state(table).replaced_key != key:
+            self.compact(table)
+        state, path = self._state(table), self.path(table)
+        batch = self._typed(table, rows).withColumn("is_removal", F.lit(False))
+        if key:
+            batch = batch.unionByName(replaced.withColumn("is_removal", F.lit(True)), allowMissingColumns=True)
+        batch.write.mode("overwrite").parquet(f"{path}/{_CHANGES}/change_no={state.changes}")
+        pending = state.changes + 1
+        self._commit(table, replace(state, changes=pending, replaced_key=key))
+        if pending % _WEIGH_EVERY == 0:
+            share = SharedPath(self.spark, f"{path}/{_CHANGES}").size() / SharedPath(self.spark, path).size()
+            if share >= _COMPACT_AT_SHARE or pending >= _MOST_CHANGES:
+                self.compact(table)
+
+    def _state(self, table: Table) -> TableState:
+        states = (TableState.from_text(self._state_file(table, commit).read_text()) for commit in (0, 1))
+        return max(states, key=lambda state: state.commit)
+
+    def _commit(self, table: Table, state: TableState) -> None:
+        """Make `state` the table's. Two files take turns, so one that is cut off leaves the last state in force."""
+        state = replace(state, commit=state.commit + 1)
+        self._state_file(table, state.commit).write_text(state.to_text())
+        self._register(table)
+
+    def _state_file(self, table: Table, commit: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self._home(table)}/state-{commit % 2}.json")
+
+    def _home(self, table: Table) -> str:
+        return f"{self.location}/{table.layer}/{table.name}"
 
     def _empty(self, table: Table) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.types.items())
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
+    def _typed(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.types.items()))
+
     def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
         """`rows` with the declared columns and types, plus the partition column."""
-        rows = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.types.items()))
-        return rows.withColumn(table.partitioning.column, self._partition(table)) if table.partitioning else rows
+        rows, partition = self._typed(table, rows), self._partition(table)
+        return rows.selectExpr("*", f"{partition} AS {table.partitioning.column}") if partition else rows
 
     def _cluster(self, table: Table, rows: DataFrame) -> DataFrame:
         """Conformed rows, gathered by partition into well-sized files; a large partition gets many tasks."""
         rows = self._conform(table, rows)
         return rows.hint("rebalance", table.partitioning.column) if table.partitioning else rows
 
-    def _partition(self, table: Table) -> Column:
-        if table.partitioning is Partitioning.DAY:
-            return utc_day(table.time_column)
-        buckets = self._buckets()
-        return F.expr(f"int(pmod(xxhash64(creature_id div {buckets * _ID_RUN_PER_BUCKET}), {buckets}))")
+    def _partition(self, table: Table) -> str | None:
+        """SQL for the partition of a row."""
+        if table.partitioning is Partitioning.CREATURE:
+            buckets = self._buckets()
+            return f"int(pmod(xxhash64(creature_id div {buckets * _ID_RUN_PER_BUCKET}), {buckets}))"
+        return utc_day_sql(table.time_column) if table.partitioning else None
 
     def _buckets(self) -> int:
         with self._settings_lock:
@@ -203,27 +293,23 @@ class Warehouse:
                 setting.write_text(count)
             return int(count)
 
-    def _overwrite(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None) -> None:
-        writer = rows.write.mode("overwrite")
-        if partitions is None:
-            self._save(table, writer.option("partitionOverwriteMode", "static"))
-            return
-        old_files = set(self._stored(table).inputFiles())
-        self._save(table, writer.option("partitionOverwriteMode", "dynamic"))
-        # Spark replaces only the partitions that receive rows. Any other still has its old files.
-        unchanged = {file.split("/")[-2] for file in old_files.intersection(self._stored(table).inputFiles())}
-        for folder in unchanged.intersection(f"{table.partitioning.column}={value}" for value in partitions):
-            self._empty(table).write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
-            self._register(table)
-
-    def _save(self, table: Table, writer: DataFrameWriter) -> None:
-        writer.parquet(self.path(table), partitionBy=table.partitioning.column if table.partitioning else None)
-        self._register(table)
+    def _save(self, table: Table, writer: DataFrameWriter, path: str) -> None:
+        writer.parquet(path, partitionBy=table.partitioning.column if table.partitioning else None)
 
     def _register(self, table: Table) -> None:
-        if self.catalog_prefix is not None:
-            self.create_layers([table.layer])
-            register_table(self.spark, f"{self.catalog_prefix}{table.layer}", table, self.path(table))
+        """List `table` as a view of its present folder, so that SQL users too see it switch at once."""
+        if self.catalog_prefix is None:
+            return
+        self.create_layers([table.layer])
+        state, path = self._state(table), self.path(table)
+        name = f"`{self.catalog_prefix}{table.layer}`.{table.name}"
+        stored, changes = f"{name}__{state.folder}", f"{name}__{state.folder}_changes"
+        register_folder(self.spark, stored, table.stored_schema, table.partitioning and table.partitioning.column, path)
+        query = f"SELECT * FROM {stored}"
+        if state.changes:
+            register_folder(self.spark, changes, change_schema(table), "change_no", f"{path}/{_CHANGES}")
+            query = applied_sql(table, state, stored, changes, self._partition(table))
+        register_view(self.spark, name, query)
 
     def _pending(self, table: Table) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/_rewrites/{table}.json")

@@ -23,11 +23,12 @@ def replay(folder: TableFolder, table: Table, batches: int = 3) -> DataFrame:
     A stream advances by whole files, so a table with too few is first cut up, in its row order.
     """
     rows, path = folder.read(table), folder.path(table)
-    if len(rows.inputFiles()) < max(batches, 2):
+    row_count, files = rows.selectExpr("count(*)", "count(DISTINCT _metadata.file_path)").first()
+    if files < max(batches, 2):
         path = f"{scratch_folder(folder.spark, 'feed')}/rows"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-        rows = folder.spark.read.schema(table.schema).parquet(path)
-    return arrivals(folder.spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+        rows.write.option("maxRecordsPerFile", math.ceil(row_count / batches)).parquet(path)
+        files = folder.spark.read.schema(table.schema).parquet(path).select("_metadata.file_path").distinct().count()
+    return arrivals(folder.spark, path, table, max(math.ceil(files / batches), 1))
 
 
 def start(

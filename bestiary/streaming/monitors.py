@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bestiary.functions.times import utc_hour
-from bestiary.sources.upserts import merge
+from bestiary.operators.joins import matching
+from bestiary.sources.scratch import materialize
 from bestiary.sources.warehouse import Warehouse
 from bestiary.streaming.feeds import start
 from bestiary.tables import FETCH_HEALTH, LOAD_LAG, RESPONSE_LOG
@@ -16,15 +17,19 @@ from bestiary.tables import FETCH_HEALTH, LOAD_LAG, RESPONSE_LOG
 def follow_fetch_health(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the requests, failures and bytes per hour and kind of resource; copies count once.
 
-    Counters can't be added to twice, so each response is logged once, without its body, and the days
+    Counters can't be added to twice, so each response is logged once, without its body, and the hours
     that a batch falls into are recounted from the log.
     """
 
     def apply(batch: DataFrame) -> None:
-        days = warehouse.partitions_of(RESPONSE_LOG, batch)
-        unseen = batch.distinct().join(warehouse.read(RESPONSE_LOG, days), "response_id", "left_anti")
-        warehouse.append(RESPONSE_LOG, unseen)
-        warehouse.replace(FETCH_HEALTH, _hourly_health(warehouse.read(RESPONSE_LOG, days)), days)
+        hours = materialize(_with_hour(batch).select("hour_start").distinct())
+        days = warehouse.partitions_of(FETCH_HEALTH, hours)
+
+        def logged() -> DataFrame:
+            return matching(_with_hour(warehouse.read(RESPONSE_LOG, days)), hours)
+
+        warehouse.append(RESPONSE_LOG, batch.distinct().join(logged(), "response_id", "left_anti"))
+        warehouse.replace_keys(FETCH_HEALTH, hours, _hourly_health(logged()))
 
     entries = responses.withColumn("body_bytes", F.expr("coalesce(octet_length(body), 0L)"))
     return start(entries.select(*RESPONSE_LOG.columns), warehouse, str(FETCH_HEALTH), apply, interval)
@@ -38,18 +43,10 @@ def follow_load_lag(
     The streams are united rather than joined: either side may come first, and two minima per
     creature are all that has to be remembered.
     """
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        firsts = rows.groupBy("creature_id").agg(
-            F.expr("min(first_indexed_at) AS first_indexed_at"), F.expr("min(first_loaded_at) AS first_loaded_at")
-        )
-        lag_micros = F.unix_micros("first_loaded_at") - F.unix_micros("first_indexed_at")
-        return firsts.withColumn("lag_seconds", lag_micros / 1e6)
-
     indexed = index.selectExpr("creature_id", "fetched_at AS first_indexed_at")
     loaded = details.selectExpr("creature_id", "fetched_at AS first_loaded_at")
     sightings = indexed.unionByName(loaded, allowMissingColumns=True).where("creature_id IS NOT NULL")
-    return start(sightings, warehouse, str(LOAD_LAG), partial(merge, warehouse, LOAD_LAG, combine=earliest), interval)
+    return start(sightings, warehouse, str(LOAD_LAG), partial(warehouse.merge, LOAD_LAG), interval)
 
 
 def backlog(warehouse: Warehouse) -> DataFrame:
@@ -57,8 +54,12 @@ def backlog(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LOAD_LAG).where("first_indexed_at IS NOT NULL")
 
 
+def _with_hour(responses: DataFrame) -> DataFrame:
+    return responses.withColumn("hour_start", utc_hour("received_at"))
+
+
 def _hourly_health(log: DataFrame) -> DataFrame:
-    return log.groupBy(utc_hour("received_at").alias("hour_start"), "resource_kind").agg(
+    return log.groupBy("hour_start", "resource_kind").agg(
         F.expr("count(*) AS response_count"),
         F.expr("count_if(http_status = 200) AS ok_count"),
         F.expr("count_if(http_status <> 200) AS error_count"),

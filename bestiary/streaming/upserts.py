@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bestiary.jobs.incremental import merge_into_silver
+from bestiary.operators.joins import matching
 from bestiary.plans import marts, reports
-from bestiary.plans.silver import current_rows
 from bestiary.plans.type_chart import TypeChart
 from bestiary.sources.scratch import materialize
-from bestiary.sources.upserts import merge
 from bestiary.sources.warehouse import Warehouse
 from bestiary.streaming.feeds import start
-from bestiary.tables import MOVE_SIGHTINGS, QUADRUPLE_WEAKNESSES, STATS, STATS_PIVOT, TYPES, Table
+from bestiary.tables import MOVE_SIGHTINGS, QUADRUPLE_WEAKNESSES, STATS, STATS_PIVOT, TYPES, Partitioning, Table
 
 
 def follow_silver(rows: DataFrame, warehouse: Warehouse, table: Table, interval: str | None = None) -> StreamingQuery:
@@ -26,15 +25,8 @@ def follow_silver(rows: DataFrame, warehouse: Warehouse, table: Table, interval:
 
 def follow_move_sightings(moves: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each distinct way of learning a move, with the times it was first and last fetched."""
-
-    def widest(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(*MOVE_SIGHTINGS.key).agg(
-            F.expr("min(first_fetched_at) AS first_fetched_at"), F.expr("max(fetched_at) AS fetched_at")
-        )
-
     sightings = moves.withColumn("first_fetched_at", F.col("fetched_at"))
-    apply = partial(merge, warehouse, MOVE_SIGHTINGS, combine=widest)
-    return start(sightings, warehouse, str(MOVE_SIGHTINGS), apply, interval)
+    return start(sightings, warehouse, str(MOVE_SIGHTINGS), partial(warehouse.merge, MOVE_SIGHTINGS), interval)
 
 
 def follow_stats_pivot(
@@ -64,16 +56,18 @@ def _follow_mart(
     build: Callable[[DataFrame], DataFrame],
     interval: str | None,
 ) -> StreamingQuery:
-    """Merge each batch into the mart's own copy of the current rows, and rebuild the buckets it touched.
+    """Merge each batch into the mart's own copy of the current rows, and upsert the creatures it touched.
 
-    That copy is partitioned by creature, as the mart is, so no batch reads the other buckets. Every
-    start first merges in what silver holds, so the mart keeps what batch loads have brought.
+    That copy is partitioned by creature, so no batch reads the other buckets. Every start first merges
+    in what silver holds, so the mart keeps what batch loads have brought.
     """
-    state = replace(table, layer="ops", name=f"{mart.name}_state", partitioning=mart.partitioning)
+    state = replace(table, layer="ops", name=f"{mart.name}_state", partitioning=Partitioning.CREATURE)
 
     def apply(batch: DataFrame) -> None:
-        buckets = merge(warehouse, state, batch, partial(current_rows, table=table))
-        warehouse.replace(mart, build(warehouse.read(state, buckets)), buckets)
+        warehouse.merge(state, batch)
+        touched = materialize(batch.select("creature_id").distinct())
+        their_rows = matching(warehouse.read(state, warehouse.partitions_of(state, touched)), touched)
+        warehouse.replace_keys(mart, touched, build(their_rows))
 
     if warehouse.exists(table.silver):
         apply(warehouse.read(table.silver))

@@ -24,6 +24,7 @@ class Table:
     """A table's declaration.
 
     `schema` is Spark DDL with scalar columns only. Day partitions follow the UTC day of `time_column`.
+    `merged_by` holds the SQL aggregates that reduce the rows of a key to one; without any, the newest wins.
     """
 
     layer: str
@@ -32,6 +33,7 @@ class Table:
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     time_column: str = "fetched_at"
+    merged_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -63,6 +65,16 @@ class Table:
         """The current-state table that is built from this history table."""
         return replace(self, layer="silver")
 
+    @property
+    def withdrawn(self) -> "Table":
+        """The table that keeps the rows which rollbacks took out of this one."""
+        return replace(self, layer="withdrawn")
+
+    @property
+    def label(self) -> str:
+        """The name in reports: `silver_moves` for silver.creature_moves, `gold_complete` for gold.complete."""
+        return f"{self.layer}_{self.name.rpartition('_')[2] if self.layer == 'silver' else self.name}"
+
 
 # Responses of the REST API, as they were received.
 
@@ -163,9 +175,10 @@ MOVE_SIGHTINGS = Table(
     " first_fetched_at timestamp, fetched_at timestamp",
     MOVES.key,
     Partitioning.CREATURE,
+    merged_by=("min(first_fetched_at) AS first_fetched_at", "max(fetched_at) AS fetched_at"),
 )
 
-# Gold: marts for reports. Those that are also updated in place are partitioned by creature.
+# Gold: marts for reports.
 
 WEAKNESS_MATRIX = Table(
     "gold",
@@ -179,7 +192,6 @@ COMPLETE = Table(
     "creature_id bigint, species_name string, generation string, color string, shape string, habitat string,"
     " height bigint, weight bigint, base_experience bigint, primary_type string, secondary_type string, bst bigint",
     ("creature_id",),
-    Partitioning.CREATURE,
 )
 EVOLUTION = Table("gold", "evolution", "chain_id bigint, creature_id bigint, species_name string, stage bigint")
 STATS_PIVOT = Table(
@@ -188,7 +200,6 @@ STATS_PIVOT = Table(
     "creature_id bigint, species_name string, hp bigint, attack bigint, defense bigint, special_attack bigint,"
     " special_defense bigint, speed bigint, bst bigint",
     ("creature_id",),
-    Partitioning.CREATURE,
 )
 GOLD_TABLES = (WEAKNESS_MATRIX, COMPLETE, EVOLUTION, STATS_PIVOT)
 
@@ -197,7 +208,6 @@ QUADRUPLE_WEAKNESSES = Table(
     "quadruple_weaknesses",
     "creature_id bigint, attacker string",
     ("creature_id", "attacker"),
-    Partitioning.CREATURE,
 )
 MOVE_SKETCHES = Table(
     "gold",
@@ -247,7 +257,13 @@ LOAD_LAG = Table(
     "creature_id bigint, first_indexed_at timestamp, first_loaded_at timestamp, lag_seconds double",
     ("creature_id",),
     Partitioning.CREATURE,
+    merged_by=(
+        "min(first_indexed_at) AS first_indexed_at",
+        "min(first_loaded_at) AS first_loaded_at",
+        "(unix_micros(min(first_loaded_at)) - unix_micros(min(first_indexed_at))) / 1e6 AS lag_seconds",
+    ),
 )
+CHAIN_RELOADS = Table("ops", "chain_reloads", "chain_id bigint, fetched_at timestamp", ("chain_id",))
 
 ALL_TABLES = (
     ANSWERS,
@@ -263,4 +279,6 @@ ALL_TABLES = (
     RESPONSE_LOG,
     FETCH_HEALTH,
     LOAD_LAG,
+    CHAIN_RELOADS,
+    *(table.withdrawn for table in BRONZE_TABLES),
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bestiary import TableFolder, Warehouse
 from bestiary.functions.times import instant
 from bestiary.jobs import exports, maintenance
-from bestiary.jobs.incremental import update_layers, update_move_sketches
+from bestiary.jobs.incremental import merge_into_silver, update_layers, update_move_sketches
 from bestiary.jobs.ingest import Loader
 from bestiary.jobs.layers import rebuild_gold, rebuild_silver
 from bestiary.plans.estimates import move_learners
@@ -111,6 +111,10 @@ def test_repair_replaces_reloaded_chains_and_keeps_the_others(spark, tmp_path):
     for _ in range(2):
         assert bag(maintenance.repair_chain_ends(Loader(warehouse, RecordedApi(folder), march(31)))) == {repaired: 2}
         assert bag(warehouse.read(CHAINS.silver)) == bag([repaired, whole, without_document])
+    rebuild_silver(warehouse, [CHAINS])
+    assert bag(warehouse.read(CHAINS.silver)) == bag([repaired, whole, without_document])
+    merge_into_silver(warehouse, CHAINS, folder.read(CHAINS))
+    assert bag(warehouse.read(CHAINS.silver)) == bag([repaired, whole, without_document])
 
 
 def test_compaction_keeps_the_ends_of_each_unchanged_stretch(spark, warehouse):

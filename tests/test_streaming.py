@@ -49,8 +49,8 @@ class StopsAfterWriting(Warehouse):
         super().__init__(warehouse.spark, warehouse.location)
         self.fatal = str(table)
 
-    def _save(self, table, writer):
-        super()._save(table, writer)
+    def _register(self, table):
+        super()._register(table)
         if str(table) == self.fatal:
             raise OSError("stopped for the test")
 

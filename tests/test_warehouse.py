@@ -8,12 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bestiary import TableFolder, Warehouse
+from bestiary.functions.times import instant
 from bestiary.jobs.incremental import merge_into_silver
-from bestiary.jobs.layers import create_layers
-from bestiary.sources.scratch import materialize, temporary_results
-from bestiary.sources.upserts import replace_keys
+from bestiary.jobs.layers import create_layers, import_history, rebuild_gold
+from bestiary.sources.scratch import materialize, measured, temporary_results
 from bestiary.sources.warehouse import UnfinishedRewrite
-from bestiary.tables import QUADRUPLE_WEAKNESSES, RELATIONS, TYPES
+from bestiary.tables import LOAD_LAG, QUADRUPLE_WEAKNESSES, RELATIONS, TYPES
 from tests.helpers import bag, configured, data_files, frame, march, stored_partitions, write_folder
 
 SILVER = TYPES.silver
@@ -72,53 +72,112 @@ def test_an_adopted_history_is_appended_to_but_never_changed(spark, tmp_path):
         warehouse.replace(TYPES, frame(spark, TYPES, []))
 
 
-def test_merge_rewrites_only_touched_days_and_empties_vacated_ones(spark, warehouse):
+def test_a_merge_moves_keys_between_days_and_rewrites_no_file(spark, warehouse):
     warehouse.replace(SILVER, frame(spark, TYPES, ROWS))
-    untouched = {file for file in data_files(warehouse, SILVER) if "03-02" in file}
+    untouched = data_files(warehouse, SILVER)
     newer, late = (None, None, 2, march(5)), (1, "leaf", 9, march(1))
     for _ in range(2):
         merge_into_silver(warehouse, TYPES, frame(spark, TYPES, [newer, late]))
         assert bag(warehouse.read(SILVER)) == bag([*ROWS[:2], newer])
     assert untouched <= data_files(warehouse, SILVER)
+    assert bag(warehouse.read(SILVER, ["2025-03-03", "2025-03-05"])) == bag([newer])
 
 
-def test_replace_keys_inserts_and_deletes_within_their_buckets(spark, warehouse):
+def test_merging_scattered_keys_into_a_large_table_writes_little(spark, warehouse):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in Path(warehouse.location.removeprefix("file:")).rglob("*.parquet"))
+
+    def versions(step, day):
+        values = "id AS creature_id", "'leaf' AS type_name", f"xxhash64(id, {day}) AS slot"
+        return spark.range(0, 500_000, step).selectExpr(*values).withColumn("fetched_at", instant(march(day)))
+
+    warehouse.replace(SILVER, versions(1, 1))
+    before = stored_bytes()
+    merge_into_silver(warehouse, TYPES, versions(5_000, 2))
+    assert stored_bytes() - before < 20_000 < before / 100
+    assert (warehouse.read(SILVER).count(), warehouse.read_since(SILVER, march(2)).count()) == (500_000, 100)
+
+
+def test_changes_that_pile_up_are_compacted(spark, warehouse):
+    rows = [(key, march(1), None, None) for key in range(9)]
+    for row in rows:
+        warehouse.merge(LOAD_LAG, frame(spark, LOAD_LAG, [row]))
+    assert not any("_changes" in file for file in data_files(warehouse, LOAD_LAG))
+    # Opened with another bucket count, which mustn't move any key.
+    reopened = Warehouse(spark, warehouse.location, buckets=7)
+    assert bag(reopened.read(LOAD_LAG, reopened.partitions_of(LOAD_LAG, frame(spark, LOAD_LAG, rows)))) == bag(rows)
+
+
+def test_merges_and_replacements_apply_in_order_also_for_sql_users(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, catalog_prefix="changed_")
+    newer, older, oldest = [(1, "leaf", day, march(day)) for day in (9, 5, 1)]
+    warehouse.replace(SILVER, frame(spark, TYPES, ROWS))
+    warehouse.merge(SILVER, frame(spark, TYPES, [newer]))
+    for row in (older, oldest):
+        warehouse.replace_keys(SILVER, frame(spark, "creature_id bigint", [(1,), (None,)]), frame(spark, TYPES, [row]))
+        assert bag(spark.table("changed_silver.creature_types").drop("fetched_date")) == bag([row, ROWS[1]])
+    warehouse.merge(SILVER, frame(spark, TYPES, [older]))
+    assert bag(spark.table("changed_silver.creature_types").drop("fetched_date")) == bag([older, ROWS[1]])
+
+
+def test_replace_keys_inserts_and_deletes_without_rewriting_a_file(spark, warehouse):
     table = QUADRUPLE_WEAKNESSES
     rows = [(key, "fire") for key in range(10_000)]
     warehouse.replace(table, frame(spark, table, rows))
     before = data_files(warehouse, table)
-    # Opened with another bucket count, which mustn't move any key.
-    reopened = Warehouse(spark, warehouse.location, buckets=7)
-    replace_keys(reopened, table, frame(spark, "creature_id bigint", [(0,), (1,)]), frame(spark, table, [(1, "ice")]))
+    warehouse.replace_keys(table, frame(spark, "creature_id bigint", [(0,), (1,)]), frame(spark, table, [(1, "ice")]))
     assert bag(warehouse.read(table)) == bag([(1, "ice"), *rows[2:]])
-    assert len(before & data_files(warehouse, table)) == len(before) - 1 == 3
+    assert before < data_files(warehouse, table)
 
 
-def test_a_rewrite_that_fails_while_computing_leaves_the_table_alone(spark, warehouse):
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace(SILVER, frame(spark, TYPES, ROWS))
-    with pytest.raises(PySparkException):
-        warehouse.rewrite(SILVER, warehouse.read(SILVER).withColumn("slot", F.raise_error("type_name")))
+    failing = warehouse.read(SILVER).withColumn("slot", F.raise_error("type_name").cast("bigint"))
+    for write in (warehouse.replace, warehouse.merge, lambda *what: warehouse.rewrite(*what, ["2025-03-02"])):
+        with pytest.raises(PySparkException):
+            write(SILVER, failing)
+        assert bag(warehouse.read(SILVER)) == bag(ROWS)
+
+
+def test_a_state_file_that_is_cut_off_leaves_the_last_content_in_force(spark, warehouse):
+    for rows in (ROWS, ROWS[:1]):
+        warehouse.replace(SILVER, frame(spark, TYPES, rows))
+    newest = warehouse._state_file(SILVER, 2)
+    newest.write_text(newest.read_text()[:-5])
     assert bag(warehouse.read(SILVER)) == bag(ROWS)
 
 
-def test_a_merge_that_stops_with_partitions_half_replaced_is_finished_later(spark, warehouse, monkeypatch):
-    warehouse.replace(SILVER, frame(spark, TYPES, ROWS))
-    batch = [(3, "wave", 1, march(2, 1))]
+def test_marts_are_not_built_from_silver_that_never_was(warehouse):
+    with pytest.raises(LookupError, match="not been built"):
+        rebuild_gold(warehouse)
+
+
+def test_a_second_import_adds_nothing(spark, warehouse, tmp_path):
+    export = TableFolder(spark, write_folder(tmp_path / "export", {TYPES: ROWS * 2}))
+    warehouse.append(TYPES, frame(spark, TYPES, ROWS[:1]))
+    for _ in range(2):
+        import_history(warehouse, export, [TYPES])
+        assert bag(warehouse.read(TYPES)) == bag(ROWS * 2 + ROWS[:1])
+
+
+def test_a_rewrite_that_stops_with_partitions_half_replaced_is_finished_later(spark, warehouse, monkeypatch):
+    warehouse.append(TYPES, frame(spark, TYPES, ROWS))
+    days = ["2025-03-02", "2025-03-03"]
 
     def lose_the_day_and_stop(*_):
-        for file in Path(warehouse.path(SILVER).removeprefix("file:")).glob("fetched_date=2025-03-02/*.parquet"):
+        for file in Path(warehouse.path(TYPES).removeprefix("file:")).glob("fetched_date=2025-03-02/*.parquet"):
             file.unlink()
         raise OSError("stopped for the test")
 
     monkeypatch.setattr(warehouse, "_save", lose_the_day_and_stop)
     with pytest.raises(OSError):
-        merge_into_silver(warehouse, TYPES, frame(spark, TYPES, batch))
+        warehouse.rewrite(TYPES, warehouse.read(TYPES, days).where("creature_id = 2"), days)
 
     restarted = Warehouse(spark, warehouse.location)
     with pytest.raises(UnfinishedRewrite):
-        restarted.read(SILVER)
-    merge_into_silver(restarted, TYPES, frame(spark, TYPES, batch))
-    assert bag(restarted.read(SILVER)) == bag(ROWS + batch)
+        restarted.read(TYPES)
+    restarted.recover(TYPES)
+    assert bag(restarted.read(TYPES)) == bag(ROWS[:2])
 
 
 def test_a_failed_write_is_raised_after_the_others_end(spark, warehouse):
@@ -143,3 +202,11 @@ def test_intermediate_results_are_fixed_and_lie_in_the_checkpoint_folder(spark):
         assert all(file.is_relative_to(root.removeprefix("file:")) and file.exists() for file in files)
     assert files and not any(file.exists() for file in files)
     assert fixed.count() == 3
+
+
+def test_results_are_measured_as_they_are_written_and_can_outlast_their_block(spark):
+    with temporary_results() as keep:
+        rows, count, greatest = measured(spark.range(4), "count(*)", "max(id)")
+        assert measured(rows.where("false"), "count(*)", "max(id)")[1:] == (0, None)
+        kept = keep(rows)
+    assert (count, greatest, kept.count()) == (4, 3, 4)
