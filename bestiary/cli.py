@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bestiary import queries
-from bestiary.jobs import incremental, layers, maintenance
+from bestiary.jobs import corrections, incremental, layers, maintenance
 from bestiary.jobs.exports import export_creatures
 from bestiary.jobs.full_run import run_warehouse
 from bestiary.jobs.ingest import Loader
@@ -124,6 +124,22 @@ def _update(spark: SparkSession, args: Namespace) -> None:
     incremental.update_layers(_warehouse(spark, args), args.since)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append the documents in a folder of landed responses that differ from their loaded creature's last fetch."""
+    responses = TableFolder(spark, args.folder).read(DOCUMENT_RESPONSES)
+    return corrections.refresh_changed_details(_warehouse(spark, args), responses, args.run_time)
+
+
+def _retype(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Carry changed damage relations through bronze and silver into the weakness mart."""
+    return corrections.propagate_type_changes(_loader(spark, args))
+
+
+def _rollback(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw the loads of a period from all layers; their rows are kept in the layer withdrawn."""
+    corrections.roll_back(_warehouse(spark, args), args.start, args.end)
+
+
 def _sketch(spark: SparkSession, args: Namespace) -> None:
     """Store the daily move sketches that the report approx_move_learners reads."""
     incremental.update_move_sketches(_warehouse(spark, args), args.since)
@@ -230,6 +246,11 @@ def _parser() -> ArgumentParser:
     add("silver", _silver, stored)
     add("gold", _gold, stored)
     add("update", _update, stored).add_argument("--since", type=datetime.fromisoformat, required=True)
+    add("refresh", _refresh, stored, timed, result).add_argument("folder")
+    add("retype", _retype, loading, result)
+    rollback = add("rollback", _rollback, stored)
+    rollback.add_argument("--start", type=datetime.fromisoformat, required=True, help="the first instant to withdraw")
+    rollback.add_argument("--end", type=datetime.fromisoformat, required=True, help="the first instant to keep")
     add("sketch", _sketch, stored).add_argument("--since", type=datetime.fromisoformat, help="default: all days")
     add("replay", _replay, stored, result)
     add("repair-chains", _repair_chains, loading, result)
