@@ -53,11 +53,17 @@ def comparable(name, table):
     return rows if name.startswith(ORDERED) else bag(rows)
 
 
+def kind_of(data_type):
+    """A type without the zone in which an engine happens to show its instants."""
+    return "instant" if getattr(data_type, "tz", None) else str(data_type)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
 def test_query_equals_its_sql(results, folders, name, tables):
     expected = run_sql(sql_beside(QUERIES[name]), folders[tables])
     actual = results[name, tables].result()
     assert actual.column_names == expected.column_names
+    assert list(map(kind_of, actual.schema.types)) == list(map(kind_of, expected.schema.types))
     assert comparable(name, actual) == comparable(name, expected)
     assert tables == "empty" or actual.num_rows > 0
