@@ -32,11 +32,16 @@ _FURNITURE_ROLES = frozenset(
 _FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie"
     " cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup"
-    " promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar"
+    " widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 # A class that starts with one of these words describes the element's surroundings or topic, as `has-sidebar` does.
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# Words that may go with a furniture name in an id. In an article, any other makes it a topic, as in `menu-ideas`.
+_ID_FILLERS = frozenset("area bar block bottom box container list section slot top wrapper".split())
+# Within these, classes name parts of a table or of highlighted code.
+_SELF_DESCRIBING = ("code", "pre", "thead")
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?"""
@@ -136,7 +141,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
                 close(name)
             parent = stack[-1]
             block = name if name in PROSE or name in LAYOUT else parent.block
-            role = _role(name, content, open_names["article"] > 0)
+            role = _role(name, content, open_names)
             elements.append(_Element(name, parent, block, parent.linked or name == "a", role))
             events.append((elements[-1], name, ""))
             if what == "open" and name not in _VOID and not (content.endswith("/") and name not in INLINE):
@@ -152,29 +157,39 @@ def _decoded(text: str) -> str:
     return unescape(text)
 
 
-def _role(name: str, attribute_text: str, within_article: bool) -> str:
+def _role(name: str, attribute_text: str, open_names: Counter) -> str:
     """`furniture`, `suspect` (furniture unless it wraps the article), `article`, `main` or nothing."""
     if name in ("html", "body"):
         return ""
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-    role = attributes.get("role", "").lower()
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    if name in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden or _HIDING_STYLE.search(attributes.get("style", "")):
+    role, style = attributes.get("role", "").lower(), attributes.get("style", "")
+    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDING_STYLE.search(style)
+    if name in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden:
         return "furniture"
     if "main" in (name, role):
         return "main"
-    names = set()
-    for label in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        parts = [part.lower() for part in _NAME_PART.findall(label)]
-        if _QUALIFIERS.isdisjoint(parts[:-1]):
-            names.update(parts)
-    if name == "form" or names & _FURNITURE_NAMES or (name == "article" and within_article):
+    names = _given_names(attributes, open_names) if attributes else set()
+    if name == "form" or names & _FURNITURE_NAMES or (name == "article" and open_names["article"]):
         return "suspect"
     if "article" in (name, role) or attributes.get("itemprop") == "articleBody":
         return "article"
     return "main" if names & _ARTICLE_NAMES and name in LAYOUT else ""
 
 
+def _given_names(attributes: dict[str, str], open_names: Counter) -> set[str]:
+    """The words in an element's classes and id that say what the element is."""
+
+    def words_of(label: str) -> list[str]:
+        return [part.lower() for part in _NAME_PART.findall(label)]
+
+    if any(open_names[name] for name in _SELF_DESCRIBING):
+        return set()
+    labels, identity = list(map(words_of, attributes.get("class", "").split())), words_of(attributes.get("id", ""))
+    if not open_names["article"] or set(identity) - _ID_FILLERS <= _FURNITURE_NAMES:
+        labels.append(identity)
+    return {word for label in labels if _QUALIFIERS.isdisjoint(label[:-1]) for word in label}
+
+
 def _count_words(elements: list[_Element], events: list[tuple[_Element, str, str]]) -> int:
     """Give each element its words and headline, descendants included and furniture not. Returns the page's words."""
     for element in elements:

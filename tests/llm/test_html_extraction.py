@@ -23,23 +23,25 @@ FIRST, SECOND, CHATTER = prose(40, 1), prose(30, 2), prose(300, 3)
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "<ul>" + '<li><a href="/x">Some link</a></li>' * 6 + "</ul>"
 LAYOUTS = {
-    "semantic": f"<header>Site</header><nav>{LINKS}</nav><main><article>{BODY}</article><aside>{CHATTER}</aside></main>",
+    "semantic": f"<header>Site</header><nav>{LINKS}</nav><main><article>{BODY}</article><aside>{CHATTER}</aside>",
     "classes": f'<div id="topMenu">{LINKS}</div><div class="post">{BODY}</div><div class="comments">{CHATTER}</div>',
     "no marks": f"<div><div>{LINKS}</div></div><div>{BODY}</div><div>{LINKS}</div><div>Copyright by us</div>",
-    "tables": f"<table><tr><td><div>{LINKS}</div><td><div>{BODY}</div></table><div><div>All rights reserved</div></div>",
+    "tables": f"<table><tr><td><div>{LINKS}</div><td><div>{BODY}</div></table><div><div>All rights reserved",
     "interrupted": (
         f'<article><p>{FIRST}<p class="ad-slot">Buy now<form><label>Mail</label><input></form>'
         f'<script>x = "</p><p>no"</script><!-- <p>no --><div hidden>no</div><p>{SECOND}</article>'
     ),
     "comments as articles": f'<article>{BODY}<article>Nice</article></article><div id="comments"><article>{CHATTER}',
-    "wrapped": f'<form><div class="has-sidebar"><main>{BODY}</main><div class="cookie-notice">Accept</div></div></form>',
+    "wrapped": f'<form><div class="has-sidebar"><main>{BODY}</main><div class="cookie-notice">Accept</div></form>',
+    "topics": f'<article><p id="social-life">{FIRST}<pre><span class="comment">{SECOND}</pre><p id="ad-slot-1">Buy',
     "unnamed chatter": f"<article>{BODY}</article><div><p>{CHATTER}</p></div>",
 }
 
 
 @pytest.fixture(scope="module")
 def model(spark, data_root):
-    return fit_content_model(label_by_markup(queries.read_table(spark, str(data_root / "sf0.01"), "pages"), max_pages=80))
+    crawl = queries.read_table(spark, str(data_root / "sf0.01"), "pages")
+    return fit_content_model(label_by_markup(crawl, max_pages=80))
 
 
 @settings(max_examples=300)
