@@ -74,7 +74,8 @@ def schedule_mix(sized: DataFrame, targets: DataFrame, *, block_size: int = 2048
     quotas = quotas.withColumn("blocks", F.expr(f"(quota + {block_size - 1}) div {block_size}"))
     # A source's first lattice point also serves as its key, which is never null.
     quotas, slot_count = measured(with_position(quotas, ["source"], "first_point", "blocks"), "sum(blocks)")
-    spans = _block_spans(sized, quotas, block_size, seed).join(_slots(quotas, slot_count or 0), ["first_point", "block"])
+    slots = _slots(quotas, slot_count or 0)
+    spans = _block_spans(sized, quotas, block_size, seed).join(slots, ["first_point", "block"])
     return spans.select("slot", "slot_offset", "source", "row_no", "doc_id", "epoch", "start", "length")
 
 

@@ -91,7 +91,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     own; of several, the one with the largest id. It is null for other captures and if there is none.
     """
     captures = materialize(captures)
-    keys = {"digest": F.col("response.payload_digest"), "uri": F.coalesce("response.refers_to_uri", "response.target_uri")}
+    uri = F.coalesce("response.refers_to_uri", "response.target_uri")
+    keys = {"digest": F.col("response.payload_digest"), "uri": uri}
     is_revisit = F.col("response.record_type").eqNullSafe("revisit")
     revisits = captures.where(is_revisit).withColumns(keys)
     responses = captures.where("response.record_type = 'response'").withColumns(keys)

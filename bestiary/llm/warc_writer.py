@@ -39,9 +39,8 @@ def write_archives(
     eligible = rows.where(F.octet_length("payload") >= revisit_from_bytes).groupBy("content")
     shared = eligible.agg(F.expr("count(*) AS copies"), F.expr("max(struct(page_id, url)) AS best")).where("copies > 1")
     originals = shared.selectExpr("content", "best.page_id AS original_id", "best.url AS original_url")
-    planned = join_on_values(rows, broadcast_if_small(originals), ["content"], "left").selectExpr(
-        "page_id", "url", "payload", "original_url", "original_id IS NOT NULL AND NOT page_id <=> original_id AS revisits"
-    )
+    planned = join_on_values(rows, broadcast_if_small(originals), ["content"], "left").drop("content")
+    planned = planned.withColumn("revisits", F.expr("original_id IS NOT NULL AND NOT page_id <=> original_id"))
     date = as_utc(captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def to_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,8 +58,9 @@ def write_archives(
 def _archives(captures: Iterator[bytes], date: str, file_bytes: int) -> Iterator[bytes]:
     """Whole files: a `warcinfo` record, then captures until the size is reached."""
     for first in captures:
-        headers = {"WARC-Type": "warcinfo", "WARC-Record-ID": _new_id(), "WARC-Date": date, "Content-Type": _FIELDS_TYPE}
-        archive = bytearray(encode_record(headers, field_lines({"format": "WARC File Format 1.1"})) + first)
+        headers = {"WARC-Type": "warcinfo", "WARC-Record-ID": _new_id(), "WARC-Date": date}
+        info = encode_record(headers | {"Content-Type": _FIELDS_TYPE}, field_lines({"format": "WARC File Format 1.1"}))
+        archive = bytearray(info + first)
         while len(archive) < file_bytes and (capture := next(captures, None)):
             archive += capture
         yield bytes(archive)

@@ -32,7 +32,8 @@ def test_odd_urls_without_any_labels(spark):
         "http://a.com:80/de/": ("a.com:80", "/de/", None, "allow"),
         f"http://org{long}": ("org", long, "org/", "allow"),
     }
-    judged = judge_urls(pages(spark, [(None, url, None) for url in expected] * 2), frame(spark, OUTCOMES, []), queries.URL_RULES)
+    crawl = pages(spark, [(None, url, None) for url in expected] * 2)
+    judged = judge_urls(crawl, frame(spark, OUTCOMES, []), queries.URL_RULES)
     assert bag(judged.select("host", "path", "rule", "verdict")) == bag([*expected.values()] * 2)
 
 
@@ -53,7 +54,7 @@ def test_a_host_inherits_a_reputation_until_it_has_earned_its_own(spark):
         "unheard.example/": "allow",
         "tie.example/ab": "block",
     }
-    rules = [Rule("allow", "spam.test", "/pardon"), Rule("allow", "tie.example", "/a"), Rule("block", "tie.example", "/a")]
+    rules = [Rule("allow", "spam.test", "/pardon"), *(Rule(each, "tie.example", "/a") for each in ("allow", "block"))]
     rows = [(key, f"https://{url}", None) for key, url in enumerate(expected)]
     judged = judge_urls(pages(spark, rows), frame(spark, OUTCOMES, outcomes), rules)
     assert sorted(tuples(judged.select("page_id", "verdict"))) == list(enumerate(expected.values()))

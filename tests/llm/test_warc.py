@@ -56,9 +56,10 @@ def test_records_are_assembled_whoever_names_whom(spark):
         *[("info", "warcinfo", []), (None, "response", []), ("typeless", None, ["a"])],
         *[("hot", "response", []), *((f"hot-{key}", "metadata", ["hot"]) for key in range(200))],
     ]
-    table = with_clashes(spark.createDataFrame(records, "record_id string, record_type string, concurrent_to array<string>"))
-    captures = assemble_captures(table, records_per_row=20)
-    rows = sorted(tuples(captures.select("capture_id", "part", "response.record_id", "requests.record_id", "metadata.record_id")))
+    schema = "record_id string, record_type string, concurrent_to array<string>"
+    captures = assemble_captures(with_clashes(spark.createDataFrame(records, schema)), records_per_row=20)
+    members = (f"{column}.record_id" for column in ("response", "requests", "metadata"))
+    rows = sorted(tuples(captures.select("capture_id", "part", *members)))
     assert [row for row in rows if row[0] != "hot"] == [
         ("a", 0, "a", ["a-ask"], ["a-note", "both"]),
         ("b", 0, "b", ["b-ask"], ["b-note"]),
@@ -75,7 +76,9 @@ def test_plain_archives_with_folded_headers_are_read():
 
 
 # Deliberately corrupted archives, made up for the test.
-@pytest.mark.parametrize("archive", [b"junk", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab", encode_record({}, b"ab")[:-9]])
+@pytest.mark.parametrize(
+    "archive", [b"junk", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab", encode_record({}, b"ab")[:-9]]
+)
 def test_a_broken_archive_raises(archive):
     with pytest.raises(MalformedArchive):
         list(decode_records(archive))
