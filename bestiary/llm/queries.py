@@ -27,6 +27,7 @@ from bestiary.llm.url_reputation import Rule, judge_urls
 from bestiary.llm.vector_search import build_index, quantize, top_k
 from bestiary.llm.warc_captures import assemble_captures, read_records, resolve_revisits
 from bestiary.llm.warc_writer import PAGE_ID_FIELD, write_archives
+from bestiary.operators.joins import join_on_values
 from bestiary.sources.scratch import scratch_folder
 
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
@@ -181,7 +182,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     number = F.regexp_extract("url", r"://[^?#]*/([0-9]+)(?:\.html|/)?(?:[?#]|$)", 1).try_cast("bigint")
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
     verdicts = labels.agg(F.expr("bool_and(quality = 1 AND toxic = 0) AS good"))
-    return judge_urls(pages, pages.select("url", number.alias("doc_id")).join(verdicts, "doc_id"), URL_RULES)
+    numbered = pages.select("url", number.alias("doc_id")).where("doc_id IS NOT NULL")
+    return judge_urls(pages, join_on_values(numbered, verdicts, ["doc_id"]), URL_RULES)
 
 
 URL_RULE_MATCHES_SQL = """
