@@ -1,13 +1,11 @@
-"""Connected components that are named after their smallest node."""
+"""Connected components of confirmed links."""
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bestiary.operators.graphs import connected_components
-from bestiary.operators.joins import join_on_values
 from bestiary.sources.scratch import materialize
 
 LINKS_PER_TASK = 500_000
@@ -33,16 +31,14 @@ class DisjointSets:
         self.parents[larger] = smaller
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """(node, component) for the ends of `links` (src, dst), which should be materialized.
+def components_of(links: DataFrame) -> DataFrame:
+    """(node, component) for the ends of `links` (src, dst), which should be materialized; `component` is a node.
 
     Up to `LINKS_PER_TASK` links are resolved by one task. More are contracted across the cluster.
     """
     if links.count() <= LINKS_PER_TASK:
         return materialize(links.coalesce(1).mapInArrow(_resolve, "node bigint, component bigint"))
-    labelled = materialize(connected_components(links))
-    names = labelled.groupBy("component").agg(F.expr("min(node) AS smallest"))
-    return materialize(join_on_values(labelled, names, ["component"]).selectExpr("node", "smallest AS component"))
+    return materialize(connected_components(links))
 
 
 def _resolve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from bestiary.operators.joins import join_on_values
 _OWN_DIGITS = 8
 _MISS_CHANCE = 1e-5
 _DEVIATIONS_ALLOWED = 4.5
-_NEIGHBOURS = "root binary, node bigint, depth bigint, neighbour bigint, leader bigint"
+_NEIGHBOURS = "root binary, crowd bigint, node bigint, depth bigint, neighbour bigint, leader bigint"
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,7 @@ def find_neighbours(forest: LshForest, nodes: DataFrame) -> DataFrame:
 
     `neighbour` has the longest common prefix with it, of `depth` digits, and `leader` is the smallest
     node of its region. Both are the node itself where it has no company within its batch of the order.
+    `crowd` counts the root's nodes in that batch.
     """
     digits = f"substring(concat(signature, signature), tree * {_OWN_DIGITS} + 1, {forest.max_depth})"
     planted = nodes.selectExpr("node", "signature", f"explode(sequence(0, {forest.trees - 1})) AS tree")
@@ -65,18 +66,27 @@ def find_neighbours(forest: LshForest, nodes: DataFrame) -> DataFrame:
 
 
 def nearest_pairs(neighbours: DataFrame) -> DataFrame:
-    """(src, dst): each node with its closest neighbour over all trees and with the smallest of its leaders."""
-    closest, leader = F.expr("max(struct(depth, neighbour)).neighbour"), F.min("leader")
-    chosen = neighbours.groupBy("node").agg(F.array(closest, leader).alias("others"))
-    pairs = chosen.selectExpr("node", "explode(others) AS other").where("node <> other")
+    """(src, dst): each node with its closest neighbour over all trees, the smallest of its leaders, and its hub.
+
+    Of the nodes with the same largest root, the hub is the one with the most company over all trees. That
+    is the original of a crowd of edited copies, which are closer to it than to each other.
+    """
+    chosen = neighbours.groupBy("node").agg(
+        F.expr("max(struct(depth, neighbour)).neighbour AS closest"),
+        F.expr("min(leader) AS leader"),
+        F.expr("max(struct(crowd, root)).root AS home"),
+        F.expr("sum(crowd) AS company"),
+    )
+    hubs = chosen.groupBy("home").agg(F.expr("max(struct(company, node)).node AS hub"))
+    pairs = join_on_values(chosen, hubs, ["home"]).selectExpr("node", "explode(array(closest, leader, hub)) AS other")
+    pairs = pairs.where("node <> other")
     return pairs.selectExpr("least(node, other) AS src", "greatest(node, other) AS dst").distinct()
 
 
-def remaining_pairs(forest: LshForest, neighbours: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """(src, dst): every pair in a root that `components` doesn't connect yet and whose signatures allow a link.
+def unsettled_members(forest: LshForest, neighbours: DataFrame, components: DataFrame) -> DataFrame:
+    """(root, node, component, ...) for the roots whose nodes aren't all in one of the `components` yet.
 
-    The largest component of a root is only compared against, so a crowd of near copies that is
-    already connected costs no more than its size for each node outside it.
+    A root is `crowded` if it has more nodes than a region.
     """
     members = neighbours.select("root", "node").join(components, "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
@@ -85,13 +95,28 @@ def remaining_pairs(forest: LshForest, neighbours: DataFrame, nodes: DataFrame,
     divided = roots.where("total > largest.count").selectExpr(
         "root",
         "largest.component AS largest",
+        f"total > {forest.region_size} AS crowded",
         f"ceil((total - largest.count) / {forest.tile_rows}) AS height",
         f"ceil(total / {forest.tile_rows}) AS width",
     )
-    unsettled = join_on_values(members, divided, ["root"]).join(nodes, "node")
+    return join_on_values(members, divided, ["root"])
+
+
+def remaining_pairs(forest: LshForest, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(src, dst): every pair of unsettled `members` of a root, in different components, that may be similar.
+
+    `nodes` has each set's `size`, `signature` and `parity` bitmap, and the number of its elements that are
+    `private`: in no other set of a crowded root. The last two bound an overlap exactly. Private elements
+    dissolve the crowds that have only a template in common, and bitmaps part the pairs that miss narrowly.
+    The largest component of a root is only compared against, so a crowd of near copies that is already
+    connected costs no more than its size for each node outside it.
+    """
+    sized = members.join(nodes, "node").withColumn("sharable", F.expr("size - if(crowded, coalesce(private, 0), 0)"))
+    unsettled = sized.where(f"100 * sharable >= {forest.percent} * size")
 
     def member(asks: str) -> str:
-        return f"struct({asks} AS asks, component = largest AS settled, node, component, size, signature) AS member"
+        roles = f"{asks} AS asks, component = largest AS settled"
+        return f"struct({roles}, node, component, size, sharable, signature, parity) AS member"
 
     asking = unsettled.where("component <> largest").selectExpr(
         "root", "pmod(xxhash64(node), height) AS y", "explode(sequence(0, width - 1)) AS x", member("true")
@@ -114,9 +139,11 @@ def _scan_orders(forest: LshForest, batches: Iterable[pa.RecordBatch]) -> Iterat
         steps = np.where(depths < root_depth, 0, np.where(before >= after, -1, 1))
         # The rows at either end may share their root with rows of another batch.
         rows = np.union1d(np.flatnonzero(steps), [0, len(nodes) - 1])
+        crowds = np.diff(np.flatnonzero(before[rows] < root_depth), append=len(rows))
         yield pa.record_batch(
             {
                 "root": [root.tobytes() for root in labels[rows, : root_depth + 1]],
+                "crowd": np.repeat(crowds, crowds),
                 "node": nodes[rows],
                 "depth": depths[rows],
                 "neighbour": nodes[rows + steps[rows]],
@@ -140,22 +167,55 @@ def _leaders(forest: LshForest, nodes: np.ndarray, common_with_previous: np.ndar
 def _scan_tiles(forest: LshForest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for root, members in zip(batch["root"].to_pylist(), batch["members"]):
-            if pairs := list(_plausible_pairs(forest, root[0], members.values)):
+            if pairs := list(_Tile(forest, root[0], members.values).plausible_pairs()):
                 yield pa.record_batch(list(np.sort(pairs, axis=1).T), ["src", "dst"])
 
 
-def _plausible_pairs(forest: LshForest, tree: int, members: pa.StructArray) -> Iterator[tuple[int, int]]:
-    """The pairs of a tile that may be similar. Each is reported only in the first tree where it shares a root."""
-    share, root_depth = forest.percent / 100, forest.root_depth
-    least_agreement = forest.digits * share - _DEVIATIONS_ALLOWED * (forest.digits * share * (1 - share)) ** 0.5
-    *columns, signatures = members.flatten()
-    asks, settled, nodes, components, sizes = (column.to_numpy(zero_copy_only=False) for column in columns)
-    signatures = byte_matrix(signatures, forest.digits)
-    for row in np.flatnonzero(asks):
-        fitting = 100 * np.minimum(sizes, sizes[row]) >= forest.percent * np.maximum(sizes, sizes[row])
-        others = np.flatnonzero(~asks & fitting & (components != components[row]) & (settled | (nodes > nodes[row])))
-        agreement = signatures[others] == signatures[row]
+class _Tile:
+    """Some members of one root in one `tree`: those that ask, and those that they are compared with."""
+
+    def __init__(self, forest: LshForest, tree: int, members: pa.StructArray):
+        *numbers, signatures, parities = members.flatten()
+        columns = (column.to_numpy(zero_copy_only=False) for column in numbers)
+        self.asks, self.settled, self.nodes, self.components, self.sizes, self.sharable = columns
+        self.forest, self.tree, self.signatures = forest, tree, byte_matrix(signatures, forest.digits)
+        self.bitmaps = [np.frombuffer(parity, np.uint64) for parity in parities.to_pylist()]
+        self.lengths = np.array([len(bitmap) for bitmap in self.bitmaps])
+        self._folds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def plausible_pairs(self) -> Iterator[tuple[int, int]]:
+        percent = self.forest.percent
+        for row in np.flatnonzero(self.asks):
+            most_shared, total = np.minimum(self.sharable, self.sharable[row]), self.sizes + self.sizes[row]
+            apart = (self.components != self.components[row]) & (self.settled | (self.nodes > self.nodes[row]))
+            others = np.flatnonzero(~self.asks & apart & (100 * most_shared >= percent * (total - most_shared)))
+            if len(others := self._alike(row, others)):
+                possible = (100 + percent) * self._least_difference(row, others) <= (100 - percent) * total[others]
+                yield from ((self.nodes[row], other) for other in self.nodes[others[possible]])
+
+    def _alike(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those `others` whose signature allows a link, and that share a root with `row` in no earlier tree."""
+        forest, share = self.forest, self.forest.percent / 100
+        least_agreement = forest.digits * share - _DEVIATIONS_ALLOWED * (forest.digits * share * (1 - share)) ** 0.5
+        agreement = self.signatures[others] == self.signatures[row]
         close = np.bitwise_count(agreement.view(np.uint64)).sum(axis=1) >= least_agreement
-        shared_roots = agreement[close].reshape(-1, forest.trees, _OWN_DIGITS)[:, :, :root_depth].all(axis=2)
-        for other in nodes[others[close][shared_roots.argmax(axis=1) == tree]]:
-            yield nodes[row], other
+        shared_roots = agreement[close].reshape(-1, forest.trees, _OWN_DIGITS)[:, :, : forest.root_depth].all(axis=2)
+        return others[close][shared_roots.argmax(axis=1) == self.tree]
+
+    def _least_difference(self, row: int, others: np.ndarray) -> np.ndarray:
+        """The fewest elements in which each of `others` can differ from `row`, by their bitmaps."""
+        differences = np.zeros(len(others), np.int64)
+        shorter = np.minimum(self.lengths[others], self.lengths[row])
+        comparable = np.maximum(self.lengths[others], self.lengths[row]) <= 2 * shorter
+        for length in set(shorter[comparable].tolist()):
+            (matrix, places), chosen = self._folded(length), comparable & (shorter == length)
+            differences[chosen] = np.bitwise_count(matrix[places[others[chosen]]] ^ matrix[places[row]]).sum(axis=1)
+        return differences
+
+    def _folded(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """(the bitmaps of `length` words or twice as many, all at that length; each member's row among them)."""
+        if length not in self._folds:
+            fits = (self.lengths == length) | (self.lengths == 2 * length)
+            rows = [np.bitwise_xor.reduce(self.bitmaps[row].reshape(-1, length)) for row in np.flatnonzero(fits)]
+            self._folds[length] = np.array(rows), np.cumsum(fits) - 1
+        return self._folds[length]

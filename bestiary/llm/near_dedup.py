@@ -5,10 +5,8 @@ connects a group of any size with a few links a member. Then every pair that sha
 and is still unconnected gets its turn, so no number of neighbours limits what is found.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import product
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +15,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from bestiary.llm.arrays import small_batches
-from bestiary.llm.components import DisjointSets, smallest_reachable
+from bestiary.llm.components import DisjointSets, components_of
 from bestiary.llm.frames import broadcast_if_small, identified_texts, kept_documents
-from bestiary.llm.lsh_forest import LshForest, find_neighbours, nearest_pairs, remaining_pairs
-from bestiary.llm.shingles import are_similar, permutations, shingle_sets, signature
+from bestiary.llm.lsh_forest import LshForest, find_neighbours, nearest_pairs, remaining_pairs, unsettled_members
+from bestiary.llm.shingles import are_similar, parity_bitmap, permutations, shingle_sets, signature
 from bestiary.operators.joins import join_on_values
 from bestiary.sources.scratch import materialize, measured, temporary_results
 
 _SKETCH = "doc_id bigint, text_hash bigint, size bigint, set_digest binary, signature binary"
-_TEXT_BYTES_PER_GROUP = 8 << 20
+_BYTES_PER_GROUP = 8 << 20
 
 
 def mark_near_duplicates(
@@ -37,26 +35,23 @@ def mark_near_duplicates(
     union; a tie with the threshold links. `component_id` is the smallest id that links reach, and that
     document is `kept`. Every link is confirmed; one right at the threshold is missed about once in 100,000.
 
-    A null, empty or blank text is linked with nothing. Repeated rows get the same answer, and different
-    texts under one id count as versions of one document. A row with a null id joins a document with an
-    equal set, if there is one; otherwise it is kept, with a null component. No rows give no rows.
+    A null, empty or blank text is linked with nothing. Every row is a document, also if it repeats or
+    shares its id. A null id is the largest, so such a row is kept only if it reaches no id at all, and its
+    component is then null. No rows give no rows.
     """
     texts = identified_texts(docs)
     multipliers = permutations(forest.digits, seed)
     sketches = materialize(texts.mapInArrow(lambda batches: _sketch(batches, shingle_words, multipliers), _SKETCH))
 
     with temporary_results() as keep:
-        named = sketches.where("size > 0 AND doc_id IS NOT NULL")
-        classes = named.groupBy("set_digest", "size", "signature").agg(F.expr("min(doc_id) AS node"))
-        nodes = materialize(classes)
-        neighbours = materialize(find_neighbours(forest, nodes))
-        links = _confirm(nearest_pairs(neighbours), texts, shingle_words, forest.percent)
-        components = smallest_reachable(links)
-        more = _confirm(remaining_pairs(forest, neighbours, nodes, components), texts, shingle_words, forest.percent)
-        if not more.isEmpty():
-            components = smallest_reachable(links.unionByName(more))
-        names = nodes.join(components, "node", "left").selectExpr("set_digest", "coalesce(component, node) AS name")
-        names = keep(names)
+        first = F.expr("min(struct(doc_id IS NULL, doc_id, text_hash)) AS first")
+        classes = sketches.where("size > 0").groupBy("set_digest", "size", "signature").agg(first)
+        nodes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
+        components = _components(nodes, texts, shingle_words, forest)
+        linked = nodes.join(components, "node")
+        smallest = linked.groupBy("component").agg(F.expr("min(first.doc_id) AS name"))
+        renamed = join_on_values(components, smallest, ["component"])
+        names = keep(nodes.join(renamed, "node", "left").selectExpr("set_digest", "nvl(name, first.doc_id) AS name"))
 
     marked = join_on_values(sketches, names, ["set_digest"], "left")
     marked = marked.withColumn("component_id", F.coalesce("name", "doc_id"))
@@ -84,38 +79,84 @@ def _sketch(batches: Iterable[pa.RecordBatch], width: int, multipliers: np.ndarr
         )
 
 
-def _confirm(candidates: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Enough of the truly similar `candidates` (src, dst) to connect all that the similar ones connect.
-
-    Documents are cut into blocks, and all pairs between two blocks go to the same group. A text is sent
-    once to each group that needs it, however many pairs it has there.
-    """
-    pairs, pair_count = measured(candidates, "count(*)")
-    if not pair_count:
-        return pairs
-    ends = "explode(array(src, dst)) AS doc_id"
-    wanted = texts.join(broadcast_if_small(pairs.selectExpr(ends).distinct()), "doc_id", "left_semi")
-    wanted, text_count, text_bytes = measured(
-        wanted.select("doc_id", "text").distinct(), "count(*)", "sum(octet_length(text))"
-    )
-    blocks = ceil(4 * text_bytes / _TEXT_BYTES_PER_GROUP)
-    groups = ceil(min(2 * pair_count / text_count, 2 * blocks) * text_bytes / _TEXT_BYTES_PER_GROUP)
-    tile = f"xxhash64(pmod(xxhash64(src), {blocks}), pmod(xxhash64(dst), {blocks}))"
-    grouped = pairs.selectExpr("src", "dst", f"pmod({tile}, {groups}) AS group_no")
-    needs = grouped.selectExpr("group_no AS needed_by", ends).distinct()
-
-    def compare(group: pa.Table, its_texts: pa.Table) -> pa.Table:
-        versions = defaultdict(list)
-        for batch in its_texts.to_batches():
-            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], width)):
-                versions[doc_id].append(shingles)
-        connected, confirmed = DisjointSets(), []
-        for src, dst in zip(group["src"].to_pylist(), group["dst"].to_pylist()):
-            similar = (are_similar(*sets, percent) for sets in product(versions[src], versions[dst]))
-            confirmed.append(connected.root(src) != connected.root(dst) and any(similar))
-            if confirmed[-1]:
-                connected.unite(src, dst)
-        return group.select(["src", "dst"]).filter(confirmed)
-
-    supplied = grouped.groupBy("group_no").cogroup(needs.join(wanted, "doc_id").groupBy("needed_by"))
-    return materialize(supplied.applyInArrow(compare, "src bigint, dst bigint"))
+def _components(nodes: DataFrame, texts: DataFrame, width: int, forest: LshForest) -> DataFrame:
+    """(node, component) for the `nodes` that have links."""
+    neighbours = materialize(find_neighbours(forest, nodes))
+    sources = nodes.select("node", "first.doc_id", "first.text_hash")
+    in_company = sources.join(neighbours.select("node").distinct(), "node")
+    their_texts = join_on_values(texts, broadcast_if_small(in_company), ["doc_id", "text_hash"])
+    sets = _WholeSets(their_texts.select("node", "text").distinct(), width, forest.percent)
+
+    links = sets.confirm(nearest_pairs(neighbours))
+    components = components_of(links)
+    members = materialize(unsettled_members(forest, neighbours, components))
+    described = nodes.join(sets.parities(), "node").join(sets.private_counts(members.where("crowded")), "node", "left")
+    more = sets.confirm(remaining_pairs(forest, members, materialize(described)))
+    return components if more.isEmpty() else components_of(links.unionByName(more))
+
+
+class _WholeSets:
+    """The texts (node, text) of the nodes that have neighbours, for the steps that need more than signatures."""
+
+    def __init__(self, texts: DataFrame, width: int, percent: int):
+        self.texts, self.count, self.bytes = measured(texts, "count(*)", "sum(octet_length(text))")
+        self.width, self.percent = width, percent
+
+    def confirm(self, candidates: DataFrame) -> DataFrame:
+        """Enough of the truly similar `candidates` (src, dst) to connect all that the similar ones connect.
+
+        Nodes are cut into blocks, and all pairs between two blocks go to the same group. A text is sent
+        once to each group that needs it, however many pairs it has there.
+        """
+        width, percent = self.width, self.percent
+        pairs, pair_count = measured(candidates, "count(*)")
+        if not pair_count:
+            return pairs
+        tasks, loads = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.bytes / _BYTES_PER_GROUP
+        blocks = max(ceil(4 * loads), 2 * isqrt(tasks))
+        groups = max(ceil(min(2 * pair_count / self.count, 2 * blocks) * loads), tasks)
+        tile = f"xxhash64(pmod(xxhash64(src), {blocks}), pmod(xxhash64(dst), {blocks}))"
+        grouped = pairs.selectExpr("src", "dst", f"pmod({tile}, {groups}) AS group_no")
+        needs = grouped.selectExpr("group_no AS needed_by", "explode(array(src, dst)) AS node").distinct()
+
+        def compare(group: pa.Table, its_texts: pa.Table) -> pa.Table:
+            sets, connected, confirmed = {}, DisjointSets(), []
+            for batch in its_texts.to_batches():
+                sets.update(zip(batch["node"].to_pylist(), shingle_sets(batch["text"], width)))
+            for src, dst in zip(group["src"].to_pylist(), group["dst"].to_pylist()):
+                is_new = connected.root(src) != connected.root(dst) and are_similar(sets[src], sets[dst], percent)
+                confirmed.append(is_new)
+                if is_new:
+                    connected.unite(src, dst)
+            return group.select(["src", "dst"]).filter(confirmed)
+
+        supplied = grouped.groupBy("group_no").cogroup(needs.join(self.texts, "node").groupBy("needed_by"))
+        return materialize(supplied.applyInArrow(compare, "src bigint, dst bigint"))
+
+    def parities(self) -> DataFrame:
+        """(node, parity): the parity bitmap of each set."""
+        width = self.width
+
+        def bitmaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                found = list(map(parity_bitmap, shingle_sets(batch["text"], width)))
+                yield pa.record_batch({"node": batch["node"], "parity": found})
+
+        return self.texts.mapInArrow(bitmaps, "node bigint, parity binary")
+
+    def private_counts(self, among: DataFrame) -> DataFrame:
+        """(node, private): how many of a node's shingles no other node of `among` has, where there are any."""
+        width = self.width
+
+        def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                sets = list(shingle_sets(batch["text"], width))
+                owners = np.repeat(batch["node"].to_numpy(), [len(shingles) for shingles in sets])
+                shingles, firsts, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+                sole_owners = pa.array(owners[firsts], mask=counts > 1)
+                yield pa.record_batch({"shingle": shingles.view(np.int64), "node": sole_owners})
+
+        texts = self.texts.join(among.select("node").distinct(), "node", "left_semi")
+        held = texts.mapInArrow(holders, "shingle bigint, node bigint").groupBy("shingle")
+        private = held.agg(F.expr("if(count(*) = 1, min(node), NULL) AS node")).where("node IS NOT NULL")
+        return private.groupBy("node").agg(F.expr("count(*) AS private"))

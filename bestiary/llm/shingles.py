@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from bestiary.llm.arrays import phrase_hashes, text_slices, word_hashes
 
 _SHINGLES_AT_A_TIME = 512
+_PARITY_BITS = 4
 _DIGIT_SCRAMBLER = np.uint32(0x9E3779B1)
 
 
@@ -35,7 +36,7 @@ def permutations(count: int, seed: int) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray, multipliers: np.ndarray) -> bytes:
-    """One byte per permutation, taken from the least shingle. Two sets agree on a byte about as often as they overlap."""
+    """One byte per permutation, from the least shingle. Two sets agree on a byte about as often as they overlap."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
     least = np.full(len(multipliers), 2**32 - 1, np.uint32)
     for first in range(0, len(values), _SHINGLES_AT_A_TIME):
@@ -43,9 +44,18 @@ def signature(shingles: np.ndarray, multipliers: np.ndarray) -> bytes:
     return ((least * _DIGIT_SCRAMBLER) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """A bit per bucket of shingles, set if it holds an odd number (Sandes, Teodoro and Melo, 2020).
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits, and hardly in more. The
+    buckets are a power of two, so folding a bitmap in half gives the one with half as many.
+    """
+    buckets = max(1 << (_PARITY_BITS * len(shingles)).bit_length(), 64)
+    counts = np.bincount(shingles.view(np.int64) % buckets, minlength=buckets)
+    return np.packbits(counts % 2 == 1).tobytes()
+
+
 def are_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    """Whether two sets share at least `percent` of their union. An empty set is similar to nothing."""
-    if not len(one) or not len(other):
-        return False
+    """Whether two sets share at least `percent` of their union; neither may be empty."""
     shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
-    return 100 * shared >= percent * (len(one) + len(other) - shared)
+    return bool(100 * shared >= percent * (len(one) + len(other) - shared))
