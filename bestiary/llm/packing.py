@@ -2,6 +2,7 @@
 
 The plan is made from the histogram alone (Krell and others, 2021), so its size depends on the sequence
 length and not on the corpus. Pieces then find their place in it by their rank among those of equal length.
+Where the lengths fit together badly, the emptiest packs are cut up to fill the gaps of the others.
 """
 
 from collections import Counter
@@ -20,17 +21,23 @@ from bestiary.sources.scratch import materialize
 
 # The lengths in one sequence, longest first, each with the number of times it occurs.
 Pattern = tuple[tuple[int, int], ...]
+# Patterns, fullest first, each with its number of sequences.
+Plan = list[tuple[Pattern, int]]
 
 _PIECE = "doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint, rank_in_shard bigint"
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
+_MOVE_COLUMNS = ("first_sequence", "origin", "used", "run_start", "run_end", "gap", "first_target")
 
 
-def pack_documents(docs: DataFrame, encoder: TextEncoder, *, end_id: int, sequence_length: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, encoder: TextEncoder, *, end_id: int, sequence_length: int = 2048, max_padding: float = 0.005
+) -> DataFrame:
     """(doc_id, start, length, token_ids, doc_tokens, sequence_id, offset): every piece and its place.
 
-    A document is its ids followed by `end_id`; a null or empty text is that id alone. Only a document that
-    is longer than a sequence is cut, into whole sequences and a rest. `token_ids` holds a piece's ids as
-    `encoder.id_type`. Sequences are numbered from 0 and filled from offset 0 without gaps.
+    A document is its ids followed by `end_id`; a null or empty text is that id alone. One that is longer than
+    a sequence is cut into whole sequences and a rest. Others are cut only as far as it takes to keep the share
+    of padding within `max_padding`, or else to reach the fewest sequences; 1 keeps them whole. `token_ids` holds
+    a piece's ids as `encoder.id_type`. Sequences are numbered from 0 and filled from offset 0 without gaps.
 
     Every row is packed, also if it repeats or its id is null. Pieces of equal length take their places in
     the order in which they are read. No rows give no rows.
@@ -46,22 +53,26 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, *, end_id: int, sequen
 
     counts = materialize(pieces.groupBy("length", "shard").count())
     histogram = dict(counts.groupBy("length").sum("count").collect())
-    slots = spark.createDataFrame(_slots(plan_packs(histogram, sequence_length)))
+    plan = plan_packs(histogram, sequence_length)
+    slots = spark.createDataFrame(_slots(plan))
     in_earlier_shards = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     earlier = counts.select("length", "shard", in_earlier_shards.alias("earlier"))
 
     ranked = pieces.join(broadcast_if_small(earlier), ["length", "shard"])
     ranked = ranked.withColumn("rank", F.expr("earlier + rank_in_shard"))
     placed = ranked.join(broadcast_if_small(slots), "length").where("rank >= first_rank AND rank < end_rank")
-    return placed.selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "token_ids",
-        "doc_tokens",
-        "first_sequence + (rank - first_rank) div repeats AS sequence_id",
-        "first_offset + (rank - first_rank) % repeats * length AS offset",
+    placed = placed.withColumns(
+        {
+            "sequence_id": F.expr("first_sequence + (rank - first_rank) div repeats"),
+            "offset": F.expr("first_offset + (rank - first_rank) % repeats * length"),
+        }
     )
+    tokens = sum(length * count for length, count in histogram.items())
+    affordable = tokens / sequence_length / (1 - max_padding) if max_padding < 1 else tokens
+    sequences = max(-(-tokens // sequence_length), int(affordable))
+    if sum(count for _, count in plan) > sequences:
+        placed = _fill_gaps(placed, plan, sequences, sequence_length, encoder.id_type.itemsize)
+    return placed.select("doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -79,7 +90,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
+def plan_packs(histogram: Mapping[int, int], capacity: int) -> Plan:
     """The packing patterns for `histogram` (length: pieces), each with its number of sequences.
 
     Lengths are placed longest first, each into the shortest packs. When those are too full, just as
@@ -106,7 +117,7 @@ def _extended(pattern: Pattern, length: int) -> Pattern:
     return (*pattern, (length, 1))
 
 
-def _slots(plan: Iterable[tuple[Pattern, int]]) -> pa.Table:
+def _slots(plan: Plan) -> pa.Table:
     """One row per pattern and length: the ranks of the pieces that go there, and where the first one lies."""
     slots, ranks, sequence = [], Counter(), 0
     for pattern, count in plan:
@@ -116,7 +127,58 @@ def _slots(plan: Iterable[tuple[Pattern, int]]) -> pa.Table:
             ranks[length] += count * repeats
             offset += length * repeats
         sequence += count
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
+    return _table(slots, _SLOT_COLUMNS)
+
+
+def _fill_gaps(placed: DataFrame, plan: Plan, sequences: int, capacity: int, id_bytes: int) -> DataFrame:
+    """`placed` in its first `sequences` sequences: the tokens of the others, end to end, flow into their gaps."""
+    moves = broadcast_if_small(placed.sparkSession.createDataFrame(_moves(plan, sequences, capacity)))
+    gaps = "sequence(greatest(head - run_start, 0) div gap, (least(head + length, run_end) - 1 - run_start) div gap)"
+    parts = (
+        placed.where(f"sequence_id >= {sequences}")
+        .join(moves, "first_sequence")
+        .withColumn("head", F.expr("origin + (sequence_id - first_sequence) * used + offset"))
+        .where("head < run_end AND head + length > run_start")
+        .withColumn("gap_no", F.explode(F.expr(gaps)))
+    )
+    gap_start = F.expr("run_start + gap_no * gap")
+    first, end = F.greatest("head", gap_start), F.least(F.expr("head + length"), gap_start + F.col("gap"))
+    skipped = first - F.col("head")
+    moved = {
+        "start": F.col("start") + skipped,
+        "length": end - first,
+        "token_ids": F.substring("token_ids", skipped * id_bytes + 1, (end - first) * id_bytes),
+        "sequence_id": F.expr("first_target + gap_no"),
+        "offset": capacity - F.col("gap") + first - gap_start,
+    }
+    return placed.where(f"sequence_id < {sequences}").unionByName(parts.withColumns(moved).select(*placed.columns))
+
+
+def _moves(plan: Plan, sequences: int, capacity: int) -> pa.Table:
+    """Each pattern that loses packs, with every run of equal gaps that its tokens reach; the widest gaps fill first.
+
+    Positions count the moved tokens. `origin` is where the pattern's first pack would lie among them.
+    """
+    donors, gaps, first, moved = [], [], 0, 0
+    for pattern, count in plan:
+        used, staying = sum(length * repeats for length, repeats in pattern), min(max(sequences - first, 0), count)
+        if staying and used < capacity:
+            gaps.append((capacity - used, staying, first))
+        if staying < count:
+            donors.append((moved, moved + (count - staying) * used, first, moved - staying * used, used))
+            moved = donors[-1][1]
+        first += count
+    moves, run_start = [], 0
+    for gap, count, target in reversed(gaps):
+        run_end = run_start + gap * count
+        reaching = (donor for start, end, *donor in donors if start < run_end and end > run_start)
+        moves += [(*donor, run_start, run_end, gap, target) for donor in reaching]
+        run_start = run_end
+    return _table(moves, _MOVE_COLUMNS)
+
+
+def _table(rows: list[tuple[int, ...]], columns: tuple[str, ...]) -> pa.Table:
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(columns)).T), columns)
 
 
 def _cut(

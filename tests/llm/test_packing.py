@@ -79,7 +79,7 @@ def test_the_query_covers_every_document_with_little_padding(spark, data_root):
 def test_odd_rows_come_back_from_their_sequences(spark):
     encoder, plain_ids = load(queries.TOKENIZER_FILE)
     rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 15), (4, prose(20_000, 0)), *[(5, "same again")] * 40]
-    pieces = pack_documents(documents(spark, rows), encoder, end_id=1, sequence_length=16)
+    pieces = pack_documents(documents(spark, rows), encoder, end_id=1, sequence_length=16, max_padding=1)
     assert max(filled_lengths(tuples(pieces.select("sequence_id", "offset", "length")))) == 16
 
     unpacked = []
@@ -90,5 +90,18 @@ def test_odd_rows_come_back_from_their_sequences(spark):
     assert bag(unpacked) == bag([(key, ids[at : at + 16]) for key, ids in whole for at in range(0, len(ids), 16)])
 
 
+def test_lengths_that_fit_together_badly_are_cut_to_fill_the_gaps(spark):
+    encoder, plain_ids = load(queries.TOKENIZER_FILE)
+    rows = [(key, f"{key:0{17 + key % 3}}") for key in range(100)]
+    pieces = sorted(tuples(pack_documents(documents(spark, rows), encoder, end_id=1, sequence_length=32)))
+    ids = defaultdict(list)
+    for key, start, length, token_ids, *_ in pieces:
+        assert (start, length * encoder.id_type.itemsize) == (len(ids[key]), len(token_ids))
+        ids[key] += np.frombuffer(token_ids, encoder.id_type).tolist()
+    assert ids == {key: [*plain_ids(text), 1] for key, text in rows}
+    lengths = filled_lengths((sequence, offset, length) for _, _, length, _, _, sequence, offset in pieces)
+    assert max(lengths) == 32 and len(lengths) == -(-sum(lengths) // 32)
+
+
 def test_no_rows_give_no_rows(spark):
     assert queries.packing_manifest(documents(spark, [])).isEmpty()
