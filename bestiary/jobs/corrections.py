@@ -108,8 +108,8 @@ def roll_back(warehouse: Warehouse, start: datetime, end: datetime) -> None:
 
     warehouse.run_together(partial(withdraw, table) for table in (*BRONZE_TABLES, CHAIN_RELOADS))
     with temporary_results():
-        found = warehouse.run_together(partial(owners_in, table) for table in VERSIONED_TABLES)
-        affected = with_rows(dict(zip(VERSIONED_TABLES, found)))
+        built = [table for table in VERSIONED_TABLES if warehouse.exists(table.silver)]
+        affected = with_rows(dict(zip(built, warehouse.run_together(partial(owners_in, table) for table in built))))
         warehouse.run_together(partial(fall_back, table, owners) for table, owners in affected.items())
         update_marts(warehouse, affected)
     if warehouse.exists(MOVE_SKETCHES):

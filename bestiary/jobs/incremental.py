@@ -75,7 +75,7 @@ def update_marts(warehouse: Warehouse, batches: Mapping[Table, DataFrame]) -> No
 
     def update(mart: Table) -> None:
         own = [batches[table] for table in PER_CREATURE_INPUTS.get(mart, ()) if table in batches]
-        if batches.keys() & GLOBAL_INPUTS.get(mart, ()):
+        if batches.keys() & GLOBAL_INPUTS.get(mart, ()) or (own and not warehouse.exists(mart)):
             rebuild_gold(warehouse, [mart])
         elif own:
             with temporary_results():
