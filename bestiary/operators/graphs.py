@@ -4,6 +4,7 @@ None has a limit on depth. Each repeats joins until nothing is left to do and wr
 the shared checkpoint folder after every pass, which keeps plans short and survives lost executors.
 A pass covers several hops, since planning and writing cost more than a hop over a small frontier.
 `links` is read in every pass, so materialize it if it is more than a table scan.
+Walks save a pass if it has `to_junction`: whether `dst` is a starting node or has other incoming links.
 """
 
 from collections.abc import Sequence
@@ -182,15 +183,11 @@ def _shortcuts(starts: DataFrame, links: DataFrame) -> DataFrame:
     This is pointer jumping: every pass multiplies the distance covered, and the number of rows never
     grows. Links below a cycle that has no junction can't be reached and are left out.
     """
-    # A starting node counts as two arrivals, which makes it a junction.
-    arrivals = links.selectExpr("dst", "1 AS ways").unionByName(starts.selectExpr("node AS dst", "2 AS ways"))
-    plain = arrivals.groupBy("dst").agg(F.expr("sum(ways) AS count")).where("count = 1")
-    flagged = look_up(links, plain, "dst").selectExpr(*links.columns, "1L AS steps", "count IS NULL AS to_junction")
     extended = {"src": F.expr("coalesce(up.src, src)"), "steps": F.expr("coalesce(up.steps, 0) + steps")}
     if "trail" in links.columns:
         extended["trail"] = F.expr("coalesce(concat(up.trail, trail), trail)")
 
-    climbing, arrived = materialize(flagged), []
+    climbing, arrived = _with_junctions(starts, links).selectExpr("*", "1L AS steps"), []
     for pass_no in count(1):
         ways_up = union_all([*arrived, climbing]).where("NOT to_junction")
         ways_up = ways_up.selectExpr("dst AS src", f"struct({', '.join(extended)}) AS up")
@@ -205,6 +202,15 @@ def _shortcuts(starts: DataFrame, links: DataFrame) -> DataFrame:
         climbing = climbing.where(f"steps = {reach}")
 
 
+def _with_junctions(starts: DataFrame, links: DataFrame) -> DataFrame:
+    if "to_junction" in links.columns:
+        return links
+    # A starting node counts as two arrivals, which makes it a junction.
+    arrivals = links.selectExpr("dst", "1 AS ways").unionByName(starts.selectExpr("node AS dst", "2 AS ways"))
+    plain = arrivals.groupBy("dst").agg(F.expr("sum(ways) AS ways")).where("ways = 1")
+    return materialize(look_up(links, plain, "dst").selectExpr(*links.columns, "ways IS NULL AS to_junction"))
+
+
 def _with_lowest_relatives(links: DataFrame) -> DataFrame:
     """`links` with a label for each end: the lowest node `above` and `below` it, itself included."""
     passes_on = links.selectExpr(

@@ -34,7 +34,7 @@ def stages(chains: DataFrame) -> DataFrame:
     """
     edges, root_edges = _placed_edges(chains)
     starts = root_edges.where("src IS NOT NULL").groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS walks"))
-    visits = graphs.count_walks(starts, _inner_links(edges))
+    visits = graphs.count_walks(starts, _inner_links(edges, "to_junction"))
 
     onward = join_on_values(edges, visits.withColumnRenamed("node", "src"), ["src"])
     roots = root_edges.groupBy("chain_id", "src").count()
@@ -190,7 +190,7 @@ def unreachable(chains: DataFrame) -> DataFrame:
     It is 'on_cycle', 'below_cycle', or 'null_parent' for those that descend from an unknown species.
     """
     edges = _placed_edges(chains)[0].where("dst IS NOT NULL")
-    reached = graphs.reachable(edges.where("from_root").selectExpr("src AS node"), _inner_links(edges))
+    reached = graphs.reachable(edges.where("from_root").selectExpr("src AS node"), _inner_links(edges, "to_junction"))
     edges = materialize(look_up(edges, reached.selectExpr("node AS src", "true AS reached"), "src"))
     stranded = edges.groupBy(F.expr("dst AS node")).agg(F.expr("count(reached) AS ways_in")).where("ways_in = 0")
 
@@ -205,21 +205,25 @@ def unreachable(chains: DataFrame) -> DataFrame:
 
 
 def _placed_edges(chains: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct edges (chain_id, src, dst) with `leads_on` to a creature with edges, and those that leave a root.
+    """The distinct edges (chain_id, src, dst), and those of them that leave a root.
 
+    An edge `leads_on` if its end has edges, and is `to_junction` if several known parents lead there.
     An unknown parent might be any of the children, so it is a root only if no child is known.
     """
     edges = chains.selectExpr("chain_id", "from_creature AS src", "to_creature AS dst").distinct()
-    ends = chains.selectExpr("stack(2, from_creature, false, to_creature, true) AS (node, is_end)").groupBy("node")
-    # One lookup serves both ends, so that it is computed and exchanged once: 1 marks a child, 2 a parent.
-    roles = ends.agg(F.expr("bit_or(if(is_end, 1, 2)) AS roles"))
+    ends = edges.selectExpr("stack(2, src, NULL, dst, int(src IS NOT NULL)) AS (node, way_in)").groupBy("node")
+    roles = ends.agg(F.expr("sum(way_in) AS ways_in"), F.expr("bool_or(way_in IS NULL) AS is_parent"))
     for end in ("src", "dst"):
-        edges = look_up(edges, roles.toDF(end, f"{end}_roles"), end)
-    flags = "src_roles <=> 2 AS from_root", "dst_roles <=> 3 AS leads_on"
+        edges = look_up(edges, roles.toDF(end, f"{end}_ways_in", f"{end}_is_parent"), end)
+    flags = (
+        "src_is_parent <=> true AND src_ways_in IS NULL AS from_root",
+        "dst_is_parent <=> true AS leads_on",
+        "dst_ways_in > 1 AS to_junction",
+    )
     placed, known_children = measured(edges.selectExpr("chain_id", "src", "dst", *flags), "count(dst)")
     return placed, placed.where("from_root") if known_children else placed
 
 
-def _inner_links(edges: DataFrame) -> DataFrame:
+def _inner_links(edges: DataFrame, *more_columns: str) -> DataFrame:
     """Most edges end in a final form. They lead nowhere, so loops needn't carry them."""
-    return edges.where("leads_on AND src IS NOT NULL").select("src", "dst")
+    return edges.where("leads_on AND src IS NOT NULL").select("src", "dst", *more_columns)
