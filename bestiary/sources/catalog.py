@@ -1,5 +1,7 @@
 """Catalog entries that let SQL users query the warehouse by layer and name. None of them owns any file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -8,11 +10,11 @@ def register_schema(spark: SparkSession, schema: str, path: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {_quoted(path)}")
 
 
-def register_folder(spark: SparkSession, name: str, columns: str, partition_column: str | None, path: str) -> None:
+def register_folder(spark: SparkSession, name: str, columns: str, partition_columns: Sequence[str], path: str) -> None:
     """List the folder at `path` as the external table `name`, with its present partitions."""
-    partitioned_by = f"PARTITIONED BY ({partition_column})" if partition_column else ""
+    partitioned_by = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioned_by} LOCATION {_quoted(path)}")
-    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partition_column else f"REFRESH TABLE {name}")
+    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partition_columns else f"REFRESH TABLE {name}")
 
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:

@@ -1,10 +1,10 @@
 """Pending changes of a table: small batches that lie beside its stored rows and are applied on reading.
 
-An upsert thus writes only its batch. Each batch is a numbered partition of the table's changes folder.
+An upsert thus writes only its batch. Each batch is a numbered folder that is partitioned as the table is.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from bestiary.tables import Table
 
@@ -45,7 +45,7 @@ class TableState:
 
 def change_schema(table: Table) -> str:
     """The columns of a batch. A row with `is_removal` only names a key whose earlier rows go."""
-    return f"{table.schema}, is_removal boolean, change_no int"
+    return replace(table, schema=f"{table.schema}, is_removal boolean, change_no int").stored_schema
 
 
 def combined_sql(table: Table, rows: str) -> str:

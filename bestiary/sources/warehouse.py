@@ -219,8 +219,7 @@ class Warehouse:
     def _switch_to(self, table: Table, rows: DataFrame, **noted) -> None:
         self._require_own(table)
         state = self._state(table)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        self._save(table, writer, f"{self._home(table)}/{state.spare_folder}")
+        self._fill(table, rows, f"{self._home(table)}/{state.spare_folder}")
         self._commit(table, replace(state, folder=state.spare_folder, changes=0, replaced_key=(), **noted))
 
     def _add_change(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None) -> None:
@@ -233,10 +232,10 @@ class Warehouse:
         if self._state(table).replaced_key != key:
             self.compact(table)
         state, path = self._state(table), self.path(table)
-        batch = self._typed(table, rows).withColumn("is_removal", F.lit(False))
+        batch = self._cluster(table, rows).withColumn("is_removal", F.lit(False))
         if key:
             batch = batch.unionByName(replaced.withColumn("is_removal", F.lit(True)), allowMissingColumns=True)
-        batch.write.mode("overwrite").parquet(f"{path}/{_CHANGES}/change_no={state.changes}")
+        self._fill(table, batch, f"{path}/{_CHANGES}/change_no={state.changes}")
         pending = state.changes + 1
         self._commit(table, replace(state, changes=pending, replaced_key=key))
         if pending % _WEIGH_EVERY == 0:
@@ -264,12 +263,10 @@ class Warehouse:
         nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.types.items())
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
-    def _typed(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.types.items()))
-
     def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
         """`rows` with the declared columns and types, plus the partition column."""
-        rows, partition = self._typed(table, rows), self._partition(table)
+        rows = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.types.items()))
+        partition = self._partition(table)
         return rows.selectExpr("*", f"{partition} AS {table.partitioning.column}") if partition else rows
 
     def _cluster(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -293,8 +290,12 @@ class Warehouse:
                 setting.write_text(count)
             return int(count)
 
+    def _fill(self, table: Table, rows: DataFrame, path: str) -> None:
+        """Make `rows` all that the folder at `path` holds. The table's state mustn't point to it yet."""
+        self._save(table, rows.write.mode("overwrite").option("partitionOverwriteMode", "static"), path)
+
     def _save(self, table: Table, writer: DataFrameWriter, path: str) -> None:
-        writer.parquet(path, partitionBy=table.partitioning.column if table.partitioning else None)
+        writer.parquet(path, partitionBy=table.partition_columns)
 
     def _register(self, table: Table) -> None:
         """List `table` as a view of its present folder, so that SQL users too see it switch at once."""
@@ -304,10 +305,11 @@ class Warehouse:
         state, path = self._state(table), self.path(table)
         name = f"`{self.catalog_prefix}{table.layer}`.{table.name}"
         stored, changes = f"{name}__{state.folder}", f"{name}__{state.folder}_changes"
-        register_folder(self.spark, stored, table.stored_schema, table.partitioning and table.partitioning.column, path)
+        register_folder(self.spark, stored, table.stored_schema, table.partition_columns, path)
         query = f"SELECT * FROM {stored}"
         if state.changes:
-            register_folder(self.spark, changes, change_schema(table), "change_no", f"{path}/{_CHANGES}")
+            levels = ["change_no", *table.partition_columns]
+            register_folder(self.spark, changes, change_schema(table), levels, f"{path}/{_CHANGES}")
             query = applied_sql(table, state, stored, changes, self._partition(table))
         register_view(self.spark, name, query)
 

@@ -53,6 +53,11 @@ class Table:
         """The columns that make up a version of a key: all but the key and the load time."""
         return [name for name in self.columns if name not in (*self.key, self.time_column)]
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The partition column, if there is one."""
+        return [self.partitioning.column] if self.partitioning else []
+
     @property
     def stored_schema(self) -> str:
         """The schema including the partition column."""
