@@ -120,6 +120,7 @@ def best_run(scores: Iterable[float]) -> slice:
 
 
 def _prior_chance(token: Token) -> float:
+    """Before any labels: marks are to be believed, and plain words and the tags of running text suggest an article."""
     if token.zone != "unmarked":
         return 0.999 if token.zone == "inside" else 0.001
     if token.kind == "tag":

@@ -42,6 +42,8 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 _ID_FILLERS = frozenset("area bar block bottom box container list section slot top wrapper".split())
 # Within these, classes name parts of a table or of highlighted code.
 _SELF_DESCRIBING = ("code", "pre", "thead")
+# One of these is a menu, whatever its name, if all its words lie in at least so many links.
+_MENU_HOLDERS, _MENU_LINKS = ("div", "ol", "section", "ul"), 3
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?"""
@@ -77,14 +79,21 @@ class _Element:
     linked: bool = False
     role: str = ""
     words: int = 0
+    links: int = 0
+    has_prose: bool = False
     has_headline: bool = False
     is_furniture: bool = False
     in_article: bool = False
 
 
+# An element, with the name of one of its tags or a run of its text; the other is empty.
+_Event = tuple[_Element, str, str]
+
+
 def tokenize(html: str) -> list[Token]:
     """The tokens of a page in order. Scripts, styles, comments and the text of furniture leave no words."""
     elements, events = _parse(html)
+    _mark_menus(elements, events)
     _mark_furniture(elements, events)
     has_article = _mark_article(elements, events)
     tokens = []
@@ -117,8 +126,8 @@ def _scan(html: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", html[position:]
 
 
-def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
-    """(elements, parents first; events (element, tag name or "", text)). Unclosed elements end as in a browser."""
+def _parse(html: str) -> tuple[list[_Element], list[_Event]]:
+    """(elements, parents first; events in page order). Unclosed elements end as in a browser."""
     elements = [_Element("", None, "body")]
     stack, open_names, events = [elements[0]], Counter(), []
 
@@ -190,7 +199,7 @@ def _given_names(attributes: dict[str, str], open_names: Counter) -> set[str]:
     return {word for label in labels if _QUALIFIERS.isdisjoint(label[:-1]) for word in label}
 
 
-def _count_words(elements: list[_Element], events: list[tuple[_Element, str, str]]) -> int:
+def _count_words(elements: list[_Element], events: list[_Event]) -> int:
     """Give each element its words and headline, descendants included and furniture not. Returns the page's words."""
     for element in elements:
         element.words, element.has_headline = 0, element.name in ("h1", "main") and not element.is_furniture
@@ -203,7 +212,17 @@ def _count_words(elements: list[_Element], events: list[tuple[_Element, str, str
     return elements[0].words
 
 
-def _mark_furniture(elements: list[_Element], events: list[tuple[_Element, str, str]]) -> None:
+def _mark_menus(elements: list[_Element], events: list[_Event]) -> None:
+    for element, _, text in events:
+        element.has_prose |= not element.linked and any(map(str.isalnum, text))
+    for element in reversed(elements[1:]):
+        element.parent.links += element.links + (element.name == "a")
+        element.parent.has_prose |= element.has_prose or element.name == "h1"
+        if element.name in _MENU_HOLDERS and element.links >= _MENU_LINKS and not (element.has_prose or element.linked):
+            element.role = "furniture"
+
+
+def _mark_furniture(elements: list[_Element], events: list[_Event]) -> None:
     for element in elements[1:]:
         element.is_furniture = element.parent.is_furniture or element.role == "furniture"
     total = _count_words(elements, events)
@@ -212,7 +231,7 @@ def _mark_furniture(elements: list[_Element], events: list[tuple[_Element, str,
         element.is_furniture |= element.parent.is_furniture or (element.role == "suspect" and not wraps_article)
 
 
-def _mark_article(elements: list[_Element], events: list[tuple[_Element, str, str]]) -> bool:
+def _mark_article(elements: list[_Element], events: list[_Event]) -> bool:
     """Flag the element that the markup credibly presents as the article, and all in it; false if there is none."""
     total = _count_words(elements, events)
     for role in ("article", "main"):

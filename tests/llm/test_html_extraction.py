@@ -34,6 +34,7 @@ LAYOUTS = {
     "comments as articles": f'<article>{BODY}<article>Nice</article></article><div id="comments"><article>{CHATTER}',
     "wrapped": f'<form><div class="has-sidebar"><main>{BODY}</main><div class="cookie-notice">Accept</div></form>',
     "topics": f'<article><p id="social-life">{FIRST}<pre><span class="comment">{SECOND}</pre><p id="ad-slot-1">Buy',
+    "unnamed menu": f"<article><p>{FIRST}</p>{LINKS}<p>{SECOND}</p></article>",
     "unnamed chatter": f"<article>{BODY}</article><div><p>{CHATTER}</p></div>",
 }
 
