@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.llm.arrays import offsets_of, positions_within, small_batches
-from bestiary.llm.frames import broadcast_if_small
+from bestiary.llm.frames import broadcast_if_small, identified_texts
 from bestiary.llm.tokenizing import TextEncoder
 from bestiary.sources.scratch import materialize
 
@@ -46,8 +46,8 @@ def pack_documents(
         raise ValueError(f"sequence_length must be at least 1, not {sequence_length}.")
     spark = docs.sparkSession
     # A Python worker keeps its copy of a broadcast value from task to task, so it encodes a word only once.
-    known = spark.sparkContext.broadcast({})
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    known = spark.sparkContext.broadcast([])
+    texts = identified_texts(docs).drop("text_hash")
     pieces = texts.mapInArrow(lambda batches: _cut(batches, encoder, known.value, end_id, sequence_length), _PIECE)
     pieces = materialize(pieces.withColumn("shard", F.spark_partition_id()))
 
@@ -182,7 +182,7 @@ def _table(rows: list[tuple[int, ...]], columns: tuple[str, ...]) -> pa.Table:
 
 
 def _cut(
-    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, known: dict[str, bytes], end_id: int, capacity: int
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, known: list[pa.RecordBatch], end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     seen = Counter()
     for batch in small_batches(batches):

@@ -1,18 +1,21 @@
 """Token ids for batches of texts, from a `tokenizers` file."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from bestiary.llm.arrays import offsets_of, positions_within, split_words
 
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 32
+_REMEMBERED_BYTES = 32 << 20
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_WORDS_PER_CALL = 256
 # Text on which a tokenizer shows whether white space and neighbouring words affect a word's ids.
 _PROBE = " One  word, it's 12 3\nword\tword . .\r\n\u00c9t\u00e9 \u0301e\x0b\x0cend "
 
@@ -35,15 +38,15 @@ class TextEncoder:
         """The narrowest little-endian type that holds every id."""
         return np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
 
-    def encode(self, texts: pa.Array, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, known: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         """(the ids of all texts end to end, each text's offsets into them). A null text has none.
 
         `known` is the memory of words, which this call uses, adds to and keeps bounded.
         """
         if not self._is_word_wise:
-            return self._end_to_end(self._encode_each(texts.fill_null("").to_pylist()))
+            return self._end_to_end(pa.array(self._encode_each(texts.fill_null("").to_pylist()), pa.binary()))
         distinct, indices, word_offsets = split_words(texts)
-        ids, offsets = self._end_to_end(self._encode_words(distinct.to_numpy(zero_copy_only=False), known))
+        ids, offsets = self._end_to_end(self._encode_words(distinct, known))
         lengths = np.diff(offsets)[indices]
         return ids[np.repeat(offsets[indices], lengths) + positions_within(lengths)], offsets_of(lengths)[word_offsets]
 
@@ -58,23 +61,37 @@ class TextEncoder:
 
     @cached_property
     def _is_word_wise(self) -> bool:
-        return self._encode_each([_PROBE]) == [b"".join(self._encode_each(_PROBE.split()))]
-
-    def _encode_words(self, words: Sequence[str], known: dict[str, bytes]) -> list[bytes]:
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        encoded = list(map(known.get, words))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(unknown, self._encode_each([words[index] for index in unknown])):
-            encoded[index] = ids
-            if len(words[index]) <= _LONGEST_CACHED_WORD:
-                known[words[index]] = ids
-        return encoded
+        return self._encode_each([_PROBE]) == [b"".join(self._encode_together(pa.array(_PROBE.split())))]
+
+    def _encode_words(self, words: pa.Array, known: list[pa.RecordBatch]) -> pa.Array:
+        # The words that were met first are the frequent ones, so it is the later half that is forgotten.
+        while sum(batch.nbytes for batch in known) > _REMEMBERED_BYTES:
+            del known[len(known) // 2 :]
+        memory = pa.Table.from_batches(known, _KNOWN_WORDS)
+        places = pc.index_in(memory["word"], value_set=words)
+        familiar = places.drop_null().to_numpy()
+        unfamiliar = np.delete(np.arange(len(words)), familiar)
+        new_words = words.take(unfamiliar)
+        new_ids = pa.array(self._encode_together(new_words), pa.binary())
+        if len(new_words):
+            known.append(pa.record_batch([new_words, new_ids], schema=_KNOWN_WORDS))
+        ids = pa.concat_arrays([*memory["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([familiar, unfamiliar])))
+
+    def _encode_together(self, words: pa.Array) -> Iterator[bytes]:
+        """The ids of each word. A call costs more than a word does, so each takes many."""
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_pylist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, self.id_type).tobytes()
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * self.id_type.itemsize
+            yield from (ids[start:end] for start, end in pairwise(bounds.tolist()))
 
     def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
         return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
 
-    def _end_to_end(self, encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.fromiter(map(len, encoded), np.int64) // self.id_type.itemsize
-        return np.frombuffer(b"".join(encoded), self.id_type), offsets_of(lengths)
+    def _end_to_end(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids in a newly built binary array, and each value's offsets into them."""
+        offsets = offsets_of(pc.binary_length(encoded).to_numpy() // self.id_type.itemsize)
+        return np.frombuffer(encoded.buffers()[2] or b"", self.id_type, offsets[-1]), offsets

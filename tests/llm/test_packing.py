@@ -37,7 +37,7 @@ def filled_lengths(places):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_plain_tokenizer(name):
-    (encoder, plain_ids), known = load(name), {}
+    (encoder, plain_ids), known = load(name), []
 
     @settings(max_examples=300)
     @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
