@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # An odd multiplier that folds the hashes of consecutive words into one.
 _WORD_STEP = 0x9E3779B97F4A7C15
 
@@ -28,7 +28,9 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts of a few megabytes, which bound the working memory of a task."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
-    return (slice(first, end) for first, end in pairwise([*cuts.tolist(), len(texts)]))
+    yield from (slice(first, end) for first, end in pairwise([*cuts.tolist(), len(texts)]))
+    # A worker outlives its task, and Arrow's allocator would hold on to the task's peak.
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

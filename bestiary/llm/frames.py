@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bestiary.llm.arrays import SLICE_BYTES
 from bestiary.operators.joins import join_on_values
 from bestiary.sources.scratch import measured
 
 BROADCAST_BYTES = 32 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -43,9 +45,21 @@ def with_offset(rows: DataFrame, group: Sequence[str], chunk: str, order: Sequen
     return rows.join(starts, chunk_key).withColumn("offset", F.col("offset") + before(chunk_key, order, size))
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """`rows`, after giving their session a small size for Arrow batches unless it has been set.
+
+    Spark's default suits narrow rows. With texts, its buffers take hundreds of megabytes beside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, str(SLICE_BYTES))
+    return rows
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, text_hash). The hash tells apart rows that share an id, or have none."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "xxhash64(text) AS text_hash")
+    """(doc_id, text, text_hash) `for_python`. The hash tells apart rows that share an id, or have none."""
+    columns = "bigint(doc_id) AS doc_id", "string(text) AS text", "xxhash64(text) AS text_hash"
+    return for_python(docs).selectExpr(*columns)
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.frames import uniform
+from bestiary.llm.frames import for_python, uniform
 from bestiary.llm.html_tokens import INLINE, PROSE, Token, tokenize
 from bestiary.sources.scratch import materialize
 
@@ -97,7 +97,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     def main_texts(sources: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py() or "", model) for html in sources), pa.string())
 
-    return pages.withColumn("text", main_texts(F.col("html").cast("string")))
+    return for_python(pages).withColumn("text", main_texts(F.col("html").cast("string")))
 
 
 def main_text(html: str, model: ContentModel) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bestiary.llm.arrays import text_slices
 from bestiary.llm.byte_cnn import ByteCnn, train
-from bestiary.llm.frames import broadcast_if_small, uniform
+from bestiary.llm.frames import broadcast_if_small, for_python, uniform
 from bestiary.sources.scratch import measured
 
 UNDETERMINED = "und"
@@ -42,7 +42,7 @@ def identify_languages(docs: DataFrame, model: ByteCnn) -> DataFrame:
     no labels. Tied languages go to the first by code point. No rows give no rows.
     """
     guess = _guess(model)
-    return docs.withColumns({"lang_pred": guess["language"], "score": guess["score"]})
+    return for_python(docs).withColumns({"lang_pred": guess["language"], "score": guess["score"]})
 
 
 def keep_identified(docs: DataFrame, model: ByteCnn, min_score: float = 0.4) -> DataFrame:
@@ -54,7 +54,7 @@ def keep_identified(docs: DataFrame, model: ByteCnn, min_score: float = 0.4) ->
     if not model.labels:
         return docs.where(F.col("text").rlike(_LETTER))
     guess = _guess(model)
-    return docs.where((guess["language"] != UNDETERMINED) & (guess["score"] >= min_score))
+    return for_python(docs).where((guess["language"] != UNDETERMINED) & (guess["score"] >= min_score))
 
 
 def _guess(model: ByteCnn) -> Column:

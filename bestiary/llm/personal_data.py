@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from bestiary.llm.arrays import phrase_hash, phrase_hashes, positions_within, small_batches, word_hashes
+from bestiary.llm.frames import identified_texts
 from bestiary.llm.mentions import DISCOVERED, LONGEST_CONTEXT, contexts, find_mentions, plain_words
 from bestiary.operators.joins import join_on_values
 from bestiary.sources.scratch import materialize, measured
@@ -94,7 +95,7 @@ def _with_mentions(docs: DataFrame) -> DataFrame:
             found = [describe(text or "") for text in batch["text"].to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "mentions": pa.array(found, pa.list_(_MENTION_TYPE))})
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    texts = identified_texts(docs).drop("text_hash")
     found = texts.mapInArrow(scan, f"doc_id bigint, mentions array<{from_arrow_type(_MENTION_TYPE).simpleString()}>")
     return materialize(found.withColumn("row_no", F.monotonically_increasing_id()))
 
