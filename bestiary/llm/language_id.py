@@ -13,22 +13,21 @@ from bestiary.sources.scratch import measured
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 512
 
 
-def fit_language_model(labelled: DataFrame, *, max_rows: int = 8_000, **training) -> ByteCnn:
+def fit_language_model(labelled: DataFrame, *, max_rows: int = 8_000, excerpt_chars: int = 512, **training) -> ByteCnn:
     """A network that tells the values of `lang` apart by `text`; `training` goes to `byte_cnn.train`.
 
-    It learns from one excerpt each of at most `max_rows` distinct texts, drawn evenly from all languages
-    by their hash. Rows with a null language or a null or empty text teach nothing; without any other rows
-    the network has no labels.
+    It learns from at most `max_rows` distinct texts, drawn evenly from all languages by their hash, and from
+    `excerpt_chars` characters at a random place in each. Rows with a null language or a null or empty text
+    teach nothing; without any other rows the network has no labels.
     """
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL")
     sizes, languages = measured(rows.groupBy("lang").count(), "count(*)")
     chances = broadcast_if_small(sizes.select("lang", (max_rows / max(languages, 1) / F.col("count")).alias("chance")))
     drawn = rows.join(chances, "lang").withColumn("draw", uniform("text") / F.col("chance"))
-    start = uniform("text", "lang") * F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
-    excerpt = F.substring("text", start.cast("int") + 1, _EXCERPT_CHARS).cast("binary")
+    start = uniform("text", "lang") * F.greatest(F.length("text") - excerpt_chars, F.lit(0))
+    excerpt = F.substring("text", start.cast("int") + 1, excerpt_chars).cast("binary")
     excerpts = drawn.where("draw < 1 AND text <> ''").select("draw", "lang", excerpt.alias("excerpt")).distinct()
     sample = excerpts.orderBy(*excerpts.columns).limit(max_rows).collect()
     return train([bytes(row.excerpt) for row in sample], [row.lang for row in sample], **training)
