@@ -98,7 +98,7 @@ class LiveApi:
         while True:
             urls = self.spark.range(first, end).select(F.concat(F.lit(prefix), F.col("id") * full).alias("url"))
             waves.append(self.get(kind, urls))
-            last, gap, items = _survey(waves[-1], full)
+            last, gap, items = _outline(waves[-1], full)
             if gap is not None and (last is None or gap < last):
                 raise IncompleteListing(f"{prefix}{gap} gave no usable, full page.")
             if last is not None:
@@ -117,7 +117,7 @@ def _offset() -> Column:
     return F.substring_index("url", "=", -1).cast("bigint")
 
 
-def _survey(pages: DataFrame, full: int) -> Row:
+def _outline(pages: DataFrame, full: int) -> Row:
     """(offset of the first page that ends the listing, of the first with fewer than `full` items, the most items)."""
     page = F.when(F.expr("http_status = 200"), parse_object("body", "next string, results array<string>"))
     read = pages.withColumn("page", page).withColumn("items", F.expr("array_size(page.results)"))
