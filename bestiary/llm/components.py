@@ -1,14 +1,11 @@
 """Connected components of confirmed links."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bestiary.operators.graphs import connected_components
-from bestiary.sources.scratch import materialize
-
-LINKS_PER_TASK = 500_000
+from bestiary.operators.joins import look_up
+from bestiary.sources.scratch import materialize, temporary_results
 
 
 class DisjointSets:
@@ -34,17 +31,21 @@ class DisjointSets:
 def components_of(links: DataFrame) -> DataFrame:
     """(node, component) for the ends of `links` (src, dst), which should be materialized; `component` is a node.
 
-    Up to `LINKS_PER_TASK` links are resolved by one task. More are contracted across the cluster.
+    The links are contracted across the cluster, however few they are, so no task holds a component whole.
+    """
+    with temporary_results() as keep:
+        return keep(connected_components(links))
+
+
+def with_more_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """`components` as they become with further `links`, whose ends may be new nodes.
+
+    Each component takes part as a single node, so the links that made it aren't followed again.
     """
-    if links.count() <= LINKS_PER_TASK:
-        return materialize(links.coalesce(1).mapInArrow(_resolve, "node bigint, component bigint"))
-    return materialize(connected_components(links))
-
-
-def _resolve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sets = DisjointSets()
-    for batch in batches:
-        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-            sets.unite(src, dst)
-    if nodes := list(sets.parents):
-        yield pa.record_batch({"node": nodes, "component": [sets.root(node) for node in nodes]})
+    for end in ("src", "dst"):
+        known = look_up(links, components.withColumnRenamed("node", end), end)
+        links = known.withColumn(end, F.coalesce("component", end)).drop("component")
+    merged = components_of(materialize(links.distinct()))
+    renamed = look_up(components, merged.selectExpr("node AS component", "component AS merged"), "component")
+    newcomers = merged.join(components, "node", "left_anti")
+    return materialize(renamed.selectExpr("node", "coalesce(merged, component) AS component").unionByName(newcomers))

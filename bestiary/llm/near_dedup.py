@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from bestiary.llm.arrays import small_batches
-from bestiary.llm.components import DisjointSets, components_of
+from bestiary.llm.components import DisjointSets, components_of, with_more_links
 from bestiary.llm.frames import broadcast_if_small, identified_texts, kept_documents
 from bestiary.llm.lsh_forest import LshForest, find_neighbours, nearest_pairs, remaining_pairs, unsettled_members
 from bestiary.llm.shingles import are_similar, parity_bitmap, permutations, shingle_sets, signature
@@ -87,12 +87,11 @@ def _components(nodes: DataFrame, texts: DataFrame, width: int, forest: LshFores
     their_texts = join_on_values(texts, broadcast_if_small(in_company), ["doc_id", "text_hash"])
     sets = _WholeSets(their_texts.select("node", "text").distinct(), width, forest.percent)
 
-    links = sets.confirm(nearest_pairs(neighbours))
-    components = components_of(links)
+    components = components_of(sets.confirm(nearest_pairs(neighbours)))
     members = materialize(unsettled_members(forest, neighbours, components))
     described = nodes.join(sets.parities(), "node").join(sets.private_counts(members.where("crowded")), "node", "left")
     more = sets.confirm(remaining_pairs(forest, members, materialize(described)))
-    return components if more.isEmpty() else components_of(links.unionByName(more))
+    return components if more.isEmpty() else with_more_links(components, more)
 
 
 class _WholeSets:

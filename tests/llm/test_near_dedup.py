@@ -1,15 +1,15 @@
 import random
 from collections import defaultdict
 
-import pytest
-
-from bestiary.llm import components, queries
+from bestiary.llm import queries
+from bestiary.llm.components import components_of, with_more_links
 from bestiary.llm.lsh_forest import LshForest, find_neighbours
 from bestiary.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from tests.helpers import bag, frame, tuples
 from tests.llm.corpus import documents, prose, words
 
 RESULT = ["doc_id", "n_shingles", "component_id", "kept"]
+LINKS = "src bigint, dst bigint"
 
 
 def brute_force(rows, width):
@@ -92,10 +92,16 @@ def test_a_crowded_region_lies_deeper_than_a_sparse_one(spark):
     assert bag(found) == bag([(1, 1, 1), (5, 3, 5), (6, 3, 5), (7, 3, 5), (8, 1, 8), (9, 1, 8)])
 
 
-@pytest.mark.parametrize("links_per_task", [1_000, 10])
-def test_components_are_the_same_in_one_task_and_across_many(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
-    links = frame(spark, "src bigint, dst bigint", [(key + 3, key) for key in range(57)])
-    found = dict(tuples(components.components_of(links)))
+def test_each_line_of_links_is_one_component(spark):
+    found = dict(tuples(components_of(frame(spark, LINKS, [(key + 3, key) for key in range(57)]))))
     assert len(set(found.values())) == 3
     assert {key: name % 3 for key, name in found.items()} == {key: key % 3 for key in range(60)}
+
+
+def test_more_links_merge_components_and_bring_new_nodes(spark):
+    before = frame(spark, "node bigint, component bigint", [(1, 2), (2, 2), (3, 3), (4, 3), (5, 6), (6, 6)])
+    members = defaultdict(list)
+    for node, name in sorted(tuples(with_more_links(before, frame(spark, LINKS, [(1, 7), (7, 4), (1, 2), (8, 9)])))):
+        members[name].append(node)
+    assert sorted(members.values()) == [[1, 2, 3, 4, 7], [5, 6], [8, 9]]
+    assert all(name in nodes for name, nodes in members.items())
