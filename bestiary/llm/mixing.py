@@ -87,10 +87,15 @@ def words_taken(sized: DataFrame, targets: DataFrame, spans: DataFrame) -> DataF
 
 
 def repeat_documents(docs: DataFrame, taken: DataFrame) -> DataFrame:
-    """The mix as whole documents: each row of `docs` as often as `words_taken` says, rounded to the nearest."""
+    """The mix as whole documents: each row of `docs` as often as `words_taken` says, rounded to the nearest.
+
+    Rows are matched by id and content, as a hash alone would confuse some among billions.
+    """
+    key = ["doc_id", "content_key"]
     times = F.expr("int(round(sum(taken) / sum(size))) AS times")
-    wanted = taken.where("size > 0").groupBy("content_key").agg(times).where("times > 0")
-    rows = docs.select(F.struct("*").alias("row"), _content_key()).join(broadcast_if_small(wanted), "content_key")
+    wanted = taken.where("size > 0").groupBy(*key).agg(times).where("times > 0")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _content_key())
+    rows = join_on_values(rows, broadcast_if_small(wanted), key)
     return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 

@@ -2,8 +2,9 @@ from collections import Counter, defaultdict
 from math import gcd
 
 import pytest
+from pyspark.sql import functions as F
 
-from bestiary.llm import mixing, queries
+from bestiary.llm import frames, mixing, queries
 from tests.helpers import bag, frame, tuples
 from tests.llm.corpus import documents, prose
 
@@ -72,6 +73,17 @@ def test_slots_are_full_and_every_stretch_has_the_target_proportions(spark):
         assert all(abs(seen[name] - share * (slot + 1)) < 4 for name, share in zip("abc", (0.6, 0.3, 0.1)))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_documents_are_repeated_as_taken_even_if_their_hashes_collide(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(mixing, "_content_key", lambda: F.lit(0).alias("content_key"))
+    docs = documents(spark, [(1, "taken twice"), (2, "never taken"), (None, "taken once")])
+    taken = frame(spark, "doc_id bigint, size bigint, taken bigint", [(1, 2, 4), (2, 2, 0), (None, 2, 2)])
+    repeated = mixing.repeat_documents(docs, taken.withColumn("content_key", F.lit(0)))
+    assert repeated.columns == docs.columns
+    assert bag(repeated.select("doc_id")) == bag([(1,), (1,), (None,)])
+
+
 def test_a_lattice_visits_every_point_and_is_golden_where_it_can_be():
     assert all(gcd(mixing.lattice_step(points), points) == 1 for points in [*range(1, 100), 10**12])
     assert mixing.lattice_step(987) == 610
