@@ -4,7 +4,7 @@
 2. Each owner answers every message with a bitmap of the fingerprints that it received more than once.
 3. Each partition picks up its answers from the shared checkpoint folder and clears the texts whose
    fingerprint is known to be unique. The others are suspects.
-4. Only the suspects are shuffled, and compared byte for byte.
+4. Only the suspects are shuffled, each distinct text once per task, and compared byte for byte.
 
 The exchange costs a few bytes a document (Sanders, Schlag and Müller, 2013). A text is cleared only on
 evidence, so lost answers or a different split of the second scan make more suspects, never a wrong result.
@@ -48,15 +48,8 @@ def mark_exact_duplicates(docs: DataFrame, *, spare_bits: int = 10, owner_load:
     About one unique text in 2 ** `spare_bits` is a suspect in vain. An owner gets about `owner_load` fingerprints.
     """
     screened = screen(docs, spare_bits, owner_load)
-    cleared = screened.where("suspect_text IS NULL")
-    suspects = screened.where("suspect_text IS NOT NULL")
-    groups = suspects.groupBy("digest", "suspect_text").agg(
-        F.expr("count(*) AS group_size"), F.expr("max(struct(doc_id, row_no)) AS winner")
-    )
-    verified = join_on_values(suspects, groups, ["digest", "suspect_text"]).selectExpr(
-        "doc_id", "winner.doc_id AS keep_id", "group_size", "row_no = winner.row_no AS kept", "digest", "text_hash"
-    )
-    return verified.unionByName(
+    cleared = screened.where("NOT is_suspect")
+    return verify(screened.where("is_suspect")).unionByName(
         cleared.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest", "text_hash")
     )
 
@@ -67,7 +60,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def screen(docs: DataFrame, spare_bits: int, owner_load: int) -> DataFrame:
-    """The exchange: one row per document, whose `suspect_text` is null unless it may have a duplicate."""
+    """The exchange: one row per document. It `is_suspect`, and has a `suspect_text`, if it may have a duplicate."""
     texts = identified_texts(docs)
     rows = max(texts.count(), 1)
     owners = max(ceil(rows / owner_load), docs.sparkSession.sparkContext.defaultParallelism)
@@ -78,12 +71,29 @@ def screen(docs: DataFrame, spare_bits: int, owner_load: int) -> DataFrame:
     answers = messages.groupBy("owner").applyInArrow(lambda mail: exchange.answer(mail), f"{_MESSAGE}, bitmap binary")
     addressed = answers.selectExpr("*", f"sender div {_SENDERS_PER_MAILBOX} AS mailbox")
     addressed.hint("rebalance", "mailbox").write.partitionBy("mailbox").parquet(exchange.mailboxes)
-    screened = texts.mapInArrow(exchange.receive, _SCREENED)
+    screened = texts.mapInArrow(exchange.receive, _SCREENED).selectExpr("*", "suspect_text IS NOT NULL AS is_suspect")
     screened = materialize(screened.withColumn("row_no", F.monotonically_increasing_id()))
     folder.remove()
     return screened
 
 
+def verify(suspects: DataFrame) -> DataFrame:
+    """The rows of `mark_exact_duplicates` for the `suspects` of `screen`, grouped by their bytes.
+
+    Copies are merged before they are shuffled, and a group's verdict finds its rows by digest, so the texts
+    of a huge group don't travel. Should different texts ever share a digest, it finds them by their bytes.
+    """
+    key = ["digest", "suspect_text"]
+    tally = F.expr("count(*) AS group_size"), F.expr("max(struct(doc_id, row_no)) AS winner")
+    groups = suspects.groupBy(*key).agg(*tally)
+    verdicts = materialize(groups.drop("suspect_text"))
+    if verdicts.groupBy("digest").count().where("count > 1").isEmpty():
+        groups, key = verdicts, ["digest"]
+    return join_on_values(suspects, groups, key).selectExpr(
+        "doc_id", "winner.doc_id AS keep_id", "group_size", "row_no = winner.row_no AS kept", "digest", "text_hash"
+    )
+
+
 @dataclass(frozen=True)
 class _Exchange:
     """The tasks' side of the exchange. Owner `n` holds the fingerprints from `n * span` up to `(n + 1) * span`."""

@@ -4,8 +4,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bestiary.llm import frames, golomb, queries
-from bestiary.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates, screen
-from tests.helpers import bag, tuples
+from bestiary.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates, screen, verify
+from tests.helpers import bag, frame, tuples
 from tests.llm.corpus import documents, folder_with, prose, run_sql
 
 LONG = prose(200_000, 0)
@@ -46,6 +46,22 @@ def test_colliding_fingerprints_are_told_apart_by_their_bytes(spark):
     assert tuples(marked.select("group_size", "kept").distinct()) == [(1, True)]
 
 
+def test_texts_that_share_a_digest_are_told_apart_by_their_bytes(spark):
+    texts = frame(spark, "doc_id bigint, text string", [(1, "one"), (2, "other"), (3, "one")])
+    # The common digest is made up for the test.
+    suspects = texts.selectExpr(
+        "doc_id", "doc_id AS row_no", "0L AS text_hash", "X'00' AS digest", "binary(text) AS suspect_text"
+    )
+    verified = verify(suspects).select("doc_id", "keep_id", "group_size", "kept")
+    assert bag(verified) == bag([(1, 3, 2, False), (2, 2, 1, True), (3, 3, 2, True)])
+
+
+def test_verdicts_reach_their_rows_without_the_texts(spark, capsys):
+    mark_exact_duplicates(documents(spark, [(key, "hot") for key in range(30)])).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "suspect_text" not in plan
+
+
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
 def test_one_whole_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
